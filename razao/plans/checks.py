@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from razao.plans.star import DIMENSION_KEYS, FACT_REFERENCES
+from razao.plans.star import CALENDAR_COLUMNS, DIM_CALENDAR_CTE, DIMENSION_KEYS, FACT_REFERENCES, STAR_CTE
 
 
 class IntegrityError(RuntimeError):
@@ -136,3 +136,65 @@ def star_integrity_report(fact: DataFrame, dims: Mapping[str, DataFrame], strict
             detail = ", ".join(f"{r.TABELA}/{r.VERIFICACAO}={r.VIOLACOES}" for r in failing)
             raise IntegrityError(f"key checks failed: {detail}")
     return report
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables stating what the checks report.
+
+def _key_sql(table: str, key: str) -> str:
+    return f"strftime({key}, '%Y-%m-%d')" if table == "dim_calendario" else f"CAST({key} AS VARCHAR)"
+
+
+CHECK_UNIQUE_SQL = "WITH" + STAR_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS TABELA, {_key_sql(t, k)} AS CHAVE, COUNT(*) AS N FROM {t} WHERE {k} IS NOT NULL "
+    f"GROUP BY {k} HAVING COUNT(*) > 1"
+    for t, k in DIMENSION_KEYS.items()
+)
+
+CHECK_PRIMARY_KEY_SQL = "WITH" + STAR_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS TABELA, {_key_sql(t, k)} AS CHAVE, COUNT(*) AS N, "
+    f"CASE WHEN {k} IS NULL THEN 'null' ELSE 'duplicate' END AS MOTIVO FROM {t} "
+    f"GROUP BY {k} HAVING {k} IS NULL OR COUNT(*) > 1"
+    for t, k in DIMENSION_KEYS.items()
+)
+
+CHECK_FOREIGN_KEY_SQL = "WITH" + STAR_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS COLUNA, {_key_sql('dim_calendario' if c == 'DATLCT' else '', c)} AS VALOR, COUNT(*) AS N "
+    f"FROM fato_lancamentos f WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {d} x WHERE x.{k} = f.{c}) "
+    f"GROUP BY {c}"
+    for c, (d, k) in FACT_REFERENCES.items()
+)
+
+CHECK_NOT_NULL_SQL = "WITH" + DIM_CALENDAR_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS COLUNA, COUNT(*) FILTER (WHERE {c} IS NULL) AS NULOS FROM dim_calendario"
+    for c in CALENDAR_COLUMNS
+)
+
+
+def _violations(table: str, check: str, body: str) -> str:
+    return f"SELECT '{table}' AS TABELA, '{check}' AS VERIFICACAO, CAST(({body}) AS BIGINT) AS VIOLACOES"
+
+
+STAR_INTEGRITY_REPORT_SQL = "WITH" + STAR_CTE + "\n" + "\nUNION ALL\n".join(
+    [
+        part
+        for t, k in DIMENSION_KEYS.items()
+        for part in (
+            _violations(t, "unique", f"SELECT COUNT(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING COUNT(*) > 1)"),
+            _violations(t, "primary_key", f"SELECT COUNT(*) FROM (SELECT {k} FROM {t} GROUP BY {k} HAVING {k} IS NULL OR COUNT(*) > 1)"),
+        )
+    ]
+    + [
+        _violations(
+            f"fato_lancamentos.{c}", "foreign_key",
+            f"SELECT COUNT(*) FROM fato_lancamentos f WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {d} x WHERE x.{k} = f.{c})",
+        )
+        for c, (d, k) in FACT_REFERENCES.items()
+    ]
+    + [
+        _violations(
+            "dim_calendario", "not_null",
+            "SELECT " + " + ".join(f"COUNT(*) FILTER (WHERE {c} IS NULL)" for c in CALENDAR_COLUMNS) + " FROM dim_calendario",
+        )
+    ]
+)

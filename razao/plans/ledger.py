@@ -290,3 +290,78 @@ def silver_ledger(
     ledger = attach_key(ledger, keys.allocation, ALLOCATION_KEY)
     ledger = ledger.withColumn("SMEFIL", same_branch_flag("CODFIL", "FILRAT"))
     return ledger.select(*LEDGER_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables (registered as views under their
+# names) that state what the ledger builds return. The keys use a plain global
+# DENSE_RANK, independent of the distributed key assignment above.
+
+ENTRIES_ENRICHED_CTE = """
+lct AS (
+  SELECT l.CODEMP, l.CODFIL, l.NUMLCT, CAST(l.DATLCT AS DATE) AS DATLCT, CAST(l.DATENT AS DATE) AS DATENT,
+    CASE WHEN l.HORENT IS NOT NULL THEN printf('%02d:%02d:00', l.HORENT // 60, l.HORENT % 60) END AS HORENT,
+    l.TIPLCT, l.ORILCT, upper(o.DESLOT) AS DESLOT, o.SITLOT, l.CODHPD, upper(h.DESHPD) AS DESHPD,
+    upper(l.CPLLCT) AS CPLLCT, l.NUMLOT,
+    CASE WHEN l.TEMRAT = 0 THEN false WHEN l.TEMRAT = 1 THEN true END AS TEMRAT,
+    CASE WHEN l.TEMAUX = 0 THEN false WHEN l.TEMAUX = 1 THEN true END AS TEMAUX,
+    l.DOCLCT, l.CGCCPF, l.SITLCT, l.CODUSU, l.OBSCPL, l.NUMFTC, l.CGCCRE, l.INDLCT, l.ECDLCT,
+    l.CTADEB, l.CTACRE, l.VLRLCT, CAST(l.DATEXT AS DATE) AS DATEXT, l.IDEGED
+  FROM e640lct l
+  LEFT JOIN e640lot o ON l.CODEMP = o.CODEMP AND l.NUMLOT = o.NUMLOT
+  LEFT JOIN e046hpd h ON l.CODHPD = h.CODHPD
+)"""
+
+ALLOCATIONS_ENRICHED_CTE = """
+rat AS (
+  SELECT r.CODEMP, r.NUMLCT, CAST(trim(r.CODCCU) AS INTEGER) AS CODCCU, upper(c.DESCCU) AS DESCCU,
+    upper(c.ABRCCU) AS ABRCCU, c.TIPCCU, c.MSKCCU, c.CCUPAI, c.GRUCCU, c.NIVCCU, c.POSCCU, c.ANASIN,
+    CAST(r.CTARED AS DECIMAL(38,0)) AS CTARED, upper(p.DESCTA) AS DESCTA, upper(p.ABRCTA) AS ABRCTA, p.CLACTA,
+    CAST(r.DATLCT AS DATE) AS DATLCT, r.FILRAT, r.PERRAT,
+    CASE WHEN r.DEBCRE = 'C' THEN r.VLRRAT WHEN r.DEBCRE = 'D' THEN -r.VLRRAT END AS VLRRAT,
+    r.SITRAT, CASE WHEN r.DEBCRE = 'D' THEN 'DÉBITO' WHEN r.DEBCRE = 'C' THEN 'CRÉDITO' END AS DEBCRE,
+    r.CTAFIN, r.NUMFTC
+  FROM e640rat r
+  LEFT JOIN e044ccu c ON r.CODEMP = c.CODEMP AND r.CODCCU = c.CODCCU
+  LEFT JOIN e045pla p ON r.CODEMP = CAST(trim(p.CODEMP) AS INTEGER)
+    AND CAST(r.CTARED AS DECIMAL(38,0)) = CAST(trim(p.CTARED) AS DECIMAL(38,0))
+)"""
+
+SILVER_LEDGER_CTE = ENTRIES_ENRICHED_CTE + "," + ALLOCATIONS_ENRICHED_CTE + """,
+silver AS (
+  SELECT
+    DENSE_RANK() OVER (ORDER BY lct.CODEMP NULLS LAST, lct.CODFIL NULLS LAST, lct.NUMLCT NULLS LAST, lct.DATLCT NULLS LAST) AS SK_LCT,
+    DENSE_RANK() OVER (ORDER BY lct.CODEMP NULLS LAST, rat.CODCCU NULLS LAST) AS SK_CCU,
+    DENSE_RANK() OVER (ORDER BY lct.CODEMP NULLS LAST, rat.CTARED NULLS LAST) AS SK_CTA,
+    DENSE_RANK() OVER (ORDER BY rat.FILRAT NULLS LAST, rat.SITRAT NULLS LAST, lct.TEMRAT NULLS LAST) AS SK_RAT,
+    DENSE_RANK() OVER (ORDER BY lct.CODEMP NULLS LAST, lct.CODFIL NULLS LAST) AS SK_FIL,
+    DENSE_RANK() OVER (ORDER BY lct.NUMLOT NULLS LAST, lct.DESLOT NULLS LAST, lct.SITLOT NULLS LAST) AS SK_LOT,
+    lct.*,
+    rat.CODCCU, rat.DESCCU, rat.ABRCCU, rat.TIPCCU, rat.MSKCCU, rat.CCUPAI, rat.GRUCCU, rat.NIVCCU, rat.POSCCU,
+    rat.ANASIN, rat.CTARED, rat.DESCTA, rat.ABRCTA, rat.CLACTA, rat.FILRAT, rat.PERRAT, rat.VLRRAT, rat.SITRAT,
+    rat.DEBCRE, rat.CTAFIN,
+    COALESCE(lct.CODFIL = rat.FILRAT, false) AS SMEFIL
+  FROM lct LEFT JOIN rat ON lct.CODEMP = rat.CODEMP AND lct.NUMLCT = rat.NUMLCT
+)"""
+
+ENTRIES_ENRICHED_SQL = "WITH" + ENTRIES_ENRICHED_CTE + "\nSELECT * FROM lct"
+ALLOCATIONS_ENRICHED_SQL = "WITH" + ALLOCATIONS_ENRICHED_CTE + "\nSELECT * FROM rat"
+SILVER_LEDGER_SQL = "WITH" + SILVER_LEDGER_CTE + "\nSELECT * FROM silver"
+
+SK_ENTRY_SQL = """
+SELECT CODEMP, CODFIL, NUMLCT, DATLCT,
+  DENSE_RANK() OVER (ORDER BY CODEMP NULLS LAST, CODFIL NULLS LAST, NUMLCT NULLS LAST, DATLCT NULLS LAST) AS SK_LCT
+FROM (SELECT DISTINCT CODEMP, CODFIL, NUMLCT, CAST(DATLCT AS DATE) AS DATLCT FROM e640lct)"""
+
+SK_BRANCH_SQL = """
+SELECT CODEMP, CODFIL, DENSE_RANK() OVER (ORDER BY CODEMP NULLS LAST, CODFIL NULLS LAST) AS SK_FIL
+FROM (SELECT DISTINCT CODEMP, CODFIL FROM e640lct)"""
+
+SK_BATCH_SQL = "WITH" + ENTRIES_ENRICHED_CTE + """
+SELECT NUMLOT, DESLOT, SITLOT,
+  DENSE_RANK() OVER (ORDER BY NUMLOT NULLS LAST, DESLOT NULLS LAST, SITLOT NULLS LAST) AS SK_LOT
+FROM (SELECT DISTINCT NUMLOT, DESLOT, SITLOT FROM lct)"""
+
+SK_COST_CENTER_SQL = "WITH" + SILVER_LEDGER_CTE + "\nSELECT DISTINCT CODEMP, CODCCU, SK_CCU FROM silver"
+SK_ACCOUNT_SQL = "WITH" + SILVER_LEDGER_CTE + "\nSELECT DISTINCT CODEMP, CTARED, SK_CTA FROM silver"
+SK_ALLOCATION_SQL = "WITH" + SILVER_LEDGER_CTE + "\nSELECT DISTINCT FILRAT, SITRAT, TEMRAT, SK_RAT FROM silver"

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from razao.functions.columns import month_start
+from razao.functions.dates import MONTH_ABBREVIATIONS as _ABBR
+from razao.functions.dates import MONTH_NAMES as _MONTHS
+from razao.functions.dates import WEEKDAY_NAMES as _DAYS
 from razao.functions.dates import calendar_columns, date_spine
+from razao.plans.ledger import SILVER_LEDGER_CTE
 
 CALENDAR_COLUMNS = [
     "DATA", "PRIMEIRO_DIA_DO_MES", "ULTIMO_DIA_DO_MES", "ANO", "SEMESTRE", "TRIMESTRE", "TRIMESTRE_ANO",
@@ -121,3 +125,60 @@ def star_report(fact: DataFrame, cost_center_keys: DataFrame) -> DataFrame:
     )
     keys = cost_center_keys.select("SK_CCU", "CODEMP", "CODCCU")
     return agg.join(keys, "SK_CCU", "left").select("MES", "SK_CCU", "CODEMP", "CODCCU", "VLRRAT", "LINHAS")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables stating what the gold tables hold.
+
+def _sql_list(values: list[str]) -> str:
+    return "[" + ", ".join(f"'{v}'" for v in values) + "]"
+
+
+DIM_CALENDAR_CTE = f"""
+bounds AS (SELECT MIN(CAST(DATLCT AS DATE)) AS lo, MAX(CAST(DATLCT AS DATE)) AS hi FROM e640lct),
+days AS (SELECT CAST(g.d AS DATE) AS d FROM bounds, generate_series(CAST(bounds.lo AS TIMESTAMP), CAST(bounds.hi AS TIMESTAMP), INTERVAL 1 DAY) AS g(d) WHERE bounds.lo IS NOT NULL),
+dim_calendario AS (
+  SELECT d AS DATA, CAST(date_trunc('month', d) AS DATE) AS PRIMEIRO_DIA_DO_MES, last_day(d) AS ULTIMO_DIA_DO_MES,
+    CAST(year(d) AS INTEGER) AS ANO, CASE WHEN month(d) <= 6 THEN 1 ELSE 2 END AS SEMESTRE,
+    CAST(quarter(d) AS INTEGER) AS TRIMESTRE, quarter(d) || 'T' || strftime(d, '%y') AS TRIMESTRE_ANO,
+    CAST(month(d) AS INTEGER) AS MES, {_sql_list(_ABBR)}[month(d)] || '-' || strftime(d, '%y') AS MES_ANO,
+    {_sql_list(_MONTHS)}[month(d)] AS MES_DESCRICAO, CAST(weekofyear(d) AS INTEGER) AS SEMANA,
+    CAST((day(d) - 1) // 7 + 1 AS INTEGER) AS SEMANA_DO_MES, CAST(day(d) AS INTEGER) AS DIA,
+    CAST(dayofyear(d) AS INTEGER) AS DIA_DO_ANO, CAST(dayofweek(d) AS INTEGER) AS DIA_DA_SEMANA,
+    {_sql_list(_DAYS)}[dayofweek(d) + 1] AS DIA_DA_SEMANA_DESCRICAO
+  FROM days
+)"""
+
+STAR_CTE = SILVER_LEDGER_CTE + "," + DIM_CALENDAR_CTE + """,
+dim_centro_custo AS (SELECT DISTINCT SK_CCU, CODCCU, DESCCU, ABRCCU, TIPCCU, MSKCCU, CCUPAI, GRUCCU, NIVCCU, POSCCU, ANASIN FROM silver),
+dim_conta AS (SELECT DISTINCT SK_CTA, CTARED, DESCTA, ABRCTA, CLACTA FROM silver),
+dim_lancamentos AS (SELECT DISTINCT SK_LCT, NUMLCT, NUMFTC, TIPLCT, ORILCT, SITLCT, DEBCRE FROM silver),
+dim_lote AS (SELECT DISTINCT SK_LOT, NUMLOT, DESLOT, SITLOT FROM silver),
+dim_rateio AS (SELECT DISTINCT SK_RAT, SITRAT, FILRAT, TEMRAT FROM silver),
+dim_filial AS (
+  SELECT DISTINCT s.SK_FIL, f.CODEMP, e.NOMEMP, e.SIGEMP, f.CODFIL, f.NOMFIL, f.SIGFIL, f.INSEST, f.NUMCGC,
+    f.ENDFIL, f.CPLEND, f.CEPFIL, f.BAIFIL, f.CIDFIL
+  FROM e070fil f LEFT JOIN e070emp e ON f.CODEMP = e.CODEMP
+  JOIN (SELECT DISTINCT CODEMP, CODFIL, SK_FIL FROM silver) s ON s.CODEMP = f.CODEMP AND s.CODFIL = f.CODFIL
+  WHERE f.CODFIL IS NOT NULL
+),
+fato_lancamentos AS (SELECT DISTINCT SK_LCT, SK_CCU, SK_CTA, SK_RAT, SK_FIL, SK_LOT, DATLCT, CODHPD, PERRAT, VLRRAT FROM silver),
+ccu_keys AS (SELECT DISTINCT SK_CCU, CODEMP, CODCCU FROM silver),
+cta_keys AS (SELECT DISTINCT SK_CTA, CODEMP, CTARED FROM silver),
+fil_keys AS (SELECT DISTINCT SK_FIL, CODEMP, CODFIL FROM silver),
+rat_keys AS (SELECT DISTINCT SK_RAT, FILRAT FROM silver)"""
+
+DIM_CALENDAR_SQL = "WITH" + DIM_CALENDAR_CTE + "\nSELECT * FROM dim_calendario"
+DIM_COST_CENTER_SQL = "WITH" + STAR_CTE + "\nSELECT * FROM dim_centro_custo"
+DIM_ACCOUNT_SQL = "WITH" + STAR_CTE + "\nSELECT * FROM dim_conta"
+DIM_BRANCH_SQL = "WITH" + STAR_CTE + "\nSELECT * FROM dim_filial"
+DIM_ENTRY_SQL = "WITH" + STAR_CTE + "\nSELECT * FROM dim_lancamentos"
+DIM_BATCH_SQL = "WITH" + STAR_CTE + "\nSELECT * FROM dim_lote"
+DIM_ALLOCATION_SQL = "WITH" + STAR_CTE + "\nSELECT * FROM dim_rateio"
+FACT_LEDGER_SQL = "WITH" + STAR_CTE + "\nSELECT * FROM fato_lancamentos"
+
+STAR_REPORT_SQL = "WITH" + STAR_CTE + """
+SELECT CAST(date_trunc('month', f.DATLCT) AS DATE) AS MES, f.SK_CCU, k.CODEMP, k.CODCCU,
+  CAST(SUM(f.VLRRAT) AS DECIMAL(28,2)) AS VLRRAT, COUNT(*) AS LINHAS
+FROM fato_lancamentos f LEFT JOIN ccu_keys k ON f.SK_CCU = k.SK_CCU
+GROUP BY 1, 2, 3, 4"""
