@@ -109,3 +109,24 @@ def bank_to_ledger_reconciliation(movements: DataFrame, entries: DataFrame, allo
         (F.coalesce(b["VALOR"], g["VALOR"]) * (nr - paired)).cast("decimal(38,2)").alias("VALOR_SO_RAZAO"),
         status.alias("STATUS"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables stating what the bank reports return.
+
+CURRENT_MOVEMENTS_CTE = """
+cur AS (
+  SELECT * FROM (SELECT DISTINCT * FROM e600mcc)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY CODEMP, NUMCCO, DATMOV, SEQMOV ORDER BY DATGER DESC) = 1
+)"""
+
+BANK_ACCOUNT_DAILY_BALANCE_SQL = "WITH" + CURRENT_MOVEMENTS_CTE + """,
+d AS (
+  SELECT CODEMP, NUMCCO, CAST(DATMOV AS DATE) AS DATA,
+    CAST(COALESCE(SUM(VLRMOV) FILTER (WHERE DEBCRE = 'C'), 0) AS DECIMAL(28,2)) AS CREDITOS,
+    CAST(COALESCE(SUM(VLRMOV) FILTER (WHERE DEBCRE = 'D'), 0) AS DECIMAL(28,2)) AS DEBITOS
+  FROM cur GROUP BY ALL
+)
+SELECT *, CAST(CREDITOS - DEBITOS AS DECIMAL(29,2)) AS SALDO_DIA,
+  CAST(SUM(CREDITOS - DEBITOS) OVER (PARTITION BY CODEMP, NUMCCO ORDER BY DATA ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,2)) AS SALDO
+FROM d"""

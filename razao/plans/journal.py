@@ -111,3 +111,65 @@ def dormant_accounts(accounts: DataFrame, allocations: DataFrame, days: int = 36
     if ref is not None:
         dormant = dormant | (F.datediff(F.lit(ref), F.col("ULTIMO_USO")) > days)
     return last.select("CODEMP", "CTARED", "ULTIMO_USO", dormant.alias("DORMENTE"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables stating what the reports return.
+
+_LAG = """
+lag AS (
+  SELECT CODEMP, NUMLCT, CAST(DATLCT AS DATE) AS DATLCT, CAST(DATENT AS DATE) AS DATENT,
+    CAST(date_diff('day', CAST(DATLCT AS DATE), CAST(DATENT AS DATE)) AS INTEGER) AS ATRASO
+  FROM (SELECT DISTINCT CODEMP, NUMLCT, DATLCT, DATENT FROM e640lct)
+  WHERE DATLCT IS NOT NULL AND DATENT IS NOT NULL
+)"""
+
+BACKDATED_ENTRIES_SQL = "WITH" + _LAG + "\nSELECT CODEMP, NUMLCT, DATLCT, DATENT, ATRASO FROM lag WHERE ATRASO > 30"
+
+POSTING_LAG_PROFILE_SQL = "WITH" + _LAG + """
+SELECT CODEMP, CAST(date_trunc('month', DATLCT) AS DATE) AS MES,
+  COUNT(*) FILTER (WHERE ATRASO < 0) AS ANTECIPADO, COUNT(*) FILTER (WHERE ATRASO = 0) AS MESMO_DIA,
+  COUNT(*) FILTER (WHERE ATRASO BETWEEN 1 AND 3) AS ATE_3, COUNT(*) FILTER (WHERE ATRASO BETWEEN 4 AND 30) AS ATE_30,
+  COUNT(*) FILTER (WHERE ATRASO BETWEEN 31 AND 90) AS ATE_90, COUNT(*) FILTER (WHERE ATRASO > 90) AS MAIS_90,
+  MAX(ATRASO) AS MAX_ATRASO
+FROM lag GROUP BY ALL"""
+
+SUSPECTED_DOUBLE_POSTINGS_SQL = """
+WITH e AS (
+  SELECT DISTINCT CODEMP, CAST(DATLCT AS DATE) AS DATLCT, VLRLCT,
+    regexp_replace(regexp_replace(upper(nfc_normalize(CPLLCT)), '[ \\t\\r\\n]+', ' ', 'g'), '^ | $', '', 'g') AS TEXTO,
+    NUMLCT
+  FROM (SELECT DISTINCT CODEMP, NUMLCT, DATLCT, VLRLCT, CPLLCT FROM e640lct)
+  WHERE DATLCT IS NOT NULL AND VLRLCT IS NOT NULL AND CPLLCT IS NOT NULL
+)
+SELECT CODEMP, DATLCT, VLRLCT, TEXTO, COUNT(*) AS LANCAMENTOS, MIN(NUMLCT) AS MENOR, MAX(NUMLCT) AS MAIOR
+FROM e GROUP BY ALL HAVING COUNT(*) >= 2"""
+
+BATCH_ACTIVITY_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM e640lct),
+a AS (
+  SELECT CODEMP, NUMLOT, COUNT(*) AS LANCAMENTOS, MIN(CAST(DATLCT AS DATE)) AS PRIMEIRA,
+    MAX(CAST(DATLCT AS DATE)) AS ULTIMA, CAST(SUM(VLRLCT) AS DECIMAL(28,2)) AS VALOR
+  FROM e GROUP BY ALL
+)
+SELECT a.*, l.DESLOT, l.SITLOT
+FROM a LEFT JOIN (SELECT DISTINCT CODEMP, NUMLOT, DESLOT, SITLOT FROM e640lot) l
+  ON a.CODEMP = l.CODEMP AND a.NUMLOT = l.NUMLOT"""
+
+ENTRY_VOLUME_BY_USER_ORIGIN_SQL = """
+SELECT CODEMP, CODUSU, ORILCT, CAST(date_trunc('month', DATENT) AS DATE) AS MES, COUNT(*) AS LANCAMENTOS,
+  CAST(SUM(VLRLCT) AS DECIMAL(28,2)) AS VALOR
+FROM (SELECT DISTINCT * FROM e640lct) GROUP BY ALL"""
+
+DORMANT_ACCOUNTS_SQL = """
+WITH chart AS (
+  SELECT DISTINCT CAST(trim(CODEMP) AS INTEGER) AS CODEMP, CAST(trim(CTARED) AS DECIMAL(38,0)) AS CTARED FROM e045pla
+),
+used AS (
+  SELECT CODEMP, CAST(CTARED AS DECIMAL(38,0)) AS CTARED, MAX(CAST(DATLCT AS DATE)) AS ULTIMO_USO
+  FROM e640rat GROUP BY ALL
+),
+ref AS (SELECT MAX(CAST(DATLCT AS DATE)) AS r FROM e640rat)
+SELECT c.CODEMP, c.CTARED, u.ULTIMO_USO,
+  (u.ULTIMO_USO IS NULL OR date_diff('day', u.ULTIMO_USO, ref.r) > 365) AS DORMENTE
+FROM chart c LEFT JOIN used u ON c.CODEMP = u.CODEMP AND c.CTARED = u.CTARED, ref"""

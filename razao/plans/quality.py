@@ -175,3 +175,59 @@ def passing_allocations(allocations: DataFrame) -> DataFrame:
 def passing_accounts(accounts: DataFrame) -> DataFrame:
     """Chart rows that pass the cast rules, unchanged."""
     return accounts.where(~key_not_numeric())
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables stating what the checks return.
+
+ORPHAN_ALLOCATIONS_SQL = """
+SELECT r.* FROM e640rat r
+WHERE NOT EXISTS (SELECT 1 FROM e640lct l WHERE l.CODEMP = r.CODEMP AND l.NUMLCT = r.NUMLCT)"""
+
+LANDED_TABLES = ["e640lct", "e640rat", "e640lot", "e046hpd", "e044ccu", "e045pla", "e070fil", "e070emp", "e600mcc"]
+
+EXACT_DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS TABELA, (SELECT COUNT(*) FROM {t}) AS LINHAS, (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS DISTINTAS, "
+    f"(SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS REPETIDAS"
+    for t in LANDED_TABLES
+)
+
+ALLOCATION_PERCENT_CHECK_SQL = """
+SELECT r.CODEMP, r.NUMLCT, CAST(SUM(r.PERRAT) AS DECIMAL(17,4)) AS SOMA_PERRAT, COUNT(*) AS RATEIOS
+FROM e640rat r
+WHERE EXISTS (SELECT 1 FROM e640lct l WHERE l.CODEMP = r.CODEMP AND l.NUMLCT = r.NUMLCT)
+GROUP BY r.CODEMP, r.NUMLCT
+HAVING SUM(r.PERRAT) IS NULL OR abs(SUM(r.PERRAT) - 100) > 0.01"""
+
+ALLOCATION_FLAG_MISMATCH_SQL = """
+WITH f AS (SELECT DISTINCT CODEMP, NUMLCT, TEMRAT FROM e640lct),
+n AS (SELECT CODEMP, NUMLCT, COUNT(*) AS c FROM e640rat GROUP BY ALL),
+j AS (
+  SELECT f.CODEMP, f.NUMLCT, f.TEMRAT, COALESCE(n.c, 0) AS RATEIOS,
+    CASE WHEN f.TEMRAT IS NULL OR f.TEMRAT NOT IN (0, 1) THEN 'invalid_flag'
+         WHEN f.TEMRAT = 1 AND COALESCE(n.c, 0) = 0 THEN 'flag_without_allocations'
+         WHEN f.TEMRAT = 0 AND COALESCE(n.c, 0) > 0 THEN 'allocations_without_flag' END AS MOTIVO
+  FROM f LEFT JOIN n ON f.CODEMP = n.CODEMP AND f.NUMLCT = n.NUMLCT
+)
+SELECT * FROM j WHERE MOTIVO IS NOT NULL"""
+
+MASTER_KEY_COLLISIONS_SQL = """
+SELECT 'e044ccu' AS TABELA, CODEMP, CAST(CAST(trim(CODCCU) AS INTEGER) AS DECIMAL(38,0)) AS CODIGO, COUNT(*) AS VARIANTES
+FROM (SELECT DISTINCT * FROM e044ccu) GROUP BY 1, 2, 3 HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'e045pla', CAST(trim(CODEMP) AS INTEGER), CAST(trim(CTARED) AS DECIMAL(38,0)), COUNT(*)
+FROM (SELECT DISTINCT * FROM e045pla) GROUP BY 1, 2, 3 HAVING COUNT(*) > 1"""
+
+_CCU_BAD = "(CODCCU IS NOT NULL AND (NOT regexp_full_match(trim(CODCCU), '[+-]?[0-9]+') OR TRY_CAST(trim(CODCCU) AS INTEGER) IS NULL))"
+
+BRONZE_VALIDATION_SQL = f"""
+SELECT 'e640lct' AS TABELA, 'horent_range' AS REGRA, COUNT(*) FILTER (WHERE HORENT IS NOT NULL AND (HORENT < 0 OR HORENT > 1439)) AS LINHAS FROM e640lct
+UNION ALL SELECT 'e640lct', 'flag_code', COUNT(*) FILTER (WHERE (TEMRAT IS NOT NULL AND TEMRAT NOT IN (0, 1)) OR (TEMAUX IS NOT NULL AND TEMAUX NOT IN (0, 1))) FROM e640lct
+UNION ALL SELECT 'e640lct', 'date_null', COUNT(*) FILTER (WHERE DATLCT IS NULL) FROM e640lct
+UNION ALL SELECT 'e640lct', 'repeated_row', (SELECT COUNT(*) FROM e640lct) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM e640lct))
+UNION ALL SELECT 'e640rat', 'debcre_code', COUNT(*) FILTER (WHERE DEBCRE IS NULL OR DEBCRE NOT IN ('C', 'D')) FROM e640rat
+UNION ALL SELECT 'e640rat', 'ccu_not_integer', COUNT(*) FILTER (WHERE {_CCU_BAD}) FROM e640rat
+UNION ALL SELECT 'e640rat', 'orphan', COUNT(*) FROM e640rat r WHERE NOT EXISTS (SELECT 1 FROM e640lct l WHERE l.CODEMP = r.CODEMP AND l.NUMLCT = r.NUMLCT)
+UNION ALL SELECT 'e640rat', 'repeated_row', (SELECT COUNT(*) FROM e640rat) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM e640rat))
+UNION ALL SELECT 'e044ccu', 'repeated_row', (SELECT COUNT(*) FROM e044ccu) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM e044ccu))
+UNION ALL SELECT 'e045pla', 'key_not_numeric', COUNT(*) FILTER (WHERE NOT regexp_full_match(trim(CODEMP), '[0-9]+') OR NOT regexp_full_match(trim(CTARED), '[0-9]+')) FROM e045pla"""

@@ -195,3 +195,34 @@ def landed_bronze(spark: SparkSession, root: str):
     from razao.sources.tables import Bronze
 
     return Bronze(spark, resolver=lambda name: read_layer_table(spark, root, BRONZE, name))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the source tables stating what landing leaves in bronze.
+
+REPLICATE_FULL_SQL = "SELECT * FROM e640lot"
+REPLICATE_INCREMENTAL_ENTRIES_SQL = "SELECT DISTINCT * FROM e640lct"
+REPLICATE_INCREMENTAL_ALLOCATIONS_SQL = "SELECT * FROM e640rat"
+REPLICATE_INCREMENTAL_COST_CENTERS_SQL = "SELECT DISTINCT * FROM e044ccu"
+REPLICATE_INCREMENTAL_ACCOUNTS_SQL = "SELECT DISTINCT * FROM e045pla"
+REPLICATE_INCREMENTAL_MOVEMENTS_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM e600mcc)
+QUALIFY ROW_NUMBER() OVER (PARTITION BY CODEMP, NUMCCO, DATMOV, SEQMOV ORDER BY DATGER DESC) = 1"""
+
+REPLICATION_BOOKMARK_SQL = """
+SELECT 'e640lct' AS TABELA, 'DATLCT' AS COLUNA, MAX(DATLCT) AS MARCA FROM e640lct
+UNION ALL SELECT 'e640rat', 'DATLCT', MAX(DATLCT) FROM e640rat
+UNION ALL SELECT 'e044ccu', 'DATALT', MAX(DATALT) FROM e044ccu
+UNION ALL SELECT 'e045pla', 'DATALT', MAX(DATALT) FROM e045pla
+UNION ALL SELECT 'e600mcc', 'DATGER', MAX(DATGER) FROM e600mcc"""
+
+CATALOG_INGEST_SQL = """
+SELECT 'e640lct' AS TABELA, 'incremental' AS MODO, (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM e640lct)) AS LINHAS
+UNION ALL SELECT 'e640rat', 'incremental', (SELECT COUNT(*) FROM e640rat)
+UNION ALL SELECT 'e640lot', 'full', (SELECT COUNT(*) FROM e640lot)
+UNION ALL SELECT 'e046hpd', 'full', (SELECT COUNT(*) FROM e046hpd)
+UNION ALL SELECT 'e044ccu', 'incremental', (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM e044ccu))
+UNION ALL SELECT 'e045pla', 'incremental', (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM e045pla))
+UNION ALL SELECT 'e070fil', 'full', (SELECT COUNT(*) FROM e070fil)
+UNION ALL SELECT 'e070emp', 'full', (SELECT COUNT(*) FROM e070emp)
+UNION ALL SELECT 'e600mcc', 'incremental', (SELECT COUNT(*) FROM (""" + REPLICATE_INCREMENTAL_MOVEMENTS_SQL + "))"
