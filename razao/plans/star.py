@@ -182,3 +182,6 @@ SELECT CAST(date_trunc('month', f.DATLCT) AS DATE) AS MES, f.SK_CCU, k.CODEMP, k
   CAST(SUM(f.VLRRAT) AS DECIMAL(28,2)) AS VLRRAT, COUNT(*) AS LINHAS
 FROM fato_lancamentos f LEFT JOIN ccu_keys k ON f.SK_CCU = k.SK_CCU
 GROUP BY 1, 2, 3, 4"""
+
+PARTITIONED_FACT_EXPORT_SQL = "WITH" + STAR_CTE + """
+SELECT *, CAST(year(DATLCT) AS INTEGER) AS ANO, CAST(month(DATLCT) AS INTEGER) AS MES FROM fato_lancamentos"""

@@ -118,3 +118,13 @@ def entry_dedup(
 def read_sink(spark: SparkSession, sink: str, schema=ENTRIES) -> DataFrame:
     """Rows committed to a file sink (only files of committed micro-batches)."""
     return spark.read.schema(schema).parquet(sink)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the allocation table stating the streamed totals.
+
+ALLOCATION_TOTALS_SQL = """
+SELECT CODEMP, CAST(trim(CODCCU) AS INTEGER) AS CODCCU, CAST(date_trunc('month', DATLCT) AS DATE) AS MES,
+  CAST(COALESCE(SUM(CASE WHEN DEBCRE = 'C' THEN VLRRAT WHEN DEBCRE = 'D' THEN -VLRRAT END), 0) AS DECIMAL(28,2)) AS VALOR,
+  COUNT(*) AS LINHAS
+FROM e640rat GROUP BY ALL"""
