@@ -38,7 +38,7 @@ def _sort_cols(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def pin(df: DataFrame, label: str) -> DataFrame:
+def pin(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a fresh table in the shared folder and read it back.
 
     This cuts the lineage and fixes the result: every later use reads the same
@@ -46,8 +46,11 @@ def pin(df: DataFrame, label: str) -> DataFrame:
     steps, and a lost executor does not force a recomputation.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def key_maps(
@@ -58,9 +61,13 @@ def key_maps(
     ``specs`` maps a key name to (rows, tuple columns). The distinct tuples of
     every key space are stacked into one table (each space in its own columns,
     the others NULL), range-sorted by (space, columns...) and written once with
-    partition number and position. A key is then the running count of the
-    space's tuples in earlier partitions plus the position after the space's
-    first row in the partition. One write serves all key spaces.
+    partition number and position, in one folder per key space. A key is the
+    count of the space's tuples in earlier range partitions plus the position
+    after the space's first row in the partition.
+
+    Each key map then reads only its own folder, so Spark sees its true size
+    and can broadcast the small ones, and the offsets are applied as a literal
+    lookup on the range partition (one entry per partition), not a join.
     """
     if not specs:
         return {}
@@ -86,30 +93,31 @@ def key_maps(
             (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK))).alias("_pos"),
         ),
         "keys",
+        ["_space"],
     )
     # One row per key space and range partition: at most len(specs) * n rows,
-    # a bound fixed by the configuration, so it is read on the driver once and
-    # every key map becomes a scan of the written table plus a tiny broadcast.
+    # a bound fixed by the configuration, so it is read on the driver once.
     stats = (
         numbered.groupBy("_space", "_part")
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
         .orderBy("_space", "_part")
         .collect()
     )
-    rows, running = [], {}
+    shift: dict[int, dict[int, int]] = {}
+    running: dict[int, int] = {}
     for r in stats:
         done = running.get(r["_space"], 0)
-        rows.append((r["_space"], r["_part"], r["_first"], done))
+        shift.setdefault(r["_space"], {})[r["_part"]] = done - r["_first"]
         running[r["_space"]] = done + r["_n"]
-    offsets = spark.createDataFrame(rows, "_space int, _part int, _first long, _offset long")
-    keyed = numbered.join(F.broadcast(offsets), ["_space", "_part"]).withColumn(
-        "_key", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
-    )
     out = {}
     for i, name in enumerate(names):
         cols = specs[name][1]
-        out[name] = keyed.where(F.col("_space") == i).select(
-            *[F.col(f"_{i}_{c}").alias(c) for c in cols], F.col("_key").alias(name)
+        table = shift.get(i, {})
+        lookup = F.create_map(*[F.lit(v) for kv in sorted(table.items()) for v in kv]) if table else None
+        offset = F.element_at(lookup, F.col("_part")) if lookup is not None else F.lit(0)
+        out[name] = numbered.where(F.col("_space") == i).select(
+            *[F.col(f"_{i}_{c}").alias(c) for c in cols],
+            (F.col("_pos") + offset + 1).cast("bigint").alias(name),
         )
     return out
 

@@ -250,6 +250,30 @@ def ledger_keys(entries: DataFrame, allocations: DataFrame, batches: DataFrame)
     )
 
 
+def attach_entry_key(entries: DataFrame, entry_keys: DataFrame) -> DataFrame:
+    """Add SK_LCT, joining on the entry key (CODEMP, NUMLCT) and checking the rest of the tuple.
+
+    CODEMP and NUMLCT are always filled, so they serve as plain equi-join keys
+    and the join hash-partitions the entries by (CODEMP, NUMLCT), the same
+    partitioning the join to the allocations needs next, which then reuses it
+    instead of shuffling the entries again. CODFIL and DATLCT are compared
+    NULL-safely as a condition on each matched pair.
+    """
+    k = entry_keys.select(
+        F.col("CODEMP").alias("_k_emp"), F.col("NUMLCT").alias("_k_num"),
+        F.col("CODFIL").alias("_k_fil"), F.col("DATLCT").alias("_k_dat"), "SK_LCT",
+    )
+
+    def same(a: str, b: str):
+        return (F.col(a) == F.col(b)) | (F.col(a).isNull() & F.col(b).isNull())
+
+    cond = (
+        (F.col("CODEMP") == F.col("_k_emp")) & (F.col("NUMLCT") == F.col("_k_num"))
+        & same("CODFIL", "_k_fil") & same("DATLCT", "_k_dat")
+    )
+    return entries.join(k, cond, "inner").drop("_k_emp", "_k_num", "_k_fil", "_k_dat")
+
+
 def silver_ledger(
     entries: DataFrame,
     allocations: DataFrame,
@@ -266,8 +290,7 @@ def silver_ledger(
     deduplicated. DATLCT and NUMFTC come from the entry.
     """
     keys = keys or ledger_keys(entries, allocations, batches)
-    e = entries_enriched(entries, batches, memos)
-    e = attach_key(e, keys.entry, ENTRY_KEY)
+    e = attach_entry_key(entries_enriched(entries, batches, memos), keys.entry)
     e = attach_key(e, keys.branch, BRANCH_KEY)
     e = attach_key(e, keys.batch, BATCH_KEY)
 
