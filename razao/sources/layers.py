@@ -22,7 +22,7 @@ import time
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,23 +44,36 @@ def _manifest_root(root: str, layer: str) -> str:
     return f"{root.rstrip('/')}/{layer}/_manifests"
 
 
-def write_version(df: DataFrame, root: str, layer: str, name: str, version: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version folder and verify it; returns the folder."""
+def write_version(
+    df: DataFrame,
+    root: str,
+    layer: str,
+    name: str,
+    version: str,
+    partition_by: list[str] | None = None,
+    observe: Mapping[str, Column] | None = None,
+) -> tuple[str, dict]:
+    """Write ``df`` as a new version folder and verify it.
+
+    Returns the folder and the metrics observed while writing: ``rows`` and
+    any extra aggregate in ``observe`` (computed in the same pass as the write).
+    """
     path = f"{_table_root(root, layer, name)}/_v/{version}"
     obs = Observation(f"publish_{name}_{version}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    metrics = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in (observe or {}).items()]
+    writer = df.observe(obs, *metrics).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    written = obs.get["rows"]
+    observed = dict(obs.get)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     got = back.count()
-    if got != written:
-        raise PublishError(f"{layer}.{name} version {version}: wrote {written} rows, read back {got}")
+    if got != observed["rows"]:
+        raise PublishError(f"{layer}.{name} version {version}: wrote {observed['rows']} rows, read back {got}")
     expected = {f.name for f in df.schema.fields}
     if set(back.columns) != expected:
         raise PublishError(f"{layer}.{name} version {version}: columns {back.columns} differ from {sorted(expected)}")
-    return path
+    return path, observed
 
 
 def stage_tables(
@@ -68,16 +81,21 @@ def stage_tables(
     root: str,
     layer: str,
     partition_by: Mapping[str, list[str]] | None = None,
-) -> tuple[str, dict[str, str]]:
-    """Write and verify a new version of each table; readers do not see it yet."""
+    observe: Mapping[str, Mapping[str, Column]] | None = None,
+) -> tuple[str, dict[str, str], dict[str, dict]]:
+    """Write and verify a new version of each table; readers do not see it yet.
+
+    Returns the version, each table's folder and each table's observed metrics.
+    """
     if not tables:
         raise ValueError("nothing to publish")
     version = new_version()
-    paths = {
-        name: write_version(df, root, layer, name, version, (partition_by or {}).get(name))
-        for name, df in tables.items()
-    }
-    return version, paths
+    paths, metrics = {}, {}
+    for name, df in tables.items():
+        paths[name], metrics[name] = write_version(
+            df, root, layer, name, version, (partition_by or {}).get(name), (observe or {}).get(name)
+        )
+    return version, paths, metrics
 
 
 _MANIFEST_SCHEMA = "version string, table string, path string, schema string"
@@ -101,14 +119,30 @@ def publish_tables(
 ) -> str:
     """Publish several tables as one version; readers switch only after all are checked."""
     spark = next(iter(tables.values())).sparkSession
-    version, paths = stage_tables(tables, root, layer, partition_by)
+    version, paths, _ = stage_tables(tables, root, layer, partition_by)
     return commit_tables(spark, root, layer, version, paths, {n: df.schema.json() for n, df in tables.items()})
 
 
+def publish_table_stats(
+    df: DataFrame,
+    root: str,
+    layer: str,
+    name: str,
+    partition_by: list[str] | None = None,
+    observe: Mapping[str, Column] | None = None,
+) -> tuple[DataFrame, dict]:
+    """Publish one table; return it read back from the new version and the observed metrics."""
+    spark = df.sparkSession
+    version, paths, metrics = stage_tables(
+        {name: df}, root, layer, {name: partition_by} if partition_by else None, {name: observe} if observe else None
+    )
+    commit_tables(spark, root, layer, version, paths, {name: df.schema.json()})
+    return spark.read.schema(df.schema).parquet(paths[name]), metrics[name]
+
+
 def publish_table(df: DataFrame, root: str, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Publish one table as a new version and return the published table read back."""
-    publish_tables({name: df}, root, layer, {name: partition_by} if partition_by else None)
-    return read_layer_table(df.sparkSession, root, layer, name)
+    return publish_table_stats(df, root, layer, name, partition_by)[0]
 
 
 def _current(spark: SparkSession, root: str, layer: str, name: str):

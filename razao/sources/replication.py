@@ -26,6 +26,8 @@ stops half-way is simply repeated: replacing by key makes it idempotent.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor, wait
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -34,7 +36,7 @@ from pyspark.sql import functions as F
 
 from razao.operators.keys import join_null_safe
 from razao.plans.bank import latest_versions
-from razao.sources.layers import current_path, publish_table, read_layer_table
+from razao.sources.layers import current_path, publish_table, publish_table_stats, read_layer_table
 from razao.sources.schemas import ROW_KEYS
 
 STATE_LAYER = "state"
@@ -86,23 +88,42 @@ SPECS_BY_NAME = {s.name: s for s in CATALOG_SPECS}
 def read_bookmarks(spark: SparkSession, root: str) -> DataFrame:
     """The state table: one row per incremental table (TABELA, COLUNA, MARCA)."""
     if current_path(spark, root, STATE_LAYER, BOOKMARKS) is None:
-        return spark.createDataFrame([], "TABELA string, COLUNA string, MARCA timestamp_ntz")
+        return spark.createDataFrame([], BOOKMARK_SCHEMA)
     return read_layer_table(spark, root, STATE_LAYER, BOOKMARKS)
 
 
+BOOKMARK_SCHEMA = "TABELA string, COLUNA string, MARCA timestamp_ntz"
+
+
+def _marks(spark: SparkSession, root: str) -> dict[str, tuple[str, object]]:
+    """All bookmarks as {table: (column, mark)}; the state holds one row per incremental table."""
+    return {r["TABELA"]: (r["COLUNA"], r["MARCA"]) for r in read_bookmarks(spark, root).collect()}
+
+
 def bookmark_of(spark: SparkSession, root: str, table: str):
-    row = read_bookmarks(spark, root).where(F.col("TABELA") == table).select("MARCA").first()
-    return row["MARCA"] if row else None
+    return _marks(spark, root).get(table, (None, None))[1]
+
+
+_STATE_LOCK = threading.Lock()
 
 
 def advance_bookmark(spark: SparkSession, root: str, table: str, column: str, mark) -> None:
-    """Store max(old, new) as the table's mark; a mark never decreases."""
-    old = bookmark_of(spark, root, table)
-    if mark is None or (old is not None and old >= mark):
+    """Store max(old, new) as the table's mark; a mark never decreases.
+
+    The state is read, changed and published as a new version under a lock,
+    so tables landing concurrently in this application never lose each
+    other's marks.
+    """
+    if mark is None:
         return
-    others = read_bookmarks(spark, root).where(F.col("TABELA") != table)
-    row = spark.createDataFrame([(table, column, mark)], "TABELA string, COLUNA string, MARCA timestamp_ntz")
-    publish_table(others.unionByName(row).coalesce(1), root, STATE_LAYER, BOOKMARKS)
+    with _STATE_LOCK:
+        marks = _marks(spark, root)
+        old = marks.get(table, (None, None))[1]
+        if old is not None and old >= mark:
+            return
+        marks[table] = (column, mark)
+        rows = [(t, c, m) for t, (c, m) in sorted(marks.items())]
+        publish_table(spark.createDataFrame(rows, BOOKMARK_SCHEMA).coalesce(1), root, STATE_LAYER, BOOKMARKS)
 
 
 # ------------------------------------------------------------------ replacing rows
@@ -147,23 +168,37 @@ def land_table(
     ``source(name)`` returns the source table as a DataFrame with its pinned
     schema (Parquet files, a JDBC table, ...).
     """
+    return land_table_stats(spark, source, root, spec)[0]
+
+
+def land_table_stats(
+    spark: SparkSession,
+    source: Callable[[str], DataFrame],
+    root: str,
+    spec: TableSpec,
+) -> tuple[DataFrame, int]:
+    """``land_table`` plus the landed row count, observed while writing."""
     src = source(spec.name)
     if spec.mode == "full":
-        return publish_table(src, root, BRONZE, spec.name)
+        landed, metrics = publish_table_stats(src, root, BRONZE, spec.name)
+        return landed, metrics["rows"]
 
     mark = bookmark_of(spark, root, spec.name)
-    has_target = current_path(spark, root, BRONZE, spec.name) is not None
-    if mark is None or not has_target:
+    target_path = current_path(spark, root, BRONZE, spec.name)
+    if mark is None or target_path is None:
         batch, target = src, None
     else:
         since = mark - dt.timedelta(days=spec.lookback_days)
         batch = src.where(F.col(spec.replication_key) >= F.lit(since))
-        target = read_layer_table(spark, root, BRONZE, spec.name)
-    landed = publish_table(_merge(target, batch, src, spec), root, BRONZE, spec.name)
-    # The mark is read from what was landed, and stored only after the write.
-    new_mark = landed.agg(F.max(spec.replication_key)).first()[0]
-    advance_bookmark(spark, root, spec.name, spec.replication_key, new_mark)
-    return landed
+        target = spark.read.schema(src.schema).parquet(target_path)
+    # The new mark is the greatest landed value, observed during the write and
+    # stored only after it.
+    landed, metrics = publish_table_stats(
+        _merge(target, batch, src, spec), root, BRONZE, spec.name,
+        observe={"mark": F.max(spec.replication_key)},
+    )
+    advance_bookmark(spark, root, spec.name, spec.replication_key, metrics["mark"])
+    return landed, metrics["rows"]
 
 
 def parquet_source(spark: SparkSession, folder: str) -> Callable[[str], DataFrame]:
@@ -177,16 +212,24 @@ def catalog_ingest(
     source: Callable[[str], DataFrame],
     root: str,
     specs: Sequence[TableSpec] = CATALOG_SPECS,
+    parallelism: int = 4,
 ) -> DataFrame:
-    """Land every spec in turn and report TABELA, MODO and LINHAS (landed rows).
+    """Land every spec and report TABELA, MODO and LINHAS (landed rows).
 
-    A failing table raises and stops the run; tables landed before it keep
-    their new versions and bookmarks, so a restart resumes from them.
+    Up to ``parallelism`` tables land at once (their Spark jobs share the
+    cluster), so small master tables do not queue behind the large ledger
+    tables. A failing table fails the run once the others have finished;
+    tables landed before it keep their new versions and bookmarks, so a
+    restart resumes from them.
     """
+    specs = list(specs)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(land_table_stats, spark, source, root, spec) for spec in specs]
+        wait(futures)
     report = []
-    for spec in specs:
-        landed = land_table(spark, source, root, spec)
-        report.append((spec.name, spec.mode, landed.count()))
+    for spec, fut in zip(specs, futures):
+        _, rows = fut.result()
+        report.append((spec.name, spec.mode, rows))
     return spark.createDataFrame(report, "TABELA string, MODO string, LINHAS bigint")
 
 

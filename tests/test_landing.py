@@ -91,7 +91,7 @@ def test_readers_see_the_previous_version_until_commit(spark):
     root = _root()
     first = spark.createDataFrame([(1,)], "x int")
     layers.publish_table(first, root, "gold", "t")
-    version, paths = layers.stage_tables({"t": spark.createDataFrame([(2,), (3,)], "x int")}, root, "gold")
+    version, paths, _ = layers.stage_tables({"t": spark.createDataFrame([(2,), (3,)], "x int")}, root, "gold")
     assert [r.x for r in layers.read_layer_table(spark, root, "gold", "t").collect()] == [1]
     layers.commit_tables(spark, root, "gold", version, paths, {"t": first.schema.json()})
     assert sorted(r.x for r in layers.read_layer_table(spark, root, "gold", "t").collect()) == [2, 3]
