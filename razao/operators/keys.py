@@ -74,12 +74,25 @@ def key_maps(
     spark = next(iter(specs.values()))[0].sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = list(specs)
-    spaces = []
+    # Key spaces drawn from the same DataFrame share one pass over it: each row
+    # is fanned out to its spaces with one explode, then de-duplicated together.
+    groups: dict[int, tuple[DataFrame, list[tuple[int, list[str]]]]] = {}
     for i, name in enumerate(names):
         df, cols = specs[name]
-        spaces.append(
-            df.select(F.lit(i).alias("_space"), *[F.col(c).alias(f"_{i}_{c}") for c in cols]).distinct()
-        )
+        groups.setdefault(id(df), (df, []))[1].append((i, list(cols)))
+    spaces = []
+    for df, members in groups.values():
+        if len(members) == 1:
+            i, cols = members[0]
+            fanned = df.select(F.lit(i).alias("_space"), *[F.col(c).alias(f"_{i}_{c}") for c in cols])
+        else:
+            used = sorted({c for _, cols in members for c in cols})
+            wide = df.select(F.explode(F.array(*[F.lit(i) for i, _ in members])).alias("_space"), *used)
+            fanned = wide.select(
+                "_space",
+                *[F.when(F.col("_space") == i, F.col(c)).alias(f"_{i}_{c}") for i, cols in members for c in cols],
+            )
+        spaces.append(fanned.distinct())
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), spaces)
     order = [F.col("_space").asc()] + [
         F.col(f"_{i}_{c}").asc_nulls_last() for i, name in enumerate(names) for c in specs[name][1]

@@ -230,13 +230,14 @@ def ledger_keys(entries: DataFrame, allocations: DataFrame, batches: DataFrame)
     used_batches = _batch_text(entries.select("CODEMP", "NUMLOT").distinct(), batches).select(
         "NUMLOT", upper_text("DESLOT").alias("DESLOT"), "SITLOT"
     )
+    entry_tuples = entries.select("CODEMP", "CODFIL", "NUMLCT", to_date("DATLCT").alias("DATLCT"))
     maps = key_maps(
         {
-            "SK_LCT": (entries.select("CODEMP", "CODFIL", "NUMLCT", to_date("DATLCT").alias("DATLCT")), ENTRY_KEY),
+            "SK_LCT": (entry_tuples, ENTRY_KEY),
             "SK_CCU": (tuples, COST_CENTER_KEY),
             "SK_CTA": (tuples, ACCOUNT_KEY),
             "SK_RAT": (tuples, ALLOCATION_KEY),
-            "SK_FIL": (entries, BRANCH_KEY),
+            "SK_FIL": (entry_tuples, BRANCH_KEY),
             "SK_LOT": (used_batches, BATCH_KEY),
         }
     )
