@@ -266,7 +266,9 @@ def attach_entry_key(entries: DataFrame, entry_keys: DataFrame) -> DataFrame:
     )
 
     def same(a: str, b: str):
-        return (F.col(a) == F.col(b)) | (F.col(a).isNull() & F.col(b).isNull())
+        # Written as a CASE so Spark keeps it a condition on matched pairs
+        # instead of turning it into another hash key.
+        return F.when(F.col(a).isNull(), F.col(b).isNull()).otherwise(F.col(a) == F.col(b))
 
     cond = (
         (F.col("CODEMP") == F.col("_k_emp")) & (F.col("NUMLCT") == F.col("_k_num"))
@@ -291,17 +293,24 @@ def silver_ledger(
     deduplicated. DATLCT and NUMFTC come from the entry.
     """
     keys = keys or ledger_keys(entries, allocations, batches)
-    e = attach_entry_key(entries_enriched(entries, batches, memos), keys.entry)
+    # The entry key goes last: its join partitions the entries by (CODEMP,
+    # NUMLCT), which the allocation join and the anti join below then reuse.
+    e = entries_enriched(entries, batches, memos)
     e = attach_key(e, keys.branch, BRANCH_KEY)
     e = attach_key(e, keys.batch, BATCH_KEY)
+    e = attach_entry_key(e, keys.entry)
 
     a = allocations_enriched(allocations, cost_centers, accounts).drop("DATLCT", "NUMFTC")
     a = attach_key(a, keys.cost_center, COST_CENTER_KEY)
     a = attach_key(a, keys.account, ACCOUNT_KEY)
 
-    matched = e.join(a, ["CODEMP", "NUMLCT"], "inner")
-    alloc_keys = allocations.select("CODEMP", "NUMLCT").distinct()
-    lonely = e.join(alloc_keys, ["CODEMP", "NUMLCT"], "left_anti")
+    # Flag each entry with whether it has allocations (the distinct allocation
+    # keys are one row per entry, so this join is never skewed), then split the
+    # one flagged DataFrame: both branches share the entries' shuffle.
+    alloc_keys = allocations.select("CODEMP", "NUMLCT").distinct().withColumn("_has", F.lit(True))
+    flagged = e.join(alloc_keys, ["CODEMP", "NUMLCT"], "left")
+    matched = flagged.where(F.col("_has").isNotNull()).drop("_has").join(a, ["CODEMP", "NUMLCT"], "inner")
+    lonely = flagged.where(F.col("_has").isNull()).drop("_has")
     lonely = attach_key(
         lonely,
         keys.cost_center.where(F.col("CODCCU").isNull()).drop("CODCCU"),
