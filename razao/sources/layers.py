@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor, wait
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -82,6 +83,7 @@ def stage_tables(
     layer: str,
     partition_by: Mapping[str, list[str]] | None = None,
     observe: Mapping[str, Mapping[str, Column]] | None = None,
+    parallelism: int = 4,
 ) -> tuple[str, dict[str, str], dict[str, dict]]:
     """Write and verify a new version of each table; readers do not see it yet.
 
@@ -90,11 +92,19 @@ def stage_tables(
     if not tables:
         raise ValueError("nothing to publish")
     version = new_version()
+    # The tables are written concurrently (their Spark jobs share the cluster),
+    # so small tables do not wait behind a large one.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        futures = {
+            name: pool.submit(
+                write_version, df, root, layer, name, version, (partition_by or {}).get(name), (observe or {}).get(name)
+            )
+            for name, df in tables.items()
+        }
+        wait(list(futures.values()))
     paths, metrics = {}, {}
-    for name, df in tables.items():
-        paths[name], metrics[name] = write_version(
-            df, root, layer, name, version, (partition_by or {}).get(name), (observe or {}).get(name)
-        )
+    for name, fut in futures.items():
+        paths[name], metrics[name] = fut.result()
     return version, paths, metrics
 
 

@@ -124,3 +124,19 @@ def test_calendar_golden_rows(spark):
         row = cal[day]
         got = (row[1].isoformat(), row[2].isoformat()) + tuple(row[3:])
         assert got == values, day
+
+
+def test_partitioned_export_reads_one_month_from_its_folder(spark):
+    import tempfile
+
+    from razao.sources import layers
+
+    s = _star(spark)
+    root = tempfile.mkdtemp(prefix="run-")
+    out = s.fact.withColumn("ANO", F.year("DATLCT")).withColumn("MES", F.month("DATLCT"))
+    back = layers.publish_table(out, root, "export", "fato_lancamentos", ["ANO", "MES"])
+    assert back.count() == 4
+    feb = back.where((F.col("ANO") == 2024) & (F.col("MES") == 2))
+    assert feb.count() == s.fact.where(F.month("DATLCT") == 2).count() == 1
+    plan = feb._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "isnotnull(ANO" in plan
