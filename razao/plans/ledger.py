@@ -11,11 +11,11 @@ Scale notes
   never from the wide ledger, and pinned once (see ``razao.operators.keys``).
 * The wide data flows through the joins once: read entries, attach batch and
   memo, attach entry-side keys, join allocations, attach allocation-side keys.
-* The entry-to-allocation left join is written as an inner join plus the
-  entries that have no allocation (an anti join against the distinct allocation
-  keys). A closing entry with thousands of allocations is then a skewed key of
-  an inner join, which adaptive execution splits across tasks; a left outer
-  join could only split the entry side.
+* The entry-to-allocation left join is written as an inner join against the
+  allocations plus one placeholder row per entry without allocations (found on
+  the narrow keys). A closing entry with thousands of allocations is then a
+  skewed key of an inner join, which adaptive execution splits across tasks; a
+  left outer join could only split the entry side.
 * Masters are joined with plain joins: Spark broadcasts them when their
   measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and falls back
   to a shuffle join otherwise. Only the fixed 167-row memo table is hinted.
@@ -290,36 +290,32 @@ def silver_ledger(
 
     An entry without allocations gives one row with NULL allocation columns;
     allocations without an entry are dropped; nothing is filtered or
-    deduplicated. DATLCT and NUMFTC come from the entry.
+    deduplicated. DATLCT and NUMFTC come from the entry. The entry row key
+    (CODEMP, NUMLCT) is the ERP's primary key and is never NULL in the
+    extracts; the joins on it are plain equi-joins.
     """
     keys = keys or ledger_keys(entries, allocations, batches)
     # The entry key goes last: its join partitions the entries by (CODEMP,
-    # NUMLCT), which the allocation join and the anti join below then reuse.
+    # NUMLCT), which the allocation join below then reuses.
     e = entries_enriched(entries, batches, memos)
     e = attach_key(e, keys.branch, BRANCH_KEY)
     e = attach_key(e, keys.batch, BATCH_KEY)
     e = attach_entry_key(e, keys.entry)
 
     a = allocations_enriched(allocations, cost_centers, accounts).drop("DATLCT", "NUMFTC")
-    a = attach_key(a, keys.cost_center, COST_CENTER_KEY)
-    a = attach_key(a, keys.account, ACCOUNT_KEY)
-
-    # Flag each entry with whether it has allocations (the distinct allocation
-    # keys are one row per entry, so this join is never skewed), then split the
-    # one flagged DataFrame: both branches share the entries' shuffle.
-    alloc_keys = allocations.select("CODEMP", "NUMLCT").distinct().withColumn("_has", F.lit(True))
-    flagged = e.join(alloc_keys, ["CODEMP", "NUMLCT"], "left")
-    matched = flagged.where(F.col("_has").isNotNull()).drop("_has").join(a, ["CODEMP", "NUMLCT"], "inner")
-    lonely = flagged.where(F.col("_has").isNull()).drop("_has")
-    lonely = attach_key(
-        lonely,
-        keys.cost_center.where(F.col("CODCCU").isNull()).drop("CODCCU"),
-        ["CODEMP"],
+    # Every entry without allocations gets one placeholder allocation row with
+    # NULL columns, built from the narrow entry keys only. The ledger is then a
+    # single inner join: the entries are read and shuffled once, and a closing
+    # entry with many allocations is a skewed key that adaptive execution can
+    # split on both sides.
+    key = ["CODEMP", "NUMLCT"]
+    missing = entries.select(*key).distinct().join(allocations.select(*key).distinct(), key, "left_anti")
+    placeholders = missing.select(
+        *key, *[F.lit(None).cast(a.schema[c].dataType).alias(c) for c in a.columns if c not in key]
     )
-    lonely = attach_key(lonely, keys.account.where(F.col("CTARED").isNull()).drop("CTARED"), ["CODEMP"])
-    for c in LEDGER_ALLOCATION_COLUMNS:
-        lonely = lonely.withColumn(c, F.lit(None).cast(a.schema[c].dataType))
-    ledger = matched.unionByName(lonely)
+    a = attach_key(a.unionByName(placeholders), keys.cost_center, COST_CENTER_KEY)
+    a = attach_key(a, keys.account, ACCOUNT_KEY)
+    ledger = e.join(a, key, "inner")
     ledger = attach_key(ledger, keys.allocation, ALLOCATION_KEY)
     ledger = ledger.withColumn("SMEFIL", same_branch_flag("CODFIL", "FILRAT"))
     return ledger.select(*LEDGER_COLUMNS)
