@@ -91,6 +91,7 @@ def test_stratified_sample_size_and_reproducibility(spark, sf001):
     taken = {(r.CODEMP, r.MES): r["count"] for r in sample.groupBy("CODEMP", "MES").count().collect()}
     for k, n in sizes.items():
         assert abs(taken.get(k, 0) - p * n) <= 3 * math.sqrt(n * p * (1 - p)) + 1, k
+        assert taken.get(k, 0) == math.floor(p * n + 0.5), k
     assert sample.select("CODEMP", "NUMLCT").distinct().count() == sample.count()
     again = approx.stratified_audit_sample(e, fraction=p, seed=11)
     assert sample.exceptAll(again).count() == 0 and again.exceptAll(sample).count() == 0
