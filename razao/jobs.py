@@ -60,17 +60,17 @@ def sk_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def sk_cost_center(spark: SparkSession, folder: str) -> DataFrame:
     b = Bronze(spark, folder)
-    return ledger.cost_center_key_map(ledger._allocation_tuples(b.entries, b.allocations))
+    return ledger.cost_center_key_map(ledger.allocation_tuples(b.entries, b.allocations))
 
 
 def sk_account(spark: SparkSession, folder: str) -> DataFrame:
     b = Bronze(spark, folder)
-    return ledger.account_key_map(ledger._allocation_tuples(b.entries, b.allocations))
+    return ledger.account_key_map(ledger.allocation_tuples(b.entries, b.allocations))
 
 
 def sk_allocation(spark: SparkSession, folder: str) -> DataFrame:
     b = Bronze(spark, folder)
-    return ledger.allocation_key_map(ledger._allocation_tuples(b.entries, b.allocations))
+    return ledger.allocation_key_map(ledger.allocation_tuples(b.entries, b.allocations))
 
 
 # ---------------------------------------------------------------- gold

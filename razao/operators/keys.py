@@ -17,8 +17,9 @@ sorts every row in one task. Instead:
    running sum (one small row per partition, a bound fixed by configuration);
 4. key = partition offset + position within the partition + 1.
 
-The key map is joined back to the rows with null-safe equality on every
-column, so NULL members keep their key.
+Several key spaces share one such pass (``key_maps``). A key map is attached
+to rows with null-safe equality on every column, so NULL members keep their
+key.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from razao.session import scratch_path
@@ -34,10 +35,6 @@ from razao.session import scratch_path
 _ROW_MASK = (1 << 33) - 1
 
 
-def _sort_cols(cols: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in cols]
-
-
 def pin(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a fresh table in the shared folder and read it back.
 
@@ -140,11 +137,6 @@ def key_map(df: DataFrame, cols: Sequence[str], name: str, partitions: int | Non
     return key_maps({name: (df, list(cols))}, partitions)[name]
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    """Conjunction of ``left[c] <=> right[c]`` over ``cols``."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def attach_key(df: DataFrame, keys: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the key column(s) of ``keys`` to ``df`` by null-safe equality on ``cols``.
 

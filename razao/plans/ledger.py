@@ -186,7 +186,7 @@ def batch_key_map(entries: DataFrame, batches: DataFrame) -> DataFrame:
     return key_map(tuples, BATCH_KEY, "SK_LOT")
 
 
-def _allocation_tuples(entries: DataFrame, allocations: DataFrame) -> DataFrame:
+def allocation_tuples(entries: DataFrame, allocations: DataFrame) -> DataFrame:
     """Distinct (CODEMP, CODCCU, CTARED, FILRAT, SITRAT, TEMRAT) over ledger rows.
 
     Allocations with an entry contribute their typed codes with the entry's
@@ -226,7 +226,7 @@ def allocation_key_map(tuples: DataFrame) -> DataFrame:
 
 def ledger_keys(entries: DataFrame, allocations: DataFrame, batches: DataFrame) -> LedgerKeys:
     """All six key maps from the raw entries, allocations and batches, in one pass."""
-    tuples = _allocation_tuples(entries, allocations)
+    tuples = allocation_tuples(entries, allocations)
     used_batches = _batch_text(entries.select("CODEMP", "NUMLOT").distinct(), batches).select(
         "NUMLOT", upper_text("DESLOT").alias("DESLOT"), "SITLOT"
     )
