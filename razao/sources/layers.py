@@ -177,7 +177,15 @@ def current_path(spark: SparkSession, root: str, layer: str, name: str) -> str |
 
 def read_layer_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     """Read the current version of a layer table, with the schema it was written with."""
+    table = read_layer_table_if_any(spark, root, layer, name)
+    if table is None:
+        raise FileNotFoundError(f"{layer}.{name} has never been published under {root}")
+    return table
+
+
+def read_layer_table_if_any(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame | None:
+    """The current version of a layer table, or None if it was never published."""
     cur = _current(spark, root, layer, name)
     if cur is None:
-        raise FileNotFoundError(f"{layer}.{name} has never been published under {root}")
+        return None
     return spark.read.schema(T.StructType.fromJson(json.loads(cur["schema"]))).parquet(cur["path"])

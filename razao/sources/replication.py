@@ -36,7 +36,13 @@ from pyspark.sql import functions as F
 
 from razao.operators.keys import join_null_safe
 from razao.plans.bank import latest_versions
-from razao.sources.layers import current_path, publish_table, publish_table_stats, read_layer_table
+from razao.sources.layers import (
+    current_path,
+    publish_table,
+    publish_table_stats,
+    read_layer_table,
+    read_layer_table_if_any,
+)
 from razao.sources.schemas import ROW_KEYS
 
 STATE_LAYER = "state"
@@ -87,9 +93,8 @@ SPECS_BY_NAME = {s.name: s for s in CATALOG_SPECS}
 
 def read_bookmarks(spark: SparkSession, root: str) -> DataFrame:
     """The state table: one row per incremental table (TABELA, COLUNA, MARCA)."""
-    if current_path(spark, root, STATE_LAYER, BOOKMARKS) is None:
-        return spark.createDataFrame([], BOOKMARK_SCHEMA)
-    return read_layer_table(spark, root, STATE_LAYER, BOOKMARKS)
+    state = read_layer_table_if_any(spark, root, STATE_LAYER, BOOKMARKS)
+    return spark.createDataFrame([], BOOKMARK_SCHEMA) if state is None else state
 
 
 BOOKMARK_SCHEMA = "TABELA string, COLUNA string, MARCA timestamp_ntz"
@@ -234,38 +239,18 @@ def catalog_ingest(
 
 
 def landed_bronze(spark: SparkSession, root: str):
-    """A ``Bronze`` view over the current versions of the landed tables."""
+    """A ``Bronze`` view over the landed tables, each resolved once to its current version.
+
+    Resolving once pins the view to the versions current when each table is
+    first read, so every build step of one run sees the same landed data.
+    """
     from razao.sources.tables import Bronze
 
-    return Bronze(spark, resolver=lambda name: read_layer_table(spark, root, BRONZE, name))
-
-
-# ---------------------------------------------------------------- reference SQL
-# DuckDB statements over the source tables stating what landing leaves in bronze.
-
-REPLICATE_FULL_SQL = "SELECT * FROM e640lot"
-REPLICATE_INCREMENTAL_ENTRIES_SQL = "SELECT DISTINCT * FROM e640lct"
-REPLICATE_INCREMENTAL_ALLOCATIONS_SQL = "SELECT * FROM e640rat"
-REPLICATE_INCREMENTAL_COST_CENTERS_SQL = "SELECT DISTINCT * FROM e044ccu"
-REPLICATE_INCREMENTAL_ACCOUNTS_SQL = "SELECT DISTINCT * FROM e045pla"
-REPLICATE_INCREMENTAL_MOVEMENTS_SQL = """
-SELECT * FROM (SELECT DISTINCT * FROM e600mcc)
-QUALIFY ROW_NUMBER() OVER (PARTITION BY CODEMP, NUMCCO, DATMOV, SEQMOV ORDER BY DATGER DESC) = 1"""
-
-REPLICATION_BOOKMARK_SQL = """
-SELECT 'e640lct' AS TABELA, 'DATLCT' AS COLUNA, MAX(DATLCT) AS MARCA FROM e640lct
-UNION ALL SELECT 'e640rat', 'DATLCT', MAX(DATLCT) FROM e640rat
-UNION ALL SELECT 'e044ccu', 'DATALT', MAX(DATALT) FROM e044ccu
-UNION ALL SELECT 'e045pla', 'DATALT', MAX(DATALT) FROM e045pla
-UNION ALL SELECT 'e600mcc', 'DATGER', MAX(DATGER) FROM e600mcc"""
-
-CATALOG_INGEST_SQL = """
-SELECT 'e640lct' AS TABELA, 'incremental' AS MODO, (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM e640lct)) AS LINHAS
-UNION ALL SELECT 'e640rat', 'incremental', (SELECT COUNT(*) FROM e640rat)
-UNION ALL SELECT 'e640lot', 'full', (SELECT COUNT(*) FROM e640lot)
-UNION ALL SELECT 'e046hpd', 'full', (SELECT COUNT(*) FROM e046hpd)
-UNION ALL SELECT 'e044ccu', 'incremental', (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM e044ccu))
-UNION ALL SELECT 'e045pla', 'incremental', (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM e045pla))
-UNION ALL SELECT 'e070fil', 'full', (SELECT COUNT(*) FROM e070fil)
-UNION ALL SELECT 'e070emp', 'full', (SELECT COUNT(*) FROM e070emp)
-UNION ALL SELECT 'e600mcc', 'incremental', (SELECT COUNT(*) FROM (""" + REPLICATE_INCREMENTAL_MOVEMENTS_SQL + "))"
+    resolved: dict[str, DataFrame] = {}
+
+    def resolve(name: str) -> DataFrame:
+        if name not in resolved:
+            resolved[name] = read_layer_table(spark, root, BRONZE, name)
+        return resolved[name]
+
+    return Bronze(spark, resolver=resolve)
