@@ -63,3 +63,19 @@ def test_extend_key_map_keeps_old_keys_and_appends(spark):
     assert got == {1: 1, 3: 2, None: 3, 0: 4, 2: 5}
     again = extend_key_map(new, more, ["a"], "k")
     assert {r.a: r.k for r in again.collect()} == got
+
+
+def test_stored_key_map_keeps_keys_across_runs(spark):
+    import tempfile
+
+    from razao.plans.stable_keys import update_key_map
+
+    root = tempfile.mkdtemp(prefix="run-")
+    first = spark.createDataFrame([(2, "b"), (1, "a"), (1, "a"), (None, "z")], "x int, y string")
+    run1 = {(r.x, r.y): r.k for r in update_key_map(spark, root, "m", first, ["x", "y"], "k").collect()}
+    assert run1 == {(1, "a"): 1, (2, "b"): 2, (None, "z"): 3}
+    more = spark.createDataFrame([(0, "q"), (2, "b"), (None, None)], "x int, y string")
+    run2 = {(r.x, r.y): r.k for r in update_key_map(spark, root, "m", more, ["x", "y"], "k").collect()}
+    assert run2 == {**run1, (0, "q"): 4, (None, None): 5}
+    run3 = {(r.x, r.y): r.k for r in update_key_map(spark, root, "m", more, ["x", "y"], "k").collect()}
+    assert run3 == run2
