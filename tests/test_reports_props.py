@@ -121,3 +121,11 @@ def test_forecast_recovers_a_linear_trend(spark):
     )
     got = audit.forecast_series(hist, ["CODEMP", "CODCCU"], horizon=2).orderBy("MES").collect()
     assert [(r.MES.isoformat(), float(r.PREVISAO)) for r in got] == [("2024-01-01", 230.0), ("2024-02-01", 240.0)]
+
+
+def test_repairing_twice_equals_repairing_once(spark, sf001):
+    e = Bronze(spark, sf001).entries
+    for col in ("CPLLCT", "OBSCPL"):
+        once = e.select(repair_mojibake(col).alias("v"))
+        twice = once.select(repair_mojibake("v").alias("v"))
+        assert once.exceptAll(twice).count() == 0
