@@ -30,7 +30,7 @@ def _cp1252_upper_half() -> tuple[str, str]:
 CP1252_SPECIALS, LATIN1_CONTROLS = _cp1252_upper_half()
 
 # Every character Windows-1252 can encode: ASCII, Latin-1 above 0x9F and its specials.
-_CP1252_ONLY = "^[\\x{00}-\\x{7F}\\x{A0}-\\x{FF}" + "".join(f"\\x{{{ord(c):04X}}}" for c in CP1252_SPECIALS) + "]*$"
+_CP1252_ONLY = "^[\\x{00}-\\x{7F}\\x{A0}-\\x{FF}" + "".join(f"\\x{{{ord(c):04X}}}" for c in CP1252_SPECIALS) + "]*\\z"
 
 
 def repair_mojibake(col: Column | str) -> Column:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from razao.functions.text import repair_mojibake
 from razao.plans import analytics, approx, audit, bank, checks, cost_centers, journal, ledger, quality, refresh, star
 from razao.plans.warehouse import build_silver, build_star
+from razao.operators.keys import pin
 from razao.session import scratch_path
 from razao.sources import jdbc, layers, replication
 from razao.sources.replication import parquet_source
-from razao.sources.tables import Bronze, table_glob
+from razao.sources.tables import Bronze, stream_path
 from razao.streaming import landing
 
 # ---------------------------------------------------------------- silver
@@ -140,9 +141,13 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_not_null(star.dim_calendar(Bronze(spark, folder).entries))
 
 
-def star_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+def star_integrity_report(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """All key checks of the star; in strict mode any violation is an error."""
     s = _star(spark, folder)
-    return checks.star_integrity_report(s.fact, s.dims)
+    report = pin(checks.star_integrity_report(s.fact, s.dims), "integrity")
+    if strict and (broken := report.where("VIOLACOES > 0").collect()):
+        raise ValueError("key violations: " + ", ".join(f"{r['TABELA']} {r['VERIFICACAO']}" for r in broken))
+    return report
 
 
 # ---------------------------------------------------------------- landing and publishing
@@ -251,11 +256,17 @@ def transcode_text(spark: SparkSession, folder: str) -> DataFrame:
     return e.select("CODEMP", "NUMLCT", repair_mojibake("CPLLCT").alias("CPLLCT"), repair_mojibake("OBSCPL").alias("OBSCPL"))
 
 
-def bronze_validation(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Rule counts over the landed extracts; rows failing a cast rule go to a quarantine table."""
+def bronze_validation(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rule counts over the landed extracts.
+
+    Into a new folder for each run, under ``root``, go the rows that fail a cast rule
+    (``quarantine``) and all others unchanged (``e640rat.parquet``, ``e045pla.parquet``).
+    """
     b = Bronze(spark, folder)
-    quarantine = quarantine or scratch_path(spark, "quarantine")
-    quality.quarantine_rows(b.allocations, b.accounts).write.mode("append").parquet(quarantine)
+    out = f"{root.rstrip('/')}/{uuid.uuid4().hex}" if root else scratch_path(spark, "validated")
+    quality.quarantine_rows(b.allocations, b.accounts).write.parquet(f"{out}/quarantine")
+    quality.passing_allocations(b.allocations).write.parquet(f"{out}/e640rat.parquet")
+    quality.passing_accounts(b.accounts).write.parquet(f"{out}/e045pla.parquet")
     return quality.bronze_validation_counts(b.entries, b.allocations, b.cost_centers, b.accounts)
 
 
@@ -359,7 +370,9 @@ def bank_account_daily_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def bank_to_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     b = Bronze(spark, folder)
-    return bank.bank_to_ledger_reconciliation(b.movements, b.entries, b.allocations)
+    known = b.allocations.join(b.entries.select("CODEMP", "NUMLCT").distinct(), ["CODEMP", "NUMLCT"], "left_semi")
+    # Treasury postings are landed in an extract of their own.
+    return bank.bank_to_ledger_reconciliation(b.movements, known.unionByName(b["rateio_integrado"]))
 
 
 def cost_center_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,14 +427,14 @@ def _run_stream(query) -> None:
 def stream_movement_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the movement files into bronze, latest version per movement; the landed table."""
     root = root or _landing_root(spark)
-    _run_stream(landing.movement_upsert(spark, table_glob(folder, "e600mcc"), root, f"{root}/_checkpoints/e600mcc"))
+    _run_stream(landing.movement_upsert(spark, stream_path(spark, folder, "e600mcc"), root, f"{root}/_checkpoints/e600mcc"))
     return layers.read_layer_table(spark, root, replication.BRONZE, "e600mcc")
 
 
 def stream_allocation_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream allocations into running totals per company, cost center and month."""
     root = root or _landing_root(spark)
-    _run_stream(landing.allocation_totals(spark, table_glob(folder, "e640rat"), root, f"{root}/_checkpoints/totals"))
+    _run_stream(landing.allocation_totals(spark, stream_path(spark, folder, "e640rat"), root, f"{root}/_checkpoints/totals"))
     return layers.read_layer_table(spark, root, landing.RESULTS, "allocation_totals")
 
 
@@ -429,5 +442,5 @@ def stream_entry_dedup(spark: SparkSession, folder: str, root: str | None = None
     """Stream entries into a file sink, each entry once."""
     root = root or _landing_root(spark)
     sink = f"{root}/entries"
-    _run_stream(landing.entry_dedup(spark, table_glob(folder, "e640lct"), sink, f"{root}/_checkpoints/entries"))
+    _run_stream(landing.entry_dedup(spark, stream_path(spark, folder, "e640lct"), sink, f"{root}/_checkpoints/entries"))
     return landing.read_sink(spark, sink)

@@ -22,7 +22,6 @@ def walk_to_root(
     scope: Sequence[str],
     node: str,
     parent: str,
-    max_steps: int | None = None,
 ) -> DataFrame:
     """Follow parents from every node until a root or a repeated node.
 
@@ -43,8 +42,7 @@ def walk_to_root(
     e = edges.select(*[F.col(c).alias(f"_e_{c}") for c in scope], "_from", "_to")
     active = nodes.select(*scope, F.col(node), F.array(F.col(node)).alias("_chain"))
     finished: list[DataFrame] = []
-    limit = max_steps if max_steps is not None else nodes.count() + 1
-    for _ in range(limit):
+    while True:  # each step lengthens every open chain by a node it doesn't hold yet
         cond = F.element_at(F.col("_chain"), -1) == F.col("_from")
         for c in scope:
             cond = cond & (F.col(c) == F.col(f"_e_{c}"))
@@ -64,8 +62,6 @@ def walk_to_root(
         active = stepped.where(~F.col("_done")).drop("_cycle", "_done")
         if active.isEmpty():
             break
-    else:
-        finished.append(active.withColumn("_cycle", F.lit(False)))
     out = finished[0]
     for f in finished[1:]:
         out = out.unionByName(f)

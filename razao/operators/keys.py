@@ -123,8 +123,9 @@ def key_maps(
     for i, name in enumerate(names):
         cols = specs[name][1]
         table = shift.get(i, {})
-        lookup = F.create_map(*[F.lit(v) for kv in sorted(table.items()) for v in kv]) if table else None
-        offset = F.element_at(lookup, F.col("_part")) if lookup is not None else F.lit(0)
+        # An array is read by position; a map would be searched for every row.
+        offsets = F.array(*[F.lit(table.get(p, 0)).cast("bigint") for p in range(max(table, default=0) + 1)])
+        offset = offsets[F.col("_part")]
         out[name] = numbered.where(F.col("_space") == i).select(
             *[F.col(f"_{i}_{c}").alias(c) for c in cols],
             (F.col("_pos") + offset + 1).cast("bigint").alias(name),

@@ -23,7 +23,7 @@ def _known_cost_centers(allocations: DataFrame, cost_centers: DataFrame) -> Data
     )
 
 
-def fit_cost_center_model(labelled: DataFrame, min_support: int = 1) -> DataFrame:
+def fit_cost_center_model(labelled: DataFrame) -> DataFrame:
     """Most frequent cost center per (company, account) and per (company, branch).
 
     ``labelled`` holds CODEMP, CTARED, FILRAT and an integer CODCCU. Returns
@@ -44,7 +44,7 @@ def fit_cost_center_model(labelled: DataFrame, min_support: int = 1) -> DataFram
         best = (
             counts.withColumn("_rank", F.row_number().over(w))
             .withColumn("_total", F.sum("_n").over(tot))
-            .where((F.col("_rank") == 1) & (F.col("_total") >= min_support))
+            .where(F.col("_rank") == 1)
             .select(
                 F.lit(level).alias("BASE"), "CODEMP", "_ctx", F.col("CODCCU").alias("SUGESTAO"),
                 (F.col("_n") / F.col("_total")).alias("CONFIANCA"),
@@ -108,24 +108,21 @@ def monthly_net(entries: DataFrame, allocations: DataFrame) -> DataFrame:
     )
 
 
-def forecast_series(history: DataFrame, keys: list[str], horizon: int = 3, window_months: int = 24) -> DataFrame:
+def forecast_series(history: DataFrame, keys: list[str], horizon: int = 3) -> DataFrame:
     """Linear-trend forecast of monthly values for each series.
 
-    ``history`` holds ``keys``, MES (month start) and VALOR. Missing months
-    inside a series count as zero. Each series is fitted by least squares on
-    its last ``window_months`` months (Spark's ``regr_slope`` and
-    ``regr_intercept`` aggregates, so fitting is one grouped aggregate), and
-    projected ``horizon`` months past the series' last month.
+    ``history`` holds ``keys``, MES (month start) and VALOR. Every series runs from
+    its own first month to the last month of the whole history; months without a
+    value count as zero. It is fitted by least squares (Spark's ``regr_slope`` and
+    ``regr_intercept`` aggregates, so fitting is one grouped aggregate) and
+    projected ``horizon`` months past that last month.
     """
     h = history.withColumn("_t", F.months_between("MES", F.lit("2000-01-01").cast("date")).cast("int"))
-    last = h.groupBy(*keys).agg(F.max("_t").alias("_last"), F.min("_t").alias("_first"))
-    recent = join_null_safe(h, last, keys).where(F.col("_t") > F.col("_last") - window_months)
-    # Fill the gaps of each series with zero months, one row per month in range.
-    span = last.select(
-        *keys, "_last",
-        F.explode(F.sequence(F.greatest(F.col("_first"), F.col("_last") - window_months + 1), F.col("_last"))).alias("_t"),
-    )
-    filled = join_null_safe(span, recent.select(*keys, "_t", "VALOR"), keys + ["_t"], "left").withColumn(
+    end = F.lit(h.agg(F.max("_t")).first()[0]).cast("int")
+    span = h.groupBy(*keys).agg(F.min("_t").alias("_first")).select(
+        *keys, end.alias("_last"), F.explode(F.sequence(F.col("_first"), end)).alias("_t")
+    )
+    filled = join_null_safe(span, h.select(*keys, "_t", "VALOR"), keys + ["_t"], "left").withColumn(
         "_y", F.coalesce(F.col("VALOR").cast("double"), F.lit(0.0))
     )
     fit = filled.groupBy(*keys, "_last").agg(

@@ -7,10 +7,13 @@ movement is its row with the greatest DATGER.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from razao.functions.columns import cast_integer_key, signed_amount, to_date
+from razao.functions.columns import signed_amount, to_date
+from razao.operators.keys import pin
 
 MOVEMENT_KEY = ["CODEMP", "NUMCCO", "DATMOV", "SEQMOV"]
 
@@ -49,66 +52,73 @@ def bank_account_daily_balance(movements: DataFrame) -> DataFrame:
     return daily.withColumn("SALDO", F.sum("SALDO_DIA").over(w).cast("decimal(38,2)"))
 
 
-def bank_to_ledger_reconciliation(movements: DataFrame, entries: DataFrame, allocations: DataFrame) -> DataFrame:
-    """Match bank movements to ledger allocations and report what does not reconcile.
+def bank_to_ledger_reconciliation(movements: DataFrame, postings: DataFrame, max_days: int = 30) -> DataFrame:
+    """Match bank movements to ledger postings and report what does not reconcile.
 
-    Both sides are reduced to counts and totals per match key (company,
-    account, day, signed amount, cost center), so duplicates on either side
-    pair up one to one and a hot key is pre-aggregated before the shuffle.
-    Bank side: current movement versions, signed like the ledger (credit
-    positive, debit negative) and dated by accounting date, falling back to
-    the movement date. Ledger side: allocations with an existing entry.
+    Bank side: current movement versions, dated by accounting date or else by
+    movement date. Ledger side: the allocations of one entry, account, day and side
+    added up, since one movement may be split over cost centers. Amounts are signed
+    (credit positive). Items are paired one to one, first with equal company, account,
+    amount and day; what is left is paired in the order of days, at most ``max_days`` apart.
 
-    One row per match key: counts and totals per side, CONCILIADOS the pairs
-    matched (the smaller count), and STATUS 'conciliado' when every item
-    paired, 'so_banco' / 'so_razao' when one side is absent, else 'parcial'.
+    One row per pair or single item with both dates and STATUS: 'conciliado',
+    'outro_dia', 'so_banco', 'so_razao', or 'sem_valor' for an item without a usable
+    side or amount. Every movement and posting is in exactly one row.
     """
-    cur = current_movements(movements)
-    bank = cur.select(
+    bank = current_movements(movements).select(
         "CODEMP",
         F.col("CTARED").cast("decimal(38,0)").alias("CTARED"),
         F.coalesce(to_date("DATCTB"), to_date("DATMOV")).alias("DATA"),
-        signed_amount("DEBCRE", "VLRMOV").alias("VALOR"),
-        cast_integer_key("CODCCU", strict=False).alias("CODCCU"),
-    ).where(F.col("VALOR").isNotNull())
-    keys = entries.select("CODEMP", "NUMLCT").distinct()
+        signed_amount("DEBCRE", "VLRMOV").cast("decimal(38,2)").alias("VALOR"),
+    )
     ledger = (
-        allocations.join(keys, ["CODEMP", "NUMLCT"], "left_semi")
-        .select(
-            "CODEMP",
-            F.col("CTARED").cast("decimal(38,0)").alias("CTARED"),
-            to_date("DATLCT").alias("DATA"),
-            signed_amount("DEBCRE", "VLRRAT").alias("VALOR"),
-            cast_integer_key("CODCCU", strict=False).alias("CODCCU"),
+        postings.groupBy(
+            "CODEMP", "NUMLCT", F.col("CTARED").cast("decimal(38,0)").alias("CTARED"), to_date("DATLCT").alias("DATA"), "DEBCRE"
         )
-        .where(F.col("VALOR").isNotNull())
-    )
-    match = ["CODEMP", "CTARED", "DATA", "VALOR", "CODCCU"]
-    b = bank.groupBy(*match).agg(F.count(F.lit(1)).alias("QTD_BANCO"))
-    g = ledger.groupBy(*match).agg(F.count(F.lit(1)).alias("QTD_RAZAO"))
-    cond = None
-    for c in match:
-        e = b[c].eqNullSafe(g[c])
-        cond = e if cond is None else cond & e
-    j = b.join(g, cond, "full_outer")
-    nb = F.coalesce(b["QTD_BANCO"], F.lit(0))
-    nr = F.coalesce(g["QTD_RAZAO"], F.lit(0))
-    paired = F.least(nb, nr)
-    status = (
-        F.when(nr == 0, F.lit("so_banco"))
-        .when(nb == 0, F.lit("so_razao"))
-        .when(nb == nr, F.lit("conciliado"))
-        .otherwise(F.lit("parcial"))
-    )
-    return j.select(
-        *[F.coalesce(b[c], g[c]).alias(c) for c in match],
-        nb.cast("bigint").alias("QTD_BANCO"),
-        nr.cast("bigint").alias("QTD_RAZAO"),
-        paired.cast("bigint").alias("CONCILIADOS"),
-        (F.coalesce(b["VALOR"], g["VALOR"]) * (nb - paired)).cast("decimal(38,2)").alias("VALOR_SO_BANCO"),
-        (F.coalesce(b["VALOR"], g["VALOR"]) * (nr - paired)).cast("decimal(38,2)").alias("VALOR_SO_RAZAO"),
-        status.alias("STATUS"),
+        .agg(F.sum(signed_amount("DEBCRE", "VLRRAT")).cast("decimal(38,2)").alias("VALOR"))
+        .select("CODEMP", "CTARED", "DATA", "VALOR")
     )
+    key = ["CODEMP", "CTARED", "VALOR"]
+
+    def paired(left: DataFrame, right: DataFrame, same: list[str], order: list[str]) -> DataFrame:
+        """Number the items of each key on both sides and join equal numbers."""
+        w = Window.partitionBy(*same).orderBy(*order)
+        sides = [
+            side.select(*key, F.col("DATA").alias(name), F.row_number().over(w).alias("_n"), *[F.col(c).alias(f"_{c}") for c in same])
+            for side, name in ((left, "DATA_BANCO"), (right, "DATA_RAZAO"))
+        ]
+        l, r = sides[0], sides[1].withColumnsRenamed({c: f"_r{c}" for c in [*key, "_n", *[f"_{c}" for c in same]]})
+        on = l["_n"] == r["_r_n"]
+        for c in same:
+            on &= l[f"_{c}"] == r[f"_r_{c}"]
+        both = l.join(r, on, "full_outer").withColumn("_banco", F.col("_n").isNotNull()).withColumn("_razao", F.col("_r_n").isNotNull())
+        return both.select(*[F.coalesce(c, f"_r{c}").alias(c) for c in key], "DATA_BANCO", "DATA_RAZAO", "_banco", "_razao")
+
+    def items(pairs: DataFrame, side: str, date: str) -> DataFrame:
+        return pairs.where(side).select(*key, F.col(date).alias("DATA"))
+
+    usable = F.col("VALOR").isNotNull()
+    first = pin(paired(bank.where(usable), ledger.where(usable), [*key, "DATA"], ["VALOR"]), "same-day")
+    exact, open_ = first.where("_banco and _razao"), first.where("not (_banco and _razao)")
+    second = paired(items(open_, "_banco", "DATA_BANCO"), items(open_, "_razao", "DATA_RAZAO"), key, ["DATA"])
+    near = F.col("_banco") & F.col("_razao") & (F.abs(F.datediff("DATA_BANCO", "DATA_RAZAO")) <= max_days)
+    second = pin(second.withColumn("_near", F.coalesce(near, F.lit(False))), "other-day")
+    none = F.lit(None).cast("date")
+
+    def single(rows: DataFrame, bank_side: bool, status: str) -> DataFrame:
+        dates = ("DATA", none) if bank_side else (none, "DATA")
+        return rows.select(*key, *[(F.col(d) if isinstance(d, str) else d).alias(n) for d, n in zip(dates, ("DATA_BANCO", "DATA_RAZAO"))], F.lit(status).alias("STATUS"))
+
+    apart = second.where("not _near")
+    parts = [
+        exact.select(*key, "DATA_BANCO", "DATA_RAZAO", F.lit("conciliado").alias("STATUS")),
+        second.where("_near").select(*key, "DATA_BANCO", "DATA_RAZAO", F.lit("outro_dia").alias("STATUS")),
+        single(items(apart, "_banco", "DATA_BANCO"), True, "so_banco"),
+        single(items(apart, "_razao", "DATA_RAZAO"), False, "so_razao"),
+        single(bank.where(~usable), True, "sem_valor"),
+        single(ledger.where(~usable), False, "sem_valor"),
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -23,6 +23,7 @@ Scale notes
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,7 +40,7 @@ from razao.functions.columns import (
     to_date,
     upper_text,
 )
-from razao.operators.keys import attach_key, key_map, key_maps
+from razao.operators.keys import attach_key, key_map, key_maps, pin
 
 ENTRY_COLUMNS = [
     "CODEMP", "CODFIL", "NUMLCT", "DATLCT", "DATENT", "HORENT", "TIPLCT", "ORILCT", "DESLOT", "SITLOT",
@@ -86,7 +87,7 @@ def entries_enriched(entries: DataFrame, batches: DataFrame, memos: DataFrame) -
     nullable booleans and the texts are upper-cased.
     """
     hpd = memos.select("CODHPD", "DESHPD")
-    joined = _batch_text(entries, batches).join(F.broadcast(hpd), "CODHPD", "left")
+    joined = _batch_text(entries, batches).join(hpd, "CODHPD", "left")
     return joined.select(
         "CODEMP", "CODFIL", "NUMLCT",
         to_date("DATLCT").alias("DATLCT"),
@@ -255,10 +256,7 @@ def attach_entry_key(entries: DataFrame, entry_keys: DataFrame) -> DataFrame:
     """Add SK_LCT, joining on the entry key (CODEMP, NUMLCT) and checking the rest of the tuple.
 
     CODEMP and NUMLCT are always filled, so they serve as plain equi-join keys
-    and the join hash-partitions the entries by (CODEMP, NUMLCT), the same
-    partitioning the join to the allocations needs next, which then reuses it
-    instead of shuffling the entries again. CODFIL and DATLCT are compared
-    NULL-safely as a condition on each matched pair.
+    CODFIL and DATLCT are compared NULL-safely as a condition on each matched pair.
     """
     k = entry_keys.select(
         F.col("CODEMP").alias("_k_emp"), F.col("NUMLCT").alias("_k_num"),
@@ -295,12 +293,12 @@ def silver_ledger(
     extracts; the joins on it are plain equi-joins.
     """
     keys = keys or ledger_keys(entries, allocations, batches)
-    # The entry key goes last: its join partitions the entries by (CODEMP,
-    # NUMLCT), which the allocation join below then reuses.
+    # The keyed entries are written once. Spark splits a hot entry of the join below
+    # only if both of its sides are shuffled for that join alone.
     e = entries_enriched(entries, batches, memos)
     e = attach_key(e, keys.branch, BRANCH_KEY)
     e = attach_key(e, keys.batch, BATCH_KEY)
-    e = attach_entry_key(e, keys.entry)
+    e = pin(attach_entry_key(e, keys.entry), "keyed-entries")
 
     a = allocations_enriched(allocations, cost_centers, accounts).drop("DATLCT", "NUMFTC")
     # Every entry without allocations gets one placeholder allocation row with
@@ -327,51 +325,68 @@ def silver_ledger(
 # DENSE_RANK, independent of the distributed key assignment above.
 
 ENTRIES_ENRICHED_CTE = """
+memo_text AS (SELECT CODHPD, upper(DESHPD) AS DESHPD FROM e046hpd),
+batch_text AS (SELECT CODEMP, NUMLOT, upper(DESLOT) AS DESLOT, SITLOT FROM e640lot),
+flags(code, flag) AS (VALUES (0, false), (1, true)),
 lct AS (
-  SELECT l.CODEMP, l.CODFIL, l.NUMLCT, CAST(l.DATLCT AS DATE) AS DATLCT, CAST(l.DATENT AS DATE) AS DATENT,
-    CASE WHEN l.HORENT IS NOT NULL THEN printf('%02d:%02d:00', l.HORENT // 60, l.HORENT % 60) END AS HORENT,
-    l.TIPLCT, l.ORILCT, upper(o.DESLOT) AS DESLOT, o.SITLOT, l.CODHPD, upper(h.DESHPD) AS DESHPD,
-    upper(l.CPLLCT) AS CPLLCT, l.NUMLOT,
-    CASE WHEN l.TEMRAT = 0 THEN false WHEN l.TEMRAT = 1 THEN true END AS TEMRAT,
-    CASE WHEN l.TEMAUX = 0 THEN false WHEN l.TEMAUX = 1 THEN true END AS TEMAUX,
-    l.DOCLCT, l.CGCCPF, l.SITLCT, l.CODUSU, l.OBSCPL, l.NUMFTC, l.CGCCRE, l.INDLCT, l.ECDLCT,
-    l.CTADEB, l.CTACRE, l.VLRLCT, CAST(l.DATEXT AS DATE) AS DATEXT, l.IDEGED
-  FROM e640lct l
-  LEFT JOIN e640lot o ON l.CODEMP = o.CODEMP AND l.NUMLOT = o.NUMLOT
-  LEFT JOIN e046hpd h ON l.CODHPD = h.CODHPD
+  SELECT CODEMP, CODFIL, NUMLCT, DATLCT::DATE AS DATLCT, DATENT::DATE AS DATENT,
+    strftime(TIMESTAMP '2000-01-01' + to_minutes(HORENT), '%H:%M:%S') AS HORENT,
+    TIPLCT, ORILCT, DESLOT, SITLOT, CODHPD, DESHPD, upper(CPLLCT) AS CPLLCT, NUMLOT,
+    (SELECT flag FROM flags WHERE code = TEMRAT) AS TEMRAT, (SELECT flag FROM flags WHERE code = TEMAUX) AS TEMAUX,
+    DOCLCT, CGCCPF, SITLCT, CODUSU, OBSCPL, NUMFTC, CGCCRE, INDLCT, ECDLCT, CTADEB, CTACRE, VLRLCT,
+    DATEXT::DATE AS DATEXT, IDEGED
+  FROM e640lct LEFT JOIN batch_text USING (CODEMP, NUMLOT) LEFT JOIN memo_text USING (CODHPD)
 )"""
 
 ALLOCATIONS_ENRICHED_CTE = """
+sides(DEBCRE, sign, label) AS (VALUES ('C', 1, 'CRÉDITO'), ('D', -1, 'DÉBITO')),
+centers AS (SELECT * REPLACE (upper(DESCCU) AS DESCCU, upper(ABRCCU) AS ABRCCU) FROM e044ccu),
+chart AS (
+  SELECT trim(CODEMP)::INTEGER AS CODEMP, trim(CTARED)::DECIMAL(38,0) AS CTARED, upper(DESCTA) AS DESCTA,
+    upper(ABRCTA) AS ABRCTA, CLACTA
+  FROM e045pla
+),
+posted AS (SELECT * REPLACE (CTARED::DECIMAL(38,0) AS CTARED, DATLCT::DATE AS DATLCT) FROM e640rat),
 rat AS (
-  SELECT r.CODEMP, r.NUMLCT, CAST(trim(r.CODCCU) AS INTEGER) AS CODCCU, upper(c.DESCCU) AS DESCCU,
-    upper(c.ABRCCU) AS ABRCCU, c.TIPCCU, c.MSKCCU, c.CCUPAI, c.GRUCCU, c.NIVCCU, c.POSCCU, c.ANASIN,
-    CAST(r.CTARED AS DECIMAL(38,0)) AS CTARED, upper(p.DESCTA) AS DESCTA, upper(p.ABRCTA) AS ABRCTA, p.CLACTA,
-    CAST(r.DATLCT AS DATE) AS DATLCT, r.FILRAT, r.PERRAT,
-    CASE WHEN r.DEBCRE = 'C' THEN r.VLRRAT WHEN r.DEBCRE = 'D' THEN -r.VLRRAT END AS VLRRAT,
-    r.SITRAT, CASE WHEN r.DEBCRE = 'D' THEN 'DÉBITO' WHEN r.DEBCRE = 'C' THEN 'CRÉDITO' END AS DEBCRE,
-    r.CTAFIN, r.NUMFTC
-  FROM e640rat r
-  LEFT JOIN e044ccu c ON r.CODEMP = c.CODEMP AND r.CODCCU = c.CODCCU
-  LEFT JOIN e045pla p ON r.CODEMP = CAST(trim(p.CODEMP) AS INTEGER)
-    AND CAST(r.CTARED AS DECIMAL(38,0)) = CAST(trim(p.CTARED) AS DECIMAL(38,0))
+  SELECT CODEMP, NUMLCT, trim(CODCCU)::INTEGER AS CODCCU, DESCCU, ABRCCU, TIPCCU, MSKCCU, CCUPAI, GRUCCU, NIVCCU,
+    POSCCU, ANASIN, CTARED, DESCTA, ABRCTA, CLACTA, DATLCT, FILRAT, PERRAT, (sign * VLRRAT)::DECIMAL(18,2) AS VLRRAT,
+    SITRAT, label AS DEBCRE, CTAFIN, NUMFTC
+  FROM posted LEFT JOIN sides USING (DEBCRE) LEFT JOIN centers USING (CODEMP, CODCCU) LEFT JOIN chart USING (CODEMP, CTARED)
 )"""
 
-SILVER_LEDGER_CTE = ENTRIES_ENRICHED_CTE + "," + ALLOCATIONS_ENRICHED_CTE + """,
-silver AS (
-  SELECT
-    DENSE_RANK() OVER (ORDER BY lct.CODEMP NULLS LAST, lct.CODFIL NULLS LAST, lct.NUMLCT NULLS LAST, lct.DATLCT NULLS LAST) AS SK_LCT,
-    DENSE_RANK() OVER (ORDER BY lct.CODEMP NULLS LAST, rat.CODCCU NULLS LAST) AS SK_CCU,
-    DENSE_RANK() OVER (ORDER BY lct.CODEMP NULLS LAST, rat.CTARED NULLS LAST) AS SK_CTA,
-    DENSE_RANK() OVER (ORDER BY rat.FILRAT NULLS LAST, rat.SITRAT NULLS LAST, lct.TEMRAT NULLS LAST) AS SK_RAT,
-    DENSE_RANK() OVER (ORDER BY lct.CODEMP NULLS LAST, lct.CODFIL NULLS LAST) AS SK_FIL,
-    DENSE_RANK() OVER (ORDER BY lct.NUMLOT NULLS LAST, lct.DESLOT NULLS LAST, lct.SITLOT NULLS LAST) AS SK_LOT,
-    lct.*,
-    rat.CODCCU, rat.DESCCU, rat.ABRCCU, rat.TIPCCU, rat.MSKCCU, rat.CCUPAI, rat.GRUCCU, rat.NIVCCU, rat.POSCCU,
-    rat.ANASIN, rat.CTARED, rat.DESCTA, rat.ABRCTA, rat.CLACTA, rat.FILRAT, rat.PERRAT, rat.VLRRAT, rat.SITRAT,
-    rat.DEBCRE, rat.CTAFIN,
-    COALESCE(lct.CODFIL = rat.FILRAT, false) AS SMEFIL
-  FROM lct LEFT JOIN rat ON lct.CODEMP = rat.CODEMP AND lct.NUMLCT = rat.NUMLCT
-)"""
+
+def _ranked(name: str, key: str, columns: Sequence[str]) -> str:
+    """Number the distinct tuples of ``columns`` among the joined rows."""
+    order = ", ".join(f"{c} NULLS LAST" for c in columns)
+    return f"{name} AS (SELECT *, row_number() OVER (ORDER BY {order}) AS {key} FROM (SELECT DISTINCT {', '.join(columns)} FROM posted_rows))"
+
+
+_RANKS = {
+    "SK_LCT": ENTRY_KEY, "SK_CCU": COST_CENTER_KEY, "SK_CTA": ACCOUNT_KEY,
+    "SK_RAT": ALLOCATION_KEY, "SK_FIL": BRANCH_KEY, "SK_LOT": BATCH_KEY,
+}
+
+# Keys are numbered in a table of their own each and joined back to the rows.
+SILVER_LEDGER_CTE = (
+    ENTRIES_ENRICHED_CTE
+    + ","
+    + ALLOCATIONS_ENRICHED_CTE
+    + """,
+posted_rows AS (
+  SELECT lct.*, rat.* EXCLUDE (CODEMP, NUMLCT, DATLCT, NUMFTC), coalesce(CODFIL = FILRAT, false) AS SMEFIL
+  FROM lct LEFT JOIN rat USING (CODEMP, NUMLCT)
+),
+"""
+    + ",\n".join(_ranked(f"by_{key.lower()}", key, columns) for key, columns in _RANKS.items())
+    + ",\nsilver AS (\n  SELECT "
+    + ", ".join([*_RANKS, "p.*"])
+    + "\n  FROM posted_rows p\n"
+    + "\n".join(
+        f"  JOIN by_{key.lower()} ON " + " AND ".join(f"p.{c} IS NOT DISTINCT FROM by_{key.lower()}.{c}" for c in columns)
+        for key, columns in _RANKS.items()
+    )
+    + "\n)"
+)
 
 ENTRIES_ENRICHED_SQL = "WITH" + ENTRIES_ENRICHED_CTE + "\nSELECT * FROM lct"
 ALLOCATIONS_ENRICHED_SQL = "WITH" + ALLOCATIONS_ENRICHED_CTE + "\nSELECT * FROM rat"

@@ -67,13 +67,14 @@ def write_version(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     observed = dict(obs.get)
-    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    back = df.sparkSession.read.parquet(path)
     got = back.count()
     if got != observed["rows"]:
         raise PublishError(f"{layer}.{name} version {version}: wrote {observed['rows']} rows, read back {got}")
-    expected = {f.name for f in df.schema.fields}
-    if set(back.columns) != expected:
-        raise PublishError(f"{layer}.{name} version {version}: columns {back.columns} differ from {sorted(expected)}")
+    folders = set(partition_by or [])  # their types are guessed from folder names
+    stored, expected = ({f.name: f.name in folders or f.dataType for f in x.schema} for x in (back, df))
+    if got and stored != expected:
+        raise PublishError(f"{layer}.{name} version {version}: stored columns {stored} differ from {expected}")
     return path, observed
 
 

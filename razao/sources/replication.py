@@ -14,9 +14,10 @@ replication column, the row key and how a batch replaces target rows:
 
 Incremental runs read ``replication column >= bookmark - look-back`` (``>=``:
 rows added later on the bookmark's own day are not lost; the look-back covers
-back-dated postings). The filter is a plain predicate, so Spark pushes it into
-the Parquet or JDBC scan. A run with no bookmark is a full load, which also
-lands rows whose replication value is NULL.
+most back-dated postings). The filter is a plain predicate, so Spark pushes it
+into the Parquet or JDBC scan. Rows that it leaves out but the target lacks,
+however old or undated, are found by counting the rows of each key on both
+sides, which reads the key columns only. A run with no bookmark is a full load.
 
 Every landed table is published as a new version (see ``razao.sources.layers``)
 and its bookmark is advanced only after that write succeeded, so a run that
@@ -71,7 +72,7 @@ class TableSpec:
 
 
 # The ERP tables the ledger uses, plus the bank movements, with their landing modes.
-# Entries are keyed in up to about four months after their posting date, hence the look-back.
+# Entries are mostly keyed in within four months of their posting date, hence the look-back.
 LEDGER_SPECS: tuple[TableSpec, ...] = (
     TableSpec("e640lct", "incremental", "DATLCT", ROW_KEYS["e640lct"], "row", lookback_days=150),
     TableSpec("e640rat", "incremental", "DATLCT", ROW_KEYS["e640rat"], "group", lookback_days=150),
@@ -112,19 +113,19 @@ def bookmark_of(spark: SparkSession, root: str, table: str):
 _STATE_LOCK = threading.Lock()
 
 
-def advance_bookmark(spark: SparkSession, root: str, table: str, column: str, mark) -> None:
-    """Store max(old, new) as the table's mark; a mark never decreases.
+def advance_bookmark(spark: SparkSession, root: str, table: str, column: str, mark, anew: bool = False) -> None:
+    """Store max(old, new) as the table's mark; it decreases only if set ``anew``.
 
     The state is read, changed and published as a new version under a lock,
     so tables landing concurrently in this application never lose each
     other's marks.
     """
-    if mark is None:
+    if mark is None and not anew:
         return
     with _STATE_LOCK:
         marks = _marks(spark, root)
         old = marks.get(table, (None, None))[1]
-        if old is not None and old >= mark:
+        if old == mark or (old is not None and not anew and old >= mark):
             return
         marks[table] = (column, mark)
         rows = [(t, c, m) for t, (c, m) in sorted(marks.items())]
@@ -159,6 +160,19 @@ def _merge(target: DataFrame | None, batch: DataFrame, source: DataFrame, spec:
     return rows if target is None else delete_insert(target, rows, keys)
 
 
+def missed_keys(source: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
+    """Keys of which the source holds more or fewer rows than the target, or the target none."""
+    keys = list(spec.row_keys)
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+    both = join_null_safe(counted(source, "_source"), counted(target, "_target"), keys, "left")
+    # Only groups keep repeated rows, so only there does the number of rows tell more.
+    differs = F.col("_target").isNull() | (F.lit(spec.replace == "group") & (F.col("_source") != F.col("_target")))
+    return both.where(differs).select(*keys)
+
+
 # ------------------------------------------------------------------ landing
 
 
@@ -181,8 +195,13 @@ def land_table_stats(
     source: Callable[[str], DataFrame],
     root: str,
     spec: TableSpec,
+    reload: bool = False,
 ) -> tuple[DataFrame, int]:
-    """``land_table`` plus the landed row count, observed while writing."""
+    """``land_table`` plus the landed row count, observed while writing.
+
+    With ``reload`` an incremental table is landed as if for the first time: rows
+    deleted at the source disappear, and the bookmark is set anew, even if lower.
+    """
     src = source(spec.name)
     if spec.mode == "full":
         landed, metrics = publish_table_stats(src, root, BRONZE, spec.name)
@@ -190,22 +209,39 @@ def land_table_stats(
 
     mark = bookmark_of(spark, root, spec.name)
     target_path = current_path(spark, root, BRONZE, spec.name)
-    if mark is None or target_path is None:
+    if reload or mark is None or target_path is None:
         batch, target = src, None
     else:
         since = mark - dt.timedelta(days=spec.lookback_days)
-        batch = src.where(F.col(spec.replication_key) >= F.lit(since))
         target = spark.read.schema(src.schema).parquet(target_path)
+        # As text the mark has no time zone that a session could shift it by.
+        recent = F.col(spec.replication_key) >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
+        missed = join_null_safe(src, missed_keys(src, target, spec), list(spec.row_keys), "left_semi")
+        batch = src.where(recent).unionByName(missed.where(~F.coalesce(recent, F.lit(False))))
     # The new mark is the greatest landed value, observed during the write and
     # stored only after it.
     landed, metrics = publish_table_stats(
         _merge(target, batch, src, spec), root, BRONZE, spec.name,
         observe={"mark": F.max(spec.replication_key)},
     )
-    advance_bookmark(spark, root, spec.name, spec.replication_key, metrics["mark"])
+    advance_bookmark(spark, root, spec.name, spec.replication_key, metrics["mark"], anew=reload)
     return landed, metrics["rows"]
 
 
+def reload_tables(
+    spark: SparkSession, source: Callable[[str], DataFrame], root: str, specs: Sequence[TableSpec] = CATALOG_SPECS
+) -> DataFrame:
+    """Land every incremental table in full and report TABELA, ANTES, DEPOIS and REMOVIDAS rows."""
+    report = []
+    for spec in specs:
+        if spec.mode == "incremental":
+            before = read_layer_table_if_any(spark, root, BRONZE, spec.name)
+            n = before.count() if before is not None else 0
+            _, after = land_table_stats(spark, source, root, spec, reload=True)
+            report.append((spec.name, n, after, n - after))
+    return spark.createDataFrame(report, "TABELA string, ANTES bigint, DEPOIS bigint, REMOVIDAS bigint")
+
+
 def parquet_source(spark: SparkSession, folder: str) -> Callable[[str], DataFrame]:
     from razao.sources.tables import read_table
 

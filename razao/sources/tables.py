@@ -14,26 +14,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def table_glob(folder: str, name: str) -> str:
-    """A glob matching a landed table stored either as one file or as a folder of files.
+def stream_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a file stream finds a landed table, stored as one file or as a folder of files.
 
-    File stream sources need a folder or a glob; this one fits both layouts.
+    A stream reads a folder, or what a pattern matches; a single file is given as a
+    pattern that matches only itself.
     """
-    return f"{folder.rstrip('/')}/{name}.parquet{{,/*}}"
+    path = table_path(folder, name)
+    files = spark.read.parquet(path).inputFiles()
+    return f"{path[:-1]}[{path[-1]}]" if len(files) == 1 and files[0].endswith(f"/{name}.parquet") else path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a landed ERP table with its pinned schema.
 
-    Unknown tables are read with the schema stored in the files. The pinned
-    schema makes a type drift in the source fail loudly at read time instead of
-    silently changing the ledger's types.
+    Unknown tables are read with the schema stored in the files. A pinned column
+    that the files lack is an error; it would otherwise read as all NULL.
     """
-    reader = spark.read
-    schema = SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    path, schema = table_path(folder, name), SCHEMAS.get(name)
+    stored = spark.read.parquet(path)
+    if schema is None:
+        return stored
+    if missing := sorted(set(schema.fieldNames()) - set(stored.columns)):
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 class Bronze:
