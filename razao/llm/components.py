@@ -10,28 +10,21 @@ from razao.operators.keys import pin
 
 
 def spanning_links(n: int, pairs) -> tuple[np.ndarray, np.ndarray]:
-    """Of links between n numbered rows, enough to connect what all of them connect.
+    """Connect between n numbered rows what the given links connect, with fewer than n links.
 
     ``pairs`` yields arrays (a, b) of linked rows, so that a dense group's links are
-    never held together. Links inside what is connected already are left out.
+    never held together. Each row that isn't the first of its group is linked to the first.
     """
-    label, kept = np.arange(n), []
+    label = np.arange(n)
     for a, b in pairs:
-        new = label[a] != label[b]
-        if not new.any():
-            continue
-        a, b = a[new], b[new]
-        kept.append((a, b))
-        while len(a):
+        while len(a := a[apart := label[a] != label[b]]):
+            b = b[apart]
             x, y = label[a], label[b]
             np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
             while (label != label[label]).any():
                 label = label[label]
-            open_ = label[a] != label[b]
-            a, b = a[open_], b[open_]
-    if not kept:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return tuple(np.concatenate(x) for x in zip(*kept))
+    rows = np.flatnonzero(label != np.arange(n))
+    return rows, label[rows]
 
 
 def components(links: DataFrame) -> DataFrame:
