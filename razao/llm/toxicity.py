@@ -93,7 +93,7 @@ def fit_machine(
     return FactorizationMachine(terms[used], float(bias), w, v)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000, **fit) -> FactorizationMachine:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, **fit) -> FactorizationMachine:
     """Fit to at most ``sample_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` holds ``doc_id`` and ``toxic``; rows without either teach nothing.
