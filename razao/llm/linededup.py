@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from razao.operators.keys import pin
 
+#: Ranges of hash values that are noted as holding a repeated one; a million numbers at most.
+HASH_RANGES = 1 << 20
+
 
 def line_chunks(text: Column, lines_per_chunk: int) -> Column:
     """The text as an array of chunks of whole lines; joined by line breaks they give the text again."""
@@ -46,7 +49,10 @@ def repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3) -> DataFrame:
     )
     chunks = chunks.where(F.contains(F.btrim("chunk", F.lit(" \t\r\n")), F.lit("\n"))).withColumn("hash", F.xxhash64("chunk"))
     often = pin(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "chunk-hashes")
-    suspects = pin(chunks.join(often, "hash", "left_semi").select("id", "at", "chunk"), "chunks")
+    # Most texts are ruled out where they stand, before the exact comparison moves the others.
+    part = F.pmod("hash", F.lit(HASH_RANGES)).alias("part")
+    likely = chunks.join(F.broadcast(often.select(part).distinct()), F.pmod("hash", F.lit(HASH_RANGES)) == F.col("part"), "left_semi")
+    suspects = pin(likely.join(often, "hash", "left_semi").select("id", "at", "chunk"), "chunks")
     firsts = suspects.groupBy("chunk").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
     firsts = pin(firsts.where("n > 1").select("chunk", "first"), "first-chunks")
     later = suspects.join(firsts, "chunk").where(F.struct("id", "at") != F.col("first"))
