@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from razao.functions.text import repair_mojibake
-from razao.plans import analytics, approx, audit, bank, checks, cost_centers, journal, ledger, quality, refresh, star
+from razao.plans import analytics, approx, audit, bank, checks, cost_centers, journal, ledger, profile, quality, refresh, star
 from razao.plans.warehouse import build_silver, build_star
-from razao.operators.keys import pin
 from razao.session import scratch_path
 from razao.sources import jdbc, layers, replication
 from razao.sources.replication import parquet_source
-from razao.sources.tables import Bronze, stream_path
+from razao.sources.schemas import SCHEMAS
+from razao.sources.tables import Bronze, stream_path, table_path
 from razao.streaming import landing
 
 # ---------------------------------------------------------------- silver
@@ -115,10 +115,30 @@ def fact_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return _star(spark, folder).fact
 
 
-def star_report(spark: SparkSession, folder: str) -> DataFrame:
+def _fact_and_keys(spark: SparkSession, folder: str, root: str | None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The fact and its key maps: as published under ``root``, or built from the landed tables without one.
+
+    If nothing has been published there yet, a refresh runs first.
+    """
+    if root is None:
+        s = _star(spark, folder)
+        return s.fact, vars(s.silver.keys)
+    gold = _published(spark, folder, root)
+    return gold[refresh.FACT_TABLE], {key: gold[table] for key, table in refresh.KEY_TABLES.items()}
+
+
+def _published(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
+    gold = refresh.published_star(spark, root)
+    if gold is None:
+        warehouse_refresh(spark, folder, root)
+        gold = refresh.published_star(spark, root)
+    return gold
+
+
+def star_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Net allocated amount by month and cost center."""
-    s = _star(spark, folder)
-    return star.star_report(s.fact, s.silver.keys.cost_center)
+    fact, keys = _fact_and_keys(spark, folder, root)
+    return star.star_report(fact, keys["cost_center"])
 
 
 # ---------------------------------------------------------------- checks
@@ -141,13 +161,10 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_not_null(star.dim_calendar(Bronze(spark, folder).entries))
 
 
-def star_integrity_report(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """All key checks of the star; in strict mode any violation is an error."""
-    s = _star(spark, folder)
-    report = pin(checks.star_integrity_report(s.fact, s.dims), "integrity")
-    if strict and (broken := report.where("VIOLACOES > 0").collect()):
-        raise ValueError("key violations: " + ", ".join(f"{r['TABELA']} {r['VERIFICACAO']}" for r in broken))
-    return report
+def star_integrity_report(spark: SparkSession, folder: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """All key checks of the star, which is published; in strict mode any violation is an error and nothing is."""
+    report, _ = refresh.publish_star(spark, _star(spark, folder), root or _landing_root(spark), strict)
+    return spark.createDataFrame(report, "TABELA string, VERIFICACAO string, VIOLACOES bigint")
 
 
 # ---------------------------------------------------------------- landing and publishing
@@ -270,6 +287,11 @@ def bronze_validation(spark: SparkSession, folder: str, root: str | None = None)
     return quality.bronze_validation_counts(b.entries, b.allocations, b.cost_centers, b.accounts)
 
 
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs, distinct values and range of every column of the landed tables."""
+    return profile.column_profile({name: spark.read.parquet(table_path(folder, name)) for name in [*SCHEMAS, "rateio_integrado"]})
+
+
 def orphan_allocations(spark: SparkSession, folder: str) -> DataFrame:
     b = Bronze(spark, folder)
     return quality.orphan_allocations(b.entries, b.allocations)
@@ -299,38 +321,44 @@ def master_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
-    return analytics.trial_balance(s.fact, s.silver.keys.account)
+def branch_results(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Monthly result of each branch, read from the star published under ``root``."""
+    gold = _published(spark, folder, root or _landing_root(spark))
+    return analytics.branch_results(gold[refresh.FACT_TABLE], gold["dim_filial"])
 
 
-def account_running_balance(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
-    return analytics.account_running_balance(s.fact, s.silver.keys.account)
+def trial_balance(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    fact, keys = _fact_and_keys(spark, folder, root)
+    return analytics.trial_balance(fact, keys["account"])
 
 
-def cost_center_month_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
-    return analytics.cost_center_month_pivot(s.fact, s.silver.keys.cost_center)
+def account_running_balance(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    fact, keys = _fact_and_keys(spark, folder, root)
+    return analytics.account_running_balance(fact, keys["account"])
+
+
+def cost_center_month_pivot(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    fact, keys = _fact_and_keys(spark, folder, root)
+    return analytics.cost_center_month_pivot(fact, keys["cost_center"])
 
 
 def account_class_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.account_class_rollup(build_silver(Bronze(spark, folder)).silver)
 
 
-def interbranch_allocation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
-    return analytics.interbranch_allocation_matrix(s.fact, s.silver.keys.branch, s.silver.keys.allocation)
+def interbranch_allocation_matrix(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    fact, keys = _fact_and_keys(spark, folder, root)
+    return analytics.interbranch_allocation_matrix(fact, keys["branch"], keys["allocation"])
 
 
-def top_cost_centers_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
-    return analytics.top_cost_centers_by_month(s.fact, s.silver.keys.cost_center)
+def top_cost_centers_by_month(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    fact, keys = _fact_and_keys(spark, folder, root)
+    return analytics.top_cost_centers_by_month(fact, keys["cost_center"])
 
 
-def cost_center_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
-    return analytics.cost_center_year_over_year(s.fact, s.silver.keys.cost_center)
+def cost_center_year_over_year(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    fact, keys = _fact_and_keys(spark, folder, root)
+    return analytics.cost_center_year_over_year(fact, keys["cost_center"])
 
 
 def fact_silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,6 +396,10 @@ def bank_account_daily_balance(spark: SparkSession, folder: str) -> DataFrame:
     return bank.bank_account_daily_balance(Bronze(spark, folder).movements)
 
 
+def movement_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return bank.movement_change_history(Bronze(spark, folder).movements)
+
+
 def bank_to_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     b = Bronze(spark, folder)
     known = b.allocations.join(b.entries.select("CODEMP", "NUMLCT").distinct(), ["CODEMP", "NUMLCT"], "left_semi")

@@ -35,6 +35,35 @@ def current_movements(movements: DataFrame) -> DataFrame:
     return latest_versions(movements, MOVEMENT_KEY, "DATGER")
 
 
+def movement_change_history(movements: DataFrame) -> DataFrame:
+    """Every version of every movement, its period of validity and what it changed.
+
+    The last version of a movement, the one without ``VALIDO_ATE``, is the row that
+    ``current_movements`` returns, also where versions share a generation time.
+    ``MUDOU`` names the columns that differ from the version before.
+    """
+    others = sorted(c for c in movements.columns if c not in MOVEMENT_KEY and c != "DATGER")
+    versions = Window.partitionBy(*MOVEMENT_KEY).orderBy(
+        F.col("DATGER").asc_nulls_first(), *[F.col(c).desc_nulls_first() for c in movements.columns if c in others]
+    )
+    d = movements.distinct().select(
+        "*",
+        F.row_number().over(versions).alias("VERSAO"),
+        F.lead("DATGER").over(versions).alias("VALIDO_ATE"),
+        F.lag(F.struct(*others)).over(versions).alias("_before"),
+    )
+    changed = [F.when((F.col("VERSAO") > 1) & ~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in others]
+    return d.select(
+        *MOVEMENT_KEY,
+        "VERSAO",
+        F.col("DATGER").alias("VALIDO_DE"),
+        "VALIDO_ATE",
+        "VLRMOV",
+        (F.col("VLRMOV") - F.col("_before")["VLRMOV"]).cast("decimal(19,2)").alias("DIFERENCA"),
+        F.array_compact(F.array(*changed)).alias("MUDOU"),
+    )
+
+
 def bank_account_daily_balance(movements: DataFrame) -> DataFrame:
     """Daily credits, debits, net and running balance per bank account.
 
@@ -140,3 +169,8 @@ d AS (
 SELECT *, CAST(CREDITOS - DEBITOS AS DECIMAL(29,2)) AS SALDO_DIA,
   CAST(SUM(CREDITOS - DEBITOS) OVER (PARTITION BY CODEMP, NUMCCO ORDER BY DATA ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,2)) AS SALDO
 FROM d"""
+
+MOVEMENT_CHANGE_HISTORY_SQL = """
+WITH v AS (SELECT *, ROW_NUMBER() OVER w AS VERSAO, LEAD(DATGER) OVER w AS VALIDO_ATE, VLRMOV - LAG(VLRMOV) OVER w AS DIFERENCA
+  FROM (SELECT DISTINCT * FROM e600mcc) WINDOW w AS (PARTITION BY CODEMP, NUMCCO, DATMOV, SEQMOV ORDER BY DATGER))
+SELECT CODEMP, NUMCCO, DATMOV, SEQMOV, VERSAO, DATGER AS VALIDO_DE, VALIDO_ATE, VLRMOV, DIFERENCA FROM v"""

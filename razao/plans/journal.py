@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from razao.functions.columns import cast_integer_key, cast_numeric_key, month_start, to_date
 from razao.functions.text import normalize_text
+from razao.operators.keys import join_null_safe
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -54,14 +55,18 @@ def suspected_double_postings(entries: DataFrame) -> DataFrame:
     """Groups of different entries sharing company, date, amount and complement text.
 
     The text is compared in canonical form (NFC, upper case, trimmed, white
-    space collapsed). Entries are reduced to distinct (group, NUMLCT) pairs
-    before counting, so each group is counted by partial aggregation.
+    space collapsed). Only entries that share company, date and amount with another
+    one are normalized. They are reduced to distinct (group, NUMLCT) pairs before
+    counting, so each group is counted by partial aggregation.
     """
     e = entries.select("CODEMP", "NUMLCT", "DATLCT", "VLRLCT", "CPLLCT").distinct()
     e = e.where(F.col("DATLCT").isNotNull() & F.col("VLRLCT").isNotNull() & F.col("CPLLCT").isNotNull())
-    keyed = e.select(
-        "CODEMP", to_date("DATLCT").alias("DATLCT"), "VLRLCT", normalize_text("CPLLCT").alias("TEXTO"), "NUMLCT"
-    ).distinct()
+    e = e.withColumn("DATLCT", to_date("DATLCT"))
+    amount = ["CODEMP", "DATLCT", "VLRLCT"]
+    number, numbered = F.col("NUMLCT"), F.count("NUMLCT")
+    several = (F.min(number) != F.max(number)) | numbered.between(1, F.count(F.lit(1)) - 1)
+    shared = e.groupBy(*amount).agg(several.alias("several")).where("several").drop("several")
+    keyed = join_null_safe(e, shared, amount, "left_semi").select(*amount, normalize_text("CPLLCT").alias("TEXTO"), "NUMLCT").distinct()
     return (
         keyed.groupBy("CODEMP", "DATLCT", "VLRLCT", "TEXTO")
         .agg(F.count(F.lit(1)).alias("LANCAMENTOS"), F.min("NUMLCT").alias("MENOR"), F.max("NUMLCT").alias("MAIOR"))

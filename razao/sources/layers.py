@@ -176,6 +176,21 @@ def current_path(spark: SparkSession, root: str, layer: str, name: str) -> str |
     return cur["path"] if cur else None
 
 
+def read_published_together(spark: SparkSession, root: str, layer: str, names: list[str]) -> dict[str, DataFrame] | None:
+    """The named tables as the newest publication that holds all of them left them; None if there is none."""
+    if _current(spark, root, layer, names[0]) is None:
+        return None
+    manifests = spark.read.schema(_MANIFEST_SCHEMA).json(f"{_manifest_root(root, layer)}/*").where(F.col("table").isin(names))
+    entries = F.collect_list(F.struct("table", "path", "schema")).alias("tables")
+    whole = manifests.groupBy("version").agg(entries).where(F.size("tables") == len(names))
+    newest = whole.orderBy(F.desc("version")).first()
+    if newest is None:
+        return None
+    return {
+        t["table"]: spark.read.schema(T.StructType.fromJson(json.loads(t["schema"]))).parquet(t["path"]) for t in newest["tables"]
+    }
+
+
 def read_layer_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     """Read the current version of a layer table, with the schema it was written with."""
     table = read_layer_table_if_any(spark, root, layer, name)
