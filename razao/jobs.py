@@ -249,6 +249,27 @@ def jdbc_sink(spark: SparkSession, folder: str, url: str | None = None, table: s
     return jdbc.jdbc_scan(spark, url, table, "SK_LCT", 4, schema=_star_fact_schema())
 
 
+def publish_gold_database(
+    spark: SparkSession,
+    folder: str,
+    url: str | None = None,
+    schema: str = "APP",
+    rename: str = "RENAME TABLE {old} TO {new}",
+) -> DataFrame:
+    """Replace the star in a database, all eight tables together; rows and columns of each table there.
+
+    Without ``url`` the database is an embedded in-memory one inside this application's
+    JVM, which the defaults of ``schema`` and ``rename`` suit.
+    """
+    url = url or jdbc.in_process_database(f"gold_{uuid.uuid4().hex[:8]}")
+    jdbc.replace_tables(_star(spark, folder).tables, url, schema, rename=rename)
+    report = []
+    for name in [*star.DIMENSION_KEYS, refresh.FACT_TABLE]:
+        stored = spark.read.jdbc(url, name)
+        report.append((name, stored.count(), len(stored.columns)))
+    return spark.createDataFrame(report, "TABELA string, LINHAS bigint, COLUNAS int")
+
+
 def _star_fact_schema():
     from pyspark.sql import types as T
 

@@ -17,7 +17,9 @@ rows added later on the bookmark's own day are not lost; the look-back covers
 most back-dated postings). The filter is a plain predicate, so Spark pushes it
 into the Parquet or JDBC scan. Rows that it leaves out but the target lacks,
 however old or undated, are found by counting the rows of each key on both
-sides, which reads the key columns only. A run with no bookmark is a full load.
+sides, which reads the key columns only. A run with no bookmark is a full load,
+and so is each run of a table without row keys, whose changed rows could not be
+told from new ones.
 
 Every landed table is published as a new version (see ``razao.sources.layers``)
 and its bookmark is advanced only after that write succeeded, so a run that
@@ -65,8 +67,8 @@ class TableSpec:
     def __post_init__(self):
         if self.mode not in ("full", "incremental"):
             raise ValueError(f"{self.name}: unknown mode {self.mode!r}")
-        if self.mode == "incremental" and (not self.replication_key or not self.row_keys):
-            raise ValueError(f"{self.name}: incremental needs a replication key and row keys")
+        if self.mode == "incremental" and not self.replication_key:
+            raise ValueError(f"{self.name}: incremental needs a replication key")
         if self.replace not in ("row", "group", "latest"):
             raise ValueError(f"{self.name}: unknown replace strategy {self.replace!r}")
 
@@ -145,6 +147,8 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
 
 def _merge(target: DataFrame | None, batch: DataFrame, source: DataFrame, spec: TableSpec) -> DataFrame:
     keys = list(spec.row_keys)
+    if not keys:
+        return batch
     if spec.replace == "group":
         touched = batch.select(*keys).distinct()
         regroup = join_null_safe(source, touched, keys, "left_semi")
@@ -209,7 +213,7 @@ def land_table_stats(
 
     mark = bookmark_of(spark, root, spec.name)
     target_path = current_path(spark, root, BRONZE, spec.name)
-    if reload or mark is None or target_path is None:
+    if reload or mark is None or target_path is None or not spec.row_keys:
         batch, target = src, None
     else:
         since = mark - dt.timedelta(days=spec.lookback_days)
