@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from razao.operators.keys import extend_key_map, key_map
-from razao.sources.layers import current_path, publish_table, read_layer_table
+from razao.sources.layers import current_paths, publish_table, read_layer_table
 
 KEYS_LAYER = "keys"
 
@@ -29,7 +29,7 @@ def update_key_map(
     same map.
     """
     cols = list(cols)
-    if current_path(spark, root, KEYS_LAYER, name) is None:
+    if not current_paths(spark, root, KEYS_LAYER, name):
         merged = key_map(tuples, cols, key)
     else:
         merged = extend_key_map(read_layer_table(spark, root, KEYS_LAYER, name), tuples, cols, key)

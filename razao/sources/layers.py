@@ -10,6 +10,9 @@ and readers are switched by a manifest written after the data:
 3. write one manifest ``<root>/<layer>/_manifests/<version>`` naming every
    table of the run.
 
+A table may be kept in one folder per part, such as a month. Its new version then
+writes the changed parts only, and the manifest names the folders of all of them.
+
 A reader resolves a table through the newest manifest that names it, so it
 sees either the previous version or the new one, never a partial or mixed
 table; tables published in one call switch together.
@@ -21,7 +24,7 @@ import json
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor, wait
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -156,6 +159,33 @@ def publish_table(df: DataFrame, root: str, layer: str, name: str, partition_by:
     return publish_table_stats(df, root, layer, name, partition_by)[0]
 
 
+#: Folder name of the parts of a table that is kept in parts.
+PART = "PARTE"
+
+
+def publish_parts(
+    df: DataFrame,
+    part: Column,
+    root: str,
+    layer: str,
+    name: str,
+    kept: Sequence[str] = (),
+    observe: Mapping[str, Column] | None = None,
+) -> tuple[DataFrame, dict]:
+    """Publish a table in one folder per value of ``part``, a text column.
+
+    ``df`` holds the rows of the parts to write, at least one row; the folders ``kept``
+    stay part of the table as they are. Returns the table and the metrics of the write.
+    """
+    spark = df.sparkSession
+    rows = df.withColumn(PART, part).hint("rebalance", PART)
+    version, paths, metrics = stage_tables({name: rows}, root, layer, {name: [PART]}, {name: observe or {}})
+    written = spark.read.parquet(paths[name]).select(PART).distinct().collect()
+    folders = [*kept, *sorted(f"{paths[name]}/{PART}={r[PART]}" for r in written)]
+    commit_tables(spark, root, layer, version, {name: "\n".join(folders)}, {name: df.schema.json()})
+    return spark.read.schema(df.schema).parquet(*folders), metrics[name]
+
+
 def _current(spark: SparkSession, root: str, layer: str, name: str):
     try:
         manifests = spark.read.schema(_MANIFEST_SCHEMA).json(f"{_manifest_root(root, layer)}/*")
@@ -170,10 +200,10 @@ def _current(spark: SparkSession, root: str, layer: str, name: str):
         raise
 
 
-def current_path(spark: SparkSession, root: str, layer: str, name: str) -> str | None:
-    """Folder of the newest published version of a table, or None if never published."""
+def current_paths(spark: SparkSession, root: str, layer: str, name: str) -> list[str]:
+    """Folders of the newest published version of a table; none if it was never published."""
     cur = _current(spark, root, layer, name)
-    return cur["path"] if cur else None
+    return cur["path"].split("\n") if cur else []
 
 
 def read_published_together(spark: SparkSession, root: str, layer: str, names: list[str]) -> dict[str, DataFrame] | None:
@@ -187,7 +217,7 @@ def read_published_together(spark: SparkSession, root: str, layer: str, names: l
     if newest is None:
         return None
     return {
-        t["table"]: spark.read.schema(T.StructType.fromJson(json.loads(t["schema"]))).parquet(t["path"]) for t in newest["tables"]
+        t["table"]: spark.read.schema(T.StructType.fromJson(json.loads(t["schema"]))).parquet(*t["path"].split("\n")) for t in newest["tables"]
     }
 
 
@@ -204,4 +234,4 @@ def read_layer_table_if_any(spark: SparkSession, root: str, layer: str, name: st
     cur = _current(spark, root, layer, name)
     if cur is None:
         return None
-    return spark.read.schema(T.StructType.fromJson(json.loads(cur["schema"]))).parquet(cur["path"])
+    return spark.read.schema(T.StructType.fromJson(json.loads(cur["schema"]))).parquet(*cur["path"].split("\n"))

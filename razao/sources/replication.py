@@ -21,7 +21,8 @@ sides, which reads the key columns only. A run with no bookmark is a full load,
 and so is each run of a table without row keys, whose changed rows could not be
 told from new ones.
 
-Every landed table is published as a new version (see ``razao.sources.layers``)
+Every changed table is published as a new version (see ``razao.sources.layers``), which
+writes only the months that hold a changed row; a run without changes writes nothing,
 and its bookmark is advanced only after that write succeeded, so a run that
 stops half-way is simply repeated: replacing by key makes it idempotent.
 """
@@ -37,10 +38,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from razao.operators.keys import join_null_safe
+from razao.operators.keys import join_null_safe, pin
 from razao.plans.bank import latest_versions
 from razao.sources.layers import (
-    current_path,
+    PART,
+    current_paths,
+    publish_parts,
     publish_table,
     publish_table_stats,
     read_layer_table,
@@ -63,6 +66,7 @@ class TableSpec:
     row_keys: tuple[str, ...] = ()
     replace: str = "row"  # "row", "group" or "latest"
     lookback_days: int = 0
+    by_month: bool = False  # stored in one folder per month of the replication key
 
     def __post_init__(self):
         if self.mode not in ("full", "incremental"):
@@ -76,8 +80,8 @@ class TableSpec:
 # The ERP tables the ledger uses, plus the bank movements, with their landing modes.
 # Entries are mostly keyed in within four months of their posting date, hence the look-back.
 LEDGER_SPECS: tuple[TableSpec, ...] = (
-    TableSpec("e640lct", "incremental", "DATLCT", ROW_KEYS["e640lct"], "row", lookback_days=150),
-    TableSpec("e640rat", "incremental", "DATLCT", ROW_KEYS["e640rat"], "group", lookback_days=150),
+    TableSpec("e640lct", "incremental", "DATLCT", ROW_KEYS["e640lct"], "row", lookback_days=150, by_month=True),
+    TableSpec("e640rat", "incremental", "DATLCT", ROW_KEYS["e640rat"], "group", lookback_days=150, by_month=True),
     TableSpec("e640lot", "full"),
     TableSpec("e046hpd", "full"),
     TableSpec("e044ccu", "incremental", "DATALT", ROW_KEYS["e044ccu"], "row"),
@@ -85,7 +89,7 @@ LEDGER_SPECS: tuple[TableSpec, ...] = (
     TableSpec("e070fil", "full"),
     TableSpec("e070emp", "full"),
 )
-MOVEMENT_SPEC = TableSpec("e600mcc", "incremental", "DATGER", ROW_KEYS["e600mcc"], "latest")
+MOVEMENT_SPEC = TableSpec("e600mcc", "incremental", "DATGER", ROW_KEYS["e600mcc"], "latest", by_month=True)
 CATALOG_SPECS: tuple[TableSpec, ...] = LEDGER_SPECS + (MOVEMENT_SPEC,)
 
 SPECS_BY_NAME = {s.name: s for s in CATALOG_SPECS}
@@ -145,23 +149,69 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return kept.unionByName(batch)
 
 
-def _merge(target: DataFrame | None, batch: DataFrame, source: DataFrame, spec: TableSpec) -> DataFrame:
+def _as_landed(target: DataFrame | None, batch: DataFrame, source: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that bronze must hold for the keys of the batch."""
     keys = list(spec.row_keys)
     if not keys:
         return batch
+    batch_keys = batch.select(*keys).distinct()
     if spec.replace == "group":
-        touched = batch.select(*keys).distinct()
-        regroup = join_null_safe(source, touched, keys, "left_semi")
-        return regroup if target is None else delete_insert(target, regroup, keys)
+        return join_null_safe(source, batch_keys, keys, "left_semi")
     if spec.replace == "latest":
-        if target is None:
-            return latest_versions(batch, keys, spec.replication_key)
-        batch_keys = batch.select(*keys).distinct()
-        untouched = join_null_safe(target, batch_keys, keys, "left_anti")
-        touched = join_null_safe(target, batch_keys, keys, "left_semi")
-        return untouched.unionByName(latest_versions(touched.unionByName(batch), keys, spec.replication_key))
-    rows = batch.distinct()
-    return rows if target is None else delete_insert(target, rows, keys)
+        stored = batch if target is None else batch.unionByName(join_null_safe(target, batch_keys, keys, "left_semi"))
+        return latest_versions(stored, keys, spec.replication_key)
+    return batch.distinct()
+
+
+def _changed_keys(fresh: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys whose rows differ, by the number of rows and the sum of two hashes of each."""
+
+    def summed(rows: DataFrame, name: str) -> DataFrame:
+        columns = sorted(rows.columns)
+        # Hashes pass over NULLs, so which columns are NULL is hashed as well.
+        values = [*columns, F.array(*[F.col(c).isNull() for c in columns])]
+        sums = [F.sum(h(*values).cast("decimal(28,0)")) for h in (F.xxhash64, F.hash)]
+        return rows.groupBy(*keys).agg(F.struct(F.count(F.lit(1)), *sums).alias(name))
+
+    both = join_null_safe(summed(fresh, "_fresh"), summed(target, "_stored"), keys, "left")
+    return both.where(~F.col("_fresh").eqNullSafe(F.col("_stored"))).select(*keys)
+
+
+def merge_batch(
+    spark: SparkSession, batch: DataFrame, source: DataFrame, root: str, spec: TableSpec, anew: bool = False
+) -> tuple[DataFrame, object]:
+    """Bring bronze up to date with a batch; return the table and the greatest replication value written.
+
+    Only the parts of the table that hold a changed row are written, and nothing is
+    written if there is none. With ``anew`` the batch is the whole table.
+    """
+    keys, column = list(spec.row_keys), F.col(spec.replication_key)
+    month = F.concat(F.lit("m"), F.coalesce(F.substring(column.cast("string"), 1, 7), F.lit("-")))
+    part = month if spec.by_month else F.lit("all")
+    observe = {"mark": F.max(column)}
+    folders = [] if anew else current_paths(spark, root, BRONZE, spec.name)
+    if not folders:
+        rows, kept = _as_landed(None, batch, source, spec), []
+        if batch.isEmpty():
+            landed, metrics = publish_table_stats(rows, root, BRONZE, spec.name, observe=observe)
+            return landed, metrics["mark"]
+    else:
+        target = spark.read.schema(source.schema).parquet(*folders)
+        fresh = _as_landed(target, batch, source, spec)
+        # Written once, since the source may change between two readings.
+        fresh = pin(join_null_safe(fresh, _changed_keys(fresh, target, keys), keys, "left_semi"), "changed")
+        if fresh.isEmpty():
+            return target, None
+        changed = fresh.select(*keys).distinct()
+        replaced = join_null_safe(target, changed, keys, "left_semi")
+        # As many values as there are months at most.
+        touched = {f"{PART}={r[0]}" for r in fresh.select(part).union(replaced.select(part)).distinct().collect()}
+        kept = [f for f in folders if (last := f.rsplit("/", 1)[1]).startswith(f"{PART}=") and last not in touched]
+        reread, rows = [f for f in folders if f not in kept], fresh
+        if reread:
+            rows = delete_insert(spark.read.schema(source.schema).parquet(*reread), fresh, keys)
+    landed, metrics = publish_parts(rows, part, root, BRONZE, spec.name, kept, observe)
+    return landed, metrics["mark"]
 
 
 def missed_keys(source: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
@@ -201,7 +251,7 @@ def land_table_stats(
     spec: TableSpec,
     reload: bool = False,
 ) -> tuple[DataFrame, int]:
-    """``land_table`` plus the landed row count, observed while writing.
+    """``land_table`` plus the number of rows in the landed table.
 
     With ``reload`` an incremental table is landed as if for the first time: rows
     deleted at the source disappear, and the bookmark is set anew, even if lower.
@@ -212,24 +262,21 @@ def land_table_stats(
         return landed, metrics["rows"]
 
     mark = bookmark_of(spark, root, spec.name)
-    target_path = current_path(spark, root, BRONZE, spec.name)
-    if reload or mark is None or target_path is None or not spec.row_keys:
-        batch, target = src, None
-    else:
+    folders = current_paths(spark, root, BRONZE, spec.name)
+    anew = reload or mark is None or not folders or not spec.row_keys
+    batch = src
+    if not anew:
         since = mark - dt.timedelta(days=spec.lookback_days)
-        target = spark.read.schema(src.schema).parquet(target_path)
+        target = spark.read.schema(src.schema).parquet(*folders)
         # As text the mark has no time zone that a session could shift it by.
         recent = F.col(spec.replication_key) >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
         missed = join_null_safe(src, missed_keys(src, target, spec), list(spec.row_keys), "left_semi")
         batch = src.where(recent).unionByName(missed.where(~F.coalesce(recent, F.lit(False))))
     # The new mark is the greatest landed value, observed during the write and
     # stored only after it.
-    landed, metrics = publish_table_stats(
-        _merge(target, batch, src, spec), root, BRONZE, spec.name,
-        observe={"mark": F.max(spec.replication_key)},
-    )
-    advance_bookmark(spark, root, spec.name, spec.replication_key, metrics["mark"], anew=reload)
-    return landed, metrics["rows"]
+    landed, written = merge_batch(spark, batch, src, root, spec, anew)
+    advance_bookmark(spark, root, spec.name, spec.replication_key, written, anew=reload)
+    return landed, landed.count()
 
 
 def reload_tables(

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from razao.functions.columns import cast_integer_key, month_start, signed_amount
-from razao.sources.layers import current_path, publish_table, read_layer_table
-from razao.sources.replication import BRONZE, MOVEMENT_SPEC, _merge, delete_insert
+from razao.sources.layers import current_paths, publish_table, read_layer_table
+from razao.sources.replication import MOVEMENT_SPEC, delete_insert, merge_batch
 from razao.sources.schemas import ALLOCATIONS, ENTRIES, MOVEMENTS
 
 RESULTS = "streams"
@@ -51,12 +51,9 @@ def movement_upsert(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Land movement files into ``root``'s bronze ``e600mcc``, latest version per key."""
-    spec = MOVEMENT_SPEC
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        has_target = current_path(spark, root, BRONZE, spec.name) is not None
-        target = read_layer_table(spark, root, BRONZE, spec.name) if has_target else None
-        publish_table(_merge(target, batch, batch, spec), root, BRONZE, spec.name)
+        merge_batch(spark, batch, batch, root, MOVEMENT_SPEC)
 
     stream = _source(spark, landing, MOVEMENTS, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -88,7 +85,7 @@ def allocation_totals(
 
     def upsert(updated: DataFrame, epoch_id: int) -> None:
         name = "allocation_totals"
-        if current_path(spark, root, RESULTS, name) is None:
+        if not current_paths(spark, root, RESULTS, name):
             publish_table(updated, root, RESULTS, name)
         else:
             current = read_layer_table(spark, root, RESULTS, name)

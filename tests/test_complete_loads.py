@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from razao.functions.text import repair_mojibake
 from razao.plans.audit import forecast_series
 from razao.plans.bank import bank_to_ledger_reconciliation
+from razao.sources.layers import current_paths
 from razao.sources.replication import SPECS_BY_NAME, land_table, reload_tables
 from razao.sources.schemas import ALLOCATIONS, ENTRIES, MOVEMENTS
 from razao.sources.tables import read_table, stream_path
@@ -38,6 +39,26 @@ def test_old_allocation_of_a_known_entry_lands(spark, tmp_path):
     assert landed.where("NUMLCT = 1").count() == 2
 
 
+def test_only_changed_months_are_written(spark, tmp_path):
+    spec = SPECS_BY_NAME["e640lct"]
+    first = [entry(1, "2024-12-31"), entry(2, "2024-11-01"), entry(3, "2024-10-01"), entry(4, None)]
+
+    def land(rows):
+        landed = land_table(spark, lambda _: rows_of(spark, ENTRIES, rows), str(tmp_path), spec)
+        folders = {f.rsplit("=", 1)[1]: f for f in current_paths(spark, str(tmp_path), "bronze", "e640lct")}
+        return sorted(map(repr, landed.collect())), folders
+
+    _, before = land(first)
+    assert sorted(before) == ["m-", "m2024-10", "m2024-11", "m2024-12"]
+    assert land(first)[1] == before
+    # Entry 2 moves from November to December.
+    moved = [first[0], entry(2, "2024-12-05"), first[2], first[3]]
+    rows, after = land(moved)
+    assert rows == sorted(map(repr, rows_of(spark, ENTRIES, moved).collect()))
+    assert sorted(after) == ["m-", "m2024-10", "m2024-12"]
+    assert {m for m in after if after[m] != before[m]} == {"m2024-12"}
+
+
 def test_reload_drops_deleted_rows(spark, tmp_path):
     spec, rows = SPECS_BY_NAME["e640lct"], [entry(1, "2024-12-31"), entry(2, "2024-01-01")]
     land_table(spark, lambda _: rows_of(spark, ENTRIES, rows), str(tmp_path), spec)
