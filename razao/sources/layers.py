@@ -187,17 +187,18 @@ def publish_parts(
 
 
 def _current(spark: SparkSession, root: str, layer: str, name: str):
-    try:
-        manifests = spark.read.schema(_MANIFEST_SCHEMA).json(f"{_manifest_root(root, layer)}/*")
-        return (
-            manifests.where(F.col("table") == name)
-            .agg(F.max_by(F.struct("path", "schema"), "version").alias("cur"))
-            .first()["cur"]
-        )
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    manifests = f"{_manifest_root(root, layer)}/*"
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(manifests)
+    if not path.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(path):
+        return None
+    return (
+        spark.read.schema(_MANIFEST_SCHEMA)
+        .json(manifests)
+        .where(F.col("table") == name)
+        .agg(F.max_by(F.struct("path", "schema"), "version").alias("cur"))
+        .first()["cur"]
+    )
 
 
 def current_paths(spark: SparkSession, root: str, layer: str, name: str) -> list[str]:
