@@ -1,15 +1,15 @@
 """Remove passages of several lines that occur again anywhere in the corpus.
 
-Fixed blocks of lines would stop matching as soon as one line is inserted before
-them. Here the text itself decides where a chunk ends: after a line at which a
-hash rolling over the last two lines is divisible by ``lines_per_chunk``. Equal
-passages are therefore cut alike wherever they stand.
+A passage is two or more lines in a row that hold visible characters. Each such
+passage consists of overlapping pairs of neighbouring lines, so it is enough to
+find every pair that occurs earlier: the lines of these pairs are the repeated
+passages, whatever their length and whatever stands around them.
 
-1. Chunks are compared by hash first, which moves only numbers between executors.
-2. The texts of chunks whose hash repeats are then grouped by their bytes.
-3. The first occurrence, by document and position, stays; the others are removed.
+1. Pairs are compared by a short hash first, which moves only numbers between executors.
+2. Pairs whose hash repeats are then grouped by the SHA-256 of their bytes.
+3. The first occurrence, by document and position, stays; the lines of the others are removed.
 
-Chunks with fewer than two lines that hold visible characters always stay.
+At least one occurrence of every line stays. Blank lines go with the line before them.
 """
 
 from __future__ import annotations
@@ -21,55 +21,62 @@ from razao.operators.keys import pin
 
 #: Ranges of hash values that are noted as holding a repeated one; a million numbers at most.
 HASH_RANGES = 1 << 20
+BLANK = " \t\r\n"
 
 
-def line_chunks(text: Column, lines_per_chunk: int) -> Column:
-    """The text as an array of chunks of whole lines; joined by line breaks they give the text again."""
-    lines = F.split(text, "\n", -1)
-    blank = F.array(F.lit(""))
-    earlier = F.concat(blank, lines)
-    rolling = F.zip_with(F.concat(blank, earlier), earlier, lambda a, b: F.xxhash64(a, b))
-    # After each line break stands a mark, b where a chunk begins and c elsewhere, so that the
-    # marks can't be mistaken for text. The first two hashes lack a full pair of lines.
-    marks = F.concat(
-        F.array(F.lit("c"), F.lit("c")),
-        F.transform(
-            F.slice(rolling, 3, F.greatest(F.size(lines) - 2, F.lit(0))),
-            lambda h: F.when(F.pmod(h, F.lit(lines_per_chunk)) == 0, "b").otherwise("c"),
-        ),
-    )
-    marked = F.array_join(F.zip_with(lines, F.slice(marks, 1, F.size(lines)), lambda line, m: F.concat(m, line)), "\n")
-    return F.transform(F.split(F.substr(marked, F.lit(2)), "\nb", -1), lambda chunk: F.replace(chunk, F.lit("\nc"), F.lit("\n")))
+def visible_lines(text: Column) -> Column:
+    """The text cut before each line with visible characters; joined by line breaks the parts give the text again.
+
+    Only the first part can be blank, if the text begins with blank lines.
+    """
+    return F.split(text, r"\n(?=[ \t\r]*[^ \t\r\n])", -1)
 
 
-def repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3) -> DataFrame:
-    """One row for each document with repeated chunks: ``doc_id`` and their positions ``gone``."""
-    chunks = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").alias("id"), F.posexplode(line_chunks(F.col("text"), lines_per_chunk)).alias("at", "chunk")
+def line_pairs(lines: Column) -> Column:
+    """Each line with the next one; blank lines between them count, those after them don't."""
+    n = F.greatest(F.size(lines) - 1, F.lit(0))
+    return F.zip_with(
+        F.slice(lines, 1, n),
+        F.slice(lines, 2, n),
+        lambda a, b: F.when(F.btrim(a, F.lit(BLANK)) != "", F.concat(a, F.lit("\n"), F.substring_index(b, "\n", 1))),
     )
-    chunks = chunks.where(F.contains(F.btrim("chunk", F.lit(" \t\r\n")), F.lit("\n"))).withColumn("hash", F.xxhash64("chunk"))
-    often = pin(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "chunk-hashes")
-    # Most texts are ruled out where they stand, before the exact comparison moves the others.
+
+
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """One row for each document with repeated passages: ``doc_id`` and the positions ``gone`` of their line pairs."""
+    lines = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("id"), visible_lines(F.col("text")).alias("lines"))
+    pairs = lines.select("id", F.posexplode(line_pairs(F.col("lines"))).alias("at", "pair")).where("pair is not null")
+    pairs = pairs.withColumn("hash", F.xxhash64("pair"))
+    often = pin(pairs.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "pair-hashes")
+    # Most pairs are ruled out where they stand, before the exact comparison moves the others.
     part = F.pmod("hash", F.lit(HASH_RANGES)).alias("part")
-    likely = chunks.join(F.broadcast(often.select(part).distinct()), F.pmod("hash", F.lit(HASH_RANGES)) == F.col("part"), "left_semi")
-    suspects = pin(likely.join(often, "hash", "left_semi").select("id", "at", "chunk"), "chunks")
-    firsts = suspects.groupBy("chunk").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
-    firsts = pin(firsts.where("n > 1").select("chunk", "first"), "first-chunks")
-    later = suspects.join(firsts, "chunk").where(F.struct("id", "at") != F.col("first"))
-    return later.groupBy("id").agg(F.collect_set("at").alias("gone"))
+    likely = pairs.join(F.broadcast(often.select(part).distinct()), F.pmod("hash", F.lit(HASH_RANGES)) == F.col("part"), "left_semi")
+    digests = likely.select("id", "at", "hash", F.unhex(F.sha2("pair", 256)).alias("digest"))
+    suspects = pin(digests.join(often, "hash", "left_semi").select("id", "at", "digest"), "pairs")
+    firsts = suspects.groupBy("digest").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
+    firsts = pin(firsts.where("n > 1").select("digest", "first"), "first-pairs")
+    # In a run of equal lines the second pair overlaps the first one and is no copy of it.
+    kept = (F.col("id") == F.col("first.id")) & (F.col("at") <= F.col("first.at") + 1)
+    return suspects.join(firsts, "digest").where(~kept).groupBy("id").agg(F.collect_set("at").alias("gone"))
 
 
-def remove_repeated_lines(docs: DataFrame, lines_per_chunk: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the same columns and rows, repeated passages cut out of ``text``.
 
     A text that consists of repeated passages alone becomes empty. NULL texts and
     rows without ``doc_id`` stay as they are; rows with the same ``doc_id`` count as
     one document and are treated alike.
     """
-    gone = repeated_chunks(docs, lines_per_chunk)
-    chunks = line_chunks(docs["text"], lines_per_chunk)
-    left = F.array_join(F.filter(chunks, lambda _, i: ~F.array_contains(gone["gone"], i)), "\n")
-    text = F.when(gone["gone"].isNull(), docs["text"]).otherwise(left)
+    gone = repeated_pairs(docs)
+    both = F.flatten(F.transform(gone["gone"], lambda i: F.array(i, i + 1)))
+
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), both)
+        return F.array_join(F.transform(left, lambda i: lines[i]), "\n")
+
+    # The array of one element lets the text be split once, not once for each line.
+    left = F.transform(F.array(visible_lines(docs["text"])), rest)[0]
+    text = F.when(gone["gone"].isNull(), docs["text"]).otherwise(F.regexp_replace(left, r"\A[ \t\r\n]++\z", ""))
     return docs.join(gone, docs["doc_id"] == gone["id"], "left").select(
         *[text.alias(c) if c == "text" else docs[c] for c in docs.columns]
     )

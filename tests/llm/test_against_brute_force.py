@@ -6,7 +6,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from razao.llm import decontamination, packing, simhash, substrings
+from razao.llm import decontamination, linededup, packing, simhash, substrings
 from razao.llm.components import spanning_links
 from razao.llm.fmindex import FMIndex
 from razao.llm.sharding import minimax_cuts
@@ -42,6 +42,30 @@ def test_repeated_passages(spark, docs):
         assert {r["doc_id"]: (r["n_removed"], r["kept_sha256"]) for r in got} == expected
 
 
+def test_repeated_lines(spark):
+    rng = random.Random(4)
+    base = [[f"line {rng.randrange(10**6)}" for _ in range(n)] for n in (2, 3, 5, 6, 10, 40)]
+    texts = [[f"a{i}", *rng.choice(base), f"b{i}", *rng.choice(base)][rng.randrange(2) :] for i in range(60)]
+    texts += [["x", "x", "x"], ["x", "x"], ["new", "x"], [*base[2]]]
+    seen, expected = set(), {}
+    for i, lines in enumerate(texts):
+        gone = set()
+        for a, pair in enumerate(zip(lines, lines[1:])):
+            if pair in seen and not (i == 60 and a == 1):  # the overlapping pair of the first run of x
+                gone |= {a, a + 1}
+            seen.add(pair)
+        expected[i] = "\n".join(line for a, line in enumerate(lines) if a not in gone)
+    rows = [(i, "\n".join(lines)) for i, lines in enumerate(texts)]
+    got = linededup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == expected
+
+
+def test_blank_lines_around_repeated_passages(spark):
+    rows = [(1, "\n\na\n\nb\nc"), (2, "new\na\n\nb\n\nend\n"), (3, "\n \na\n\nb\n"), (4, "a\n\n"), (5, None)]
+    got = linededup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "new\nend\n", 3: "", 4: "a\n\n", 5: None}
+
+
 def test_fingerprint_groups(spark, docs):
     got = {r["doc_id"]: r for r in simhash.simhash_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     prints = np.array([int(got[i]["fingerprint"], 16) for i, _ in docs], np.uint64)
