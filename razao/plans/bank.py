@@ -7,8 +7,12 @@ movement is its row with the greatest DATGER.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections import deque
+from collections.abc import Iterator
+from datetime import date
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,7 +92,8 @@ def bank_to_ledger_reconciliation(movements: DataFrame, postings: DataFrame, max
     movement date. Ledger side: the allocations of one entry, account, day and side
     added up, since one movement may be split over cost centers. Amounts are signed
     (credit positive). Items are paired one to one, first with equal company, account,
-    amount and day; what is left is paired in the order of days, at most ``max_days`` apart.
+    amount and day; what is left is paired in the order of days, each item with the earliest
+    free one of the other side that is at most ``max_days`` apart.
 
     One row per pair or single item with both dates and STATUS: 'conciliado',
     'outro_dia', 'so_banco', 'so_razao', or 'sem_valor' for an item without a usable
@@ -108,46 +113,72 @@ def bank_to_ledger_reconciliation(movements: DataFrame, postings: DataFrame, max
         .select("CODEMP", "CTARED", "DATA", "VALOR")
     )
     key = ["CODEMP", "CTARED", "VALOR"]
-
-    def paired(left: DataFrame, right: DataFrame, same: list[str], order: list[str]) -> DataFrame:
-        """Number the items of each key on both sides and join equal numbers."""
-        w = Window.partitionBy(*same).orderBy(*order)
-        sides = [
-            side.select(*key, F.col("DATA").alias(name), F.row_number().over(w).alias("_n"), *[F.col(c).alias(f"_{c}") for c in same])
-            for side, name in ((left, "DATA_BANCO"), (right, "DATA_RAZAO"))
-        ]
-        l, r = sides[0], sides[1].withColumnsRenamed({c: f"_r{c}" for c in [*key, "_n", *[f"_{c}" for c in same]]})
-        on = l["_n"] == r["_r_n"]
-        for c in same:
-            on &= l[f"_{c}"] == r[f"_r_{c}"]
-        both = l.join(r, on, "full_outer").withColumn("_banco", F.col("_n").isNotNull()).withColumn("_razao", F.col("_r_n").isNotNull())
-        return both.select(*[F.coalesce(c, f"_r{c}").alias(c) for c in key], "DATA_BANCO", "DATA_RAZAO", "_banco", "_razao")
-
-    def items(pairs: DataFrame, side: str, date: str) -> DataFrame:
-        return pairs.where(side).select(*key, F.col(date).alias("DATA"))
-
-    usable = F.col("VALOR").isNotNull()
-    first = pin(paired(bank.where(usable), ledger.where(usable), [*key, "DATA"], ["VALOR"]), "same-day")
-    exact, open_ = first.where("_banco and _razao"), first.where("not (_banco and _razao)")
-    second = paired(items(open_, "_banco", "DATA_BANCO"), items(open_, "_razao", "DATA_RAZAO"), key, ["DATA"])
-    near = F.col("_banco") & F.col("_razao") & (F.abs(F.datediff("DATA_BANCO", "DATA_RAZAO")) <= max_days)
-    second = pin(second.withColumn("_near", F.coalesce(near, F.lit(False))), "other-day")
+    sides = [side.select("*", F.lit(n).alias("_banco"), F.lit(1 - n).alias("_razao")) for side, n in ((bank, 1), (ledger, 0))]
+    # Items of equal key and day are alike, so their numbers are enough, also for very common amounts.
+    days = sides[0].unionByName(sides[1]).groupBy(*key, "DATA").agg(F.sum("_banco").alias("_banco"), F.sum("_razao").alias("_razao"))
+    days = pin(days, "days")
+    usable = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*key, "DATA"]])
+    both = F.least("_banco", "_razao")
+    open_ = days.where(usable).select(*key, "DATA", (F.col("_banco") - F.col("_razao")).alias("_open")).where("_open != 0")
+    paired = open_.repartition(*key).sortWithinPartitions(*key, "DATA").mapInArrow(
+        partial(pair_days, max_days=max_days),
+        "CODEMP int, CTARED decimal(38,0), VALOR decimal(38,2), DATA_BANCO date, DATA_RAZAO date, _n long",
+    )
     none = F.lit(None).cast("date")
-
-    def single(rows: DataFrame, bank_side: bool, status: str) -> DataFrame:
-        dates = ("DATA", none) if bank_side else (none, "DATA")
-        return rows.select(*key, *[(F.col(d) if isinstance(d, str) else d).alias(n) for d, n in zip(dates, ("DATA_BANCO", "DATA_RAZAO"))], F.lit(status).alias("STATUS"))
-
-    apart = second.where("not _near")
+    alone = F.when(F.col("VALOR").isNull(), "sem_valor")
     parts = [
-        exact.select(*key, "DATA_BANCO", "DATA_RAZAO", F.lit("conciliado").alias("STATUS")),
-        second.where("_near").select(*key, "DATA_BANCO", "DATA_RAZAO", F.lit("outro_dia").alias("STATUS")),
-        single(items(apart, "_banco", "DATA_BANCO"), True, "so_banco"),
-        single(items(apart, "_razao", "DATA_RAZAO"), False, "so_razao"),
-        single(bank.where(~usable), True, "sem_valor"),
-        single(ledger.where(~usable), False, "sem_valor"),
+        days.where(usable).select(*key, F.col("DATA").alias("DATA_BANCO"), F.col("DATA").alias("DATA_RAZAO"), both.alias("_n"), F.lit("conciliado").alias("STATUS")),
+        paired.withColumn(
+            "STATUS", F.when(F.col("DATA_RAZAO").isNull(), "so_banco").when(F.col("DATA_BANCO").isNull(), "so_razao").otherwise("outro_dia")
+        ),
+        days.where(~usable).select(*key, F.col("DATA").alias("DATA_BANCO"), none.alias("DATA_RAZAO"), F.col("_banco").alias("_n"), alone.otherwise("so_banco").alias("STATUS")),
+        days.where(~usable).select(*key, none.alias("DATA_BANCO"), F.col("DATA").alias("DATA_RAZAO"), F.col("_razao").alias("_n"), alone.otherwise("so_razao").alias("STATUS")),
     ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    found = reduce(lambda a, b: a.unionByName(b), parts).where("_n > 0")
+    return found.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), "_n"))).drop("_i", "_n")
+
+
+def pair_days(batches: Iterator[pa.RecordBatch], max_days: int) -> Iterator[pa.RecordBatch]:
+    """Pair open items of equal key, each with the earliest free one of the other side within ``max_days``.
+
+    Rows hold the key, a day and the number of open items, positive for the bank and
+    negative for the ledger, in the order of keys and days. Items that find no partner
+    come out with one date.
+    """
+    current, waiting = None, deque()  # [day, number] of one side only
+
+    def row(key: tuple, day: date, other: date | None, number: int) -> tuple:
+        """``day`` is on the side of the number's sign."""
+        return (*key, *((day, other) if number > 0 else (other, day)), abs(number))
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names)
+
+    names = ["CODEMP", "CTARED", "VALOR", "DATA_BANCO", "DATA_RAZAO", "_n"]
+    types = [pa.int32(), pa.decimal128(38, 0), pa.decimal128(38, 2), pa.date32(), pa.date32(), pa.int64()]
+    for batch in batches:
+        out = []
+        for *key, day, number in zip(*[column.to_pylist() for column in batch.columns]):
+            if key != current:
+                out += [row(current, d, None, n) for d, n in waiting]
+                current = key
+                waiting.clear()
+            while number and waiting and (waiting[0][1] > 0) != (number > 0):
+                earlier, free = waiting[0]
+                if (day - earlier).days > max_days:
+                    out.append(row(key, earlier, None, free))
+                    waiting.popleft()
+                    continue
+                pairs = min(abs(free), abs(number)) * (1 if free > 0 else -1)
+                out.append(row(key, earlier, day, pairs))
+                number += pairs
+                waiting[0][1] -= pairs
+                if not waiting[0][1]:
+                    waiting.popleft()
+            if number:
+                waiting.append([day, number])
+        yield table(out)
+    yield table([row(current, d, None, n) for d, n in waiting])
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -1,13 +1,15 @@
 """Nothing is lost between a source and what is made of it."""
 
 import datetime as dt
+from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from razao.functions.text import repair_mojibake
 from razao.plans.audit import forecast_series
-from razao.plans.bank import bank_to_ledger_reconciliation
+from razao.plans.bank import bank_to_ledger_reconciliation, pair_days
 from razao.sources.layers import current_paths
 from razao.sources.replication import SPECS_BY_NAME, land_table, reload_tables
 from razao.sources.schemas import ALLOCATIONS, ENTRIES, MOVEMENTS
@@ -99,6 +101,18 @@ def test_forecast_starts_after_the_last_month_of_all_series(spark):
     assert {(r["K"], str(r["MES"]), r["MESES_HISTORICO"]) for r in got} == {(1, "2024-07-01", 54), (2, "2024-07-01", 1)}
 
 
+def test_reconciliation_skips_items_without_a_partner():
+    def days(*rows):
+        types = [pa.int32(), pa.decimal128(38, 0), pa.decimal128(38, 2), pa.date32(), pa.int64()]
+        columns = zip(*[(1, Decimal(7), Decimal(amount), dt.date(2024, month, day), n) for amount, month, day, n in rows])
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], list("abcde"))
+
+    batches = [days((5, 1, 1, 1), (5, 3, 1, 3)), days((5, 3, 2, -2), (5, 3, 9, -2), (6, 3, 9, 1))]
+    got = [r for b in pair_days(iter(batches), 30) for r in zip(*[c.to_pylist() for c in b.columns[2:]])]
+    first, second, third, last = (dt.date(2024, m, d) for m, d in ((1, 1), (3, 1), (3, 2), (3, 9)))
+    assert got == [(5, first, None, 1), (5, second, third, 2), (5, second, last, 1), (5, None, last, 1), (6, last, None, 1)]
+
+
 def test_reconciliation_accounts_for_every_item(spark):
     def item(number, day, amount, side, center=None):
         date = dt.datetime.fromisoformat(day)
@@ -106,11 +120,15 @@ def test_reconciliation_accounts_for_every_item(spark):
         bank = same | {"NUMCCO": "1", "DATMOV": date, "SEQMOV": number, "DATGER": date, "VLRMOV": amount}
         return bank, same | {"NUMLCT": number, "DATLCT": date, "VLRRAT": amount}
 
-    from decimal import Decimal as D
-
+    D = Decimal
     bank = [item(1, "2024-01-01", D(10), "C"), item(2, "2024-01-05", D(20), "D"), item(3, "2024-01-01", D(30), "C"), item(4, "2024-01-01", D(1), "X")]
     ledger = [item(1, "2024-01-01", D(4), "C", "1"), item(1, "2024-01-01", D(6), "C", "2"), item(2, "2024-01-08", D(20), "D"), item(5, "2024-01-01", D(9), "C")]
     movements = rows_of(spark, MOVEMENTS, [b for b, _ in bank])
     postings = rows_of(spark, ALLOCATIONS, [p for _, p in ledger])
     got = bank_to_ledger_reconciliation(movements, postings).collect()
     assert sorted(r["STATUS"] for r in got) == ["conciliado", "outro_dia", "sem_valor", "so_banco", "so_razao"]
+
+    rents = [item(1, "2024-01-01", D(5), "C"), item(2, "2024-03-01", D(5), "C"), item(3, "2024-03-02", D(5), "C")]
+    movements, postings = rows_of(spark, MOVEMENTS, [b for b, _ in rents[:2]]), rows_of(spark, ALLOCATIONS, [rents[2][1]])
+    got = bank_to_ledger_reconciliation(movements, postings).collect()
+    assert sorted((r["STATUS"], str(r["DATA_BANCO"])) for r in got) == [("outro_dia", "2024-03-01"), ("so_banco", "2024-01-01")]
