@@ -4,10 +4,12 @@ Words repeat, and the vocabulary never joins text across a space that stands
 before a visible character. So a text is split at its spaces, and the ids of each
 different word are remembered. Words that are new are encoded by ``tiktoken`` with
 the merges of the same vocabulary file, which gives the same ids in less time.
+Special tokens that stand literally in a text get their own ids, as in that library.
 """
 
 from __future__ import annotations
 
+import re
 from array import array
 
 import tiktoken
@@ -29,7 +31,7 @@ def _byte_of() -> dict[str, int]:
 
 
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """The vocabulary file's merges; its special tokens are ordinary text here."""
+    """The vocabulary file's merges, without its special tokens."""
     tokenizer, byte_of = Tokenizer.from_file(path), _byte_of()
     special = tokenizer.get_added_tokens_decoder()
     ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in tokenizer.get_vocab().items() if i not in special}
@@ -67,9 +69,22 @@ class CachedEncoder:
 
     def __init__(self, path: str, remember: int = 500_000):
         self.encoding, self.remember = load_encoding(path), remember
+        special = Tokenizer.from_file(path).get_added_tokens_decoder()
+        self.special = {token.content: array("I", [i]).tobytes() for i, token in special.items()}
+        # Longer ones come first, where one token begins with another.
+        self.literal = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.first, self.later = _Remembered(self.encoding, ""), _Remembered(self.encoding, " ")
 
     def encode(self, text: str) -> bytes:
+        if not any(token in text for token in self.special):
+            return self._encode_plain(text)
+        ids, end = [], 0
+        for found in self.literal.finditer(text):
+            ids += [self._encode_plain(text[end : found.start()]), self.special[found[0]]]
+            end = found.end()
+        return b"".join([*ids, self._encode_plain(text[end:])])
+
+    def _encode_plain(self, text: str) -> bytes:
         for known in (self.first, self.later):
             if len(known) > self.remember:
                 known.clear()

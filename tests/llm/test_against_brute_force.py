@@ -140,6 +140,5 @@ def test_tokens_equal_the_tokenizers_library(tokenizer):
     from tokenizers import Tokenizer
 
     plain, cached = Tokenizer.from_file(tokenizer), CachedEncoder(tokenizer)
-    plain.encode_special_tokens = True
-    for text in ("", "  ", "it's a test, don't.", "a \n b\n  c   d", "x  ", "Émile 日本 12ab <|endoftext|> y", "　z \x1c q\x85"):
+    for text in ("", "  ", "it's a test, don't.", "a \n b\n  c   d", "x  ", "Émile 日本 12ab <|endoftext|> y", "<|endoftext|><|endoftext|>a <|endoftext", "　z \x1c q\x85"):
         assert np.frombuffer(cached.encode(text), np.uint32).tolist() == plain.encode(text, add_special_tokens=False).ids
