@@ -86,19 +86,39 @@ class Segment:
     def of(self, term: int) -> np.ndarray:
         return self.places[self.ends[term] - self.counts[term] : self.ends[term]]
 
-    def phrase(self, terms: np.ndarray, slack: int = 0) -> np.ndarray:
-        """Places where the phrase begins, each word at most ``slack`` places off; terms < 0 may be any word."""
-        order = [i for i in np.argsort(self.counts[terms], kind="stable").tolist() if terms[i] >= 0]
+    def phrase(self, terms: np.ndarray) -> np.ndarray:
+        """Places where the phrase begins."""
+        order = np.argsort(self.counts[terms], kind="stable").tolist()
         begins = self.of(terms[order[0]]) - order[0]
         for i in order[1:]:
             if not len(begins):
                 break
             places = self.of(terms[i])
-            at = np.searchsorted(places, begins + i - slack)
+            at = np.searchsorted(places, begins + i)
             inside = at < len(places)
-            begins = begins[inside][places[at[inside]] <= begins[inside] + i + slack]
+            begins = begins[inside][places[at[inside]] == begins[inside] + i]
         return begins
 
+    def near(self, words: list[tuple[int, int]], need: int, slack: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Documents in which ``need`` of the words, given as (place in the item, term), stand near their places.
+
+        Places are taken from one of the words; of the first ones, one must be among any ``need``.
+        """
+        found = [np.zeros(0, np.int64)]
+        if sum(self.counts[term] > 0 for _, term in words) < need:
+            return found[0]
+        for own, anchor in words[: len(words) - need + 1]:
+            places = self.of(anchor).astype(np.int64)
+            doc = np.searchsorted(starts, places, "right") - 1
+            hits = np.zeros(len(places), np.int64)
+            for other, term in words:
+                there = self.of(term)
+                first = np.maximum(places + (other - own - slack), starts[doc])
+                last = np.minimum(places + (other - own + slack), ends[doc])
+                hits += np.searchsorted(there, last, "right") > np.searchsorted(there, first)
+            found.append(doc[hits >= need])
+        return np.unique(np.concatenate(found))
+
     def windows(self, terms: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
         """The window's length, and where it begins, for each of an item's windows that occurs."""
         width = min(width, len(terms))
@@ -108,22 +128,44 @@ class Segment:
                 yield width, begins
 
 
-def _rarest(counts: np.ndarray, terms: np.ndarray, n: int) -> np.ndarray:
-    """The item with all but its n rarest words blotted out, from the first to the last of them."""
-    chosen = np.sort(np.argsort(counts[terms], kind="stable")[:n])
-    left = np.full(len(terms), -1)
-    left[chosen] = terms[chosen]
-    return left[chosen[0] : chosen[-1] + 1]
+def total_counts(index: DataFrame, n_terms: int) -> np.ndarray:
+    """How often each term stands in all segments together."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n_terms, np.int64)
+        for batch in batches:
+            for counts in batch.column("counts"):
+                total += np.frombuffer(counts.as_py(), np.int32)
+        term = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(term, pa.int64()), pa.array(total[term], pa.int64())], ["term", "n"])
+
+    # At most one row for each word of the benchmark, which the driver holds anyway.
+    found = index.select("counts").mapInArrow(add, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    totals = np.zeros(n_terms, np.int64)
+    totals[found["term"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return totals
+
+
+def _rarest(totals: np.ndarray, terms: np.ndarray, n: int) -> tuple[list[tuple[int, int]], int]:
+    """The item's n rarest words that occur at all, as (place, term), and how many are most of them."""
+    first = np.sort(np.unique(terms, return_index=True)[1])
+    need = min(n, len(first)) // 2 + 1
+    first = first[totals[terms[first]] > 0]
+    chosen = first[np.argsort(totals[terms[first]], kind="stable")[:n]]
+    return [(int(i), int(terms[i])) for i in chosen], need
 
 
-def search(index: DataFrame, items: list[tuple[str | None, np.ndarray]], width: int, near_words: int, slack: int) -> DataFrame:
+def search(index: DataFrame, items: list[tuple[str | None, np.ndarray]], n_terms: int, width: int, near_words: int, slack: int) -> DataFrame:
     """Look up benchmark texts, given as (id, term numbers), in every segment.
 
     One row for each document with the word spans that any of their windows of
     ``width`` words cover, the ids of the items with such a window, and the ids of
-    those whose ``near_words`` rarest words stand within ``slack`` words of their
-    places in the item.
+    those of whose ``near_words`` rarest words most stand within ``slack`` words of
+    their places in the item. Words are rare by their count in the whole index, so
+    the result does not depend on which documents share a segment.
     """
+    totals = total_counts(index, n_terms)
+    items = [(item, terms, *_rarest(totals, terms, near_words)) for item, terms in items]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,17 +173,14 @@ def search(index: DataFrame, items: list[tuple[str | None, np.ndarray]], width:
                 segment, sizes = Segment(row["counts"], row["places"]), np.array(row["sizes"], np.int64)
                 starts = np.cumsum(sizes + gap) - sizes - gap
                 spans, exact, near = ([set() for _ in sizes] for _ in range(3))
-                for item, terms in items:
+                for item, terms, rare, need in items:
                     for length, begins in segment.windows(terms, width):
                         for doc, begin in zip(np.searchsorted(starts, begins, "right") - 1, begins):
                             first = int(begin - starts[doc])
                             spans[doc].add((first, first + length - 1))
                             exact[doc].add(item)
-                    rare = _rarest(segment.counts, terms, near_words)
-                    if segment.counts[rare[rare >= 0]].all():
-                        # A document may have lost the words before the rarest ones.
-                        for doc in np.searchsorted(starts, segment.phrase(rare, slack) + slack, "right") - 1:
-                            near[max(doc, 0)].add(item)
+                    for doc in segment.near(rare, need, slack, starts, starts + sizes - 1):
+                        near[doc].add(item)
                 columns = [[row["segment"]] * len(sizes), range(len(sizes)), row["doc_ids"], sizes]
                 columns += [[joined(s) for s in spans], [list(x - {None}) for x in exact], [list(x - {None}) for x in near]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
@@ -184,7 +223,7 @@ def find_benchmark_texts(
     for block in range(blocks):  # one pass over the stored index for each
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         numbered = [(r["item_id"], np.array([terms[w] for w in words(r["text"].encode())], np.int64)) for r in rows]
-        matches = search(index, [(i, t) for i, t in numbered if len(t)], width, near_words, slack)
+        matches = search(index, [(i, t) for i, t in numbered if len(t)], len(terms), width, near_words, slack)
         found = matches if found is None else found.unionByName(matches)
     if blocks > 1:
         lists = [F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items", "near")]

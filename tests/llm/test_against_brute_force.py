@@ -94,6 +94,20 @@ def test_benchmark_spans(spark, docs):
         assert (r["n_hit"], r["items"]) == (len(hit), sorted(names))
 
 
+def test_edited_benchmark_copies(spark):
+    rng = random.Random(8)
+    item = [f"w{i}" for i in range(45)]
+    edited = [f"n{i}" if i % 9 == 4 else w for i, w in enumerate(item)]
+    # Other documents hold the replaced words, more or less often.
+    rows = [(0, edited), (1, item[:22]), (2, item[22:])] + [(i, [rng.choice(item) for _ in range(30)]) for i in range(3, 40)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = [
+        {r["doc_id"]: r["near"] for r in decontamination.find_benchmark_texts(docs.repartition(n, "doc_id"), items).collect()} for n in (1, 40)
+    ]
+    assert found[0] == found[1] and found[0][0] == ["1"]
+
+
 def test_full_text_index():
     rng = np.random.default_rng(1)
     for _ in range(60):
