@@ -7,7 +7,9 @@ next word, moved by its distance in the phrase, are intersected with what is lef
 Most phrases fall away after one or two short lists.
 
 Documents stay where they are; each segment is searched for all benchmark texts.
-Benchmarks of any size are searched in blocks against the same stored index.
+Large benchmarks are searched in blocks against the same stored index. All blocks
+share one vocabulary, which holds at most 5,000,000 different words; a benchmark
+with more raises an error and has to be searched in parts.
 """
 
 from __future__ import annotations
