@@ -5,7 +5,8 @@ together and any two neighbouring runs hold a fair mix. The hash's leading bits
 cut this order into short runs, the atoms. The order is then cut into contiguous
 shards so that the largest shard is as small as possible: a binary search over
 the capacity, where each candidate is checked greedily by filling one shard after
-the other.
+the other. An atom that alone reaches this capacity gets a shard of its own, and
+what stands before and after it is cut in the same way into the other shards.
 """
 
 from __future__ import annotations
@@ -51,6 +52,28 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
     return _ends(before, high, shards) or []
 
 
+def balanced_cuts(sizes: list[int], shards: int) -> list[int]:
+    """As ``minimax_cuts``, but a single large size does not let the other runs grow up to it."""
+    cuts = minimax_cuts(sizes, shards)
+    large = max(range(len(sizes)), key=sizes.__getitem__, default=0)
+    if shards < 3 or not sizes or max(sum(sizes[a:b]) for a, b in zip([0, *cuts], cuts)) > sizes[large]:
+        return cuts
+    sides = [[0, *accumulate(side)] for side in (sizes[:large], sizes[large + 1 :])]
+
+    def needed(capacity: int) -> list[int] | None:
+        """Shards for each side, or None if there are too few."""
+        ends = [_ends(side, capacity, shards) for side in sides]
+        return None if None in ends or sum(map(len, ends)) >= shards else [len(e) for e in ends]
+
+    low, high = 0, sizes[large]
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if needed(middle) is None else (low, middle)
+    earlier = needed(high)[0]
+    later = balanced_cuts(sizes[large + 1 :], shards - 1 - earlier)
+    return [*balanced_cuts(sizes[:large], earlier), large + 1, *(large + 1 + end for end in later)]
+
+
 def _atom(text: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(text), 64 - ATOM_BITS).cast("int")
 
@@ -64,7 +87,7 @@ def shard_column(docs: DataFrame, shards: int = 8) -> Column:
     text = F.coalesce(docs["text"], F.lit(""))
     atoms = docs.select(_atom(text).alias("atom"), (F.octet_length(text) + 1).alias("size"))
     totals = sorted(atoms.groupBy("atom").agg(F.sum("size").alias("size")).collect())
-    cuts = minimax_cuts([r["size"] for r in totals], shards)
+    cuts = balanced_cuts([r["size"] for r in totals], shards)
     firsts = [totals[end]["atom"] for end in cuts if end < len(totals)]
     return reduce(add, [(_atom(text) >= first).cast("int") for first in firsts], F.lit(0))
 
@@ -75,7 +98,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32``,
     ``shard`` and ``slot``, which counts from 0 without gaps within a shard. A NULL
     text counts as empty. Documents with equal texts share a shard, so a text whose
-    copies outweigh an even share makes its shard larger than the others.
+    copies outweigh an even share makes its shard larger than the others, which stay near equal.
     """
     text = F.coalesce(docs["text"], F.lit(""))
     placed = docs.select(

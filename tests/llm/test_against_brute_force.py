@@ -9,7 +9,7 @@ import pytest
 from razao.llm import decontamination, linededup, packing, simhash, substrings
 from razao.llm.components import spanning_links
 from razao.llm.fmindex import FMIndex
-from razao.llm.sharding import minimax_cuts
+from razao.llm.sharding import balanced_cuts, minimax_cuts
 from razao.llm.tokens import CachedEncoder
 
 
@@ -145,6 +145,16 @@ def test_smallest_capacity():
     assert minimax_cuts([], 3) == []
 
 
+def test_one_large_group_leaves_the_other_shards_equal():
+    for at in (0, 270, 400, 599):
+        sizes = [1] * 600
+        sizes.insert(at, 300)
+        ends = balanced_cuts(sizes, 8)
+        rest = sorted(sum(sizes[a:b]) for a, b in zip([0, *ends], ends))
+        assert len(rest) == 8 and rest.pop() == 300 and rest[-1] <= 100 and rest[0] >= 1
+    assert balanced_cuts([7, 2, 5, 10, 8], 2) == [3, 5] and balanced_cuts([], 3) == []
+
+
 def test_spanning_links_connect_groups():
     a, b = spanning_links(5, [(np.array([3, 1]), np.array([4, 4]))])
     assert sorted(zip(a.tolist(), b.tolist())) == [(3, 1), (4, 1)]
