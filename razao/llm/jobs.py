@@ -19,10 +19,12 @@ from razao.llm import (
     licences,
     linededup,
     packing,
+    pieces,
     sharding,
     simhash,
     substrings,
     toxicity,
+    whitening,
 )
 
 
@@ -35,6 +37,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_path() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents to keep, by their likeness to those labelled as good."""
     return importance.importance_resampling(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
@@ -106,3 +113,34 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """A place for every document in training sequences of 2,048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_path(), capacity=2048)
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, one row for each, and how exact they are.
+
+    ``deviation`` is NULL where the exact sum is too large for a bigint.
+    """
+    whitened, fit = whitening.whiten_vectors(_table(spark, folder, "embeddings"), components=32, scale=64)
+    shares = F.array(*[F.lit(float(v / fit.total)) for v in fit.values]).cast("array<double>")
+    return whitened.select(
+        "vec_id", F.expr("try_cast(deviation AS BIGINT)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fit.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("at")].alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """How many SentencePiece ids every document has, and hashes of the ids and of the text decoded from them."""
+    encoded = pieces.encode_texts(_table(spark, folder, "documents"), piece_model_path())
+    return pieces.decode_ids(encoded, piece_model_path()).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
