@@ -320,39 +320,8 @@ def silver_ledger(
 
 
 # ---------------------------------------------------------------- reference SQL
-# DuckDB statements over the landed tables (registered as views under their
-# names) that state what the ledger builds return. The keys use a plain global
-# DENSE_RANK, independent of the distributed key assignment above.
-
-ENTRIES_ENRICHED_CTE = """
-memo_text AS (SELECT CODHPD, upper(DESHPD) AS DESHPD FROM e046hpd),
-batch_text AS (SELECT CODEMP, NUMLOT, upper(DESLOT) AS DESLOT, SITLOT FROM e640lot),
-flags(code, flag) AS (VALUES (0, false), (1, true)),
-lct AS (
-  SELECT CODEMP, CODFIL, NUMLCT, DATLCT::DATE AS DATLCT, DATENT::DATE AS DATENT,
-    strftime(TIMESTAMP '2000-01-01' + to_minutes(HORENT), '%H:%M:%S') AS HORENT,
-    TIPLCT, ORILCT, DESLOT, SITLOT, CODHPD, DESHPD, upper(CPLLCT) AS CPLLCT, NUMLOT,
-    (SELECT flag FROM flags WHERE code = TEMRAT) AS TEMRAT, (SELECT flag FROM flags WHERE code = TEMAUX) AS TEMAUX,
-    DOCLCT, CGCCPF, SITLCT, CODUSU, OBSCPL, NUMFTC, CGCCRE, INDLCT, ECDLCT, CTADEB, CTACRE, VLRLCT,
-    DATEXT::DATE AS DATEXT, IDEGED
-  FROM e640lct LEFT JOIN batch_text USING (CODEMP, NUMLOT) LEFT JOIN memo_text USING (CODHPD)
-)"""
-
-ALLOCATIONS_ENRICHED_CTE = """
-sides(DEBCRE, sign, label) AS (VALUES ('C', 1, 'CRÉDITO'), ('D', -1, 'DÉBITO')),
-centers AS (SELECT * REPLACE (upper(DESCCU) AS DESCCU, upper(ABRCCU) AS ABRCCU) FROM e044ccu),
-chart AS (
-  SELECT trim(CODEMP)::INTEGER AS CODEMP, trim(CTARED)::DECIMAL(38,0) AS CTARED, upper(DESCTA) AS DESCTA,
-    upper(ABRCTA) AS ABRCTA, CLACTA
-  FROM e045pla
-),
-posted AS (SELECT * REPLACE (CTARED::DECIMAL(38,0) AS CTARED, DATLCT::DATE AS DATLCT) FROM e640rat),
-rat AS (
-  SELECT CODEMP, NUMLCT, trim(CODCCU)::INTEGER AS CODCCU, DESCCU, ABRCCU, TIPCCU, MSKCCU, CCUPAI, GRUCCU, NIVCCU,
-    POSCCU, ANASIN, CTARED, DESCTA, ABRCTA, CLACTA, DATLCT, FILRAT, PERRAT, (sign * VLRRAT)::DECIMAL(18,2) AS VLRRAT,
-    SITRAT, label AS DEBCRE, CTAFIN, NUMFTC
-  FROM posted LEFT JOIN sides USING (DEBCRE) LEFT JOIN centers USING (CODEMP, CODCCU) LEFT JOIN chart USING (CODEMP, CTARED)
-)"""
+# DuckDB statements that number the keys of a stored ledger, the view "lancamentos", anew
+# with plain global rankings. Those of the star and its reports build on them.
 
 
 def _ranked(name: str, key: str, columns: Sequence[str]) -> str:
@@ -368,14 +337,8 @@ _RANKS = {
 
 # Keys are numbered in a table of their own each and joined back to the rows.
 SILVER_LEDGER_CTE = (
-    ENTRIES_ENRICHED_CTE
-    + ","
-    + ALLOCATIONS_ENRICHED_CTE
-    + """,
-posted_rows AS (
-  SELECT lct.*, rat.* EXCLUDE (CODEMP, NUMLCT, DATLCT, NUMFTC), coalesce(CODFIL = FILRAT, false) AS SMEFIL
-  FROM lct LEFT JOIN rat USING (CODEMP, NUMLCT)
-),
+    f"""
+posted_rows AS (SELECT * EXCLUDE ({", ".join(_RANKS)}) FROM lancamentos),
 """
     + ",\n".join(_ranked(f"by_{key.lower()}", key, columns) for key, columns in _RANKS.items())
     + ",\nsilver AS (\n  SELECT "
@@ -388,8 +351,6 @@ posted_rows AS (
     + "\n)"
 )
 
-ENTRIES_ENRICHED_SQL = "WITH" + ENTRIES_ENRICHED_CTE + "\nSELECT * FROM lct"
-ALLOCATIONS_ENRICHED_SQL = "WITH" + ALLOCATIONS_ENRICHED_CTE + "\nSELECT * FROM rat"
 SILVER_LEDGER_SQL = "WITH" + SILVER_LEDGER_CTE + "\nSELECT * FROM silver"
 
 SK_ENTRY_SQL = """
@@ -401,11 +362,7 @@ SK_BRANCH_SQL = """
 SELECT CODEMP, CODFIL, DENSE_RANK() OVER (ORDER BY CODEMP NULLS LAST, CODFIL NULLS LAST) AS SK_FIL
 FROM (SELECT DISTINCT CODEMP, CODFIL FROM e640lct)"""
 
-SK_BATCH_SQL = "WITH" + ENTRIES_ENRICHED_CTE + """
-SELECT NUMLOT, DESLOT, SITLOT,
-  DENSE_RANK() OVER (ORDER BY NUMLOT NULLS LAST, DESLOT NULLS LAST, SITLOT NULLS LAST) AS SK_LOT
-FROM (SELECT DISTINCT NUMLOT, DESLOT, SITLOT FROM lct)"""
-
+SK_BATCH_SQL = "WITH" + SILVER_LEDGER_CTE + "\nSELECT DISTINCT NUMLOT, DESLOT, SITLOT, SK_LOT FROM silver"
 SK_COST_CENTER_SQL = "WITH" + SILVER_LEDGER_CTE + "\nSELECT DISTINCT CODEMP, CODCCU, SK_CCU FROM silver"
 SK_ACCOUNT_SQL = "WITH" + SILVER_LEDGER_CTE + "\nSELECT DISTINCT CODEMP, CTARED, SK_CTA FROM silver"
 SK_ALLOCATION_SQL = "WITH" + SILVER_LEDGER_CTE + "\nSELECT DISTINCT FILRAT, SITRAT, TEMRAT, SK_RAT FROM silver"

@@ -1,5 +1,6 @@
 """The hand-built ledger: silver rows, gold counts, totals and the planted failures."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -32,6 +33,43 @@ def test_silver_rows(spark):
     assert s.silver.silver.columns == ledger.LEDGER_COLUMNS
 
 
+def _filled(row):
+    """The columns of a row that hold a value, dates as text."""
+    return {c: str(v) if isinstance(v, dt.date) else v for c, v in row.asDict().items() if v is not None}
+
+
+def test_enriched_entries(spark):
+    b = golden_bronze(spark)
+    rows = ledger.entries_enriched(b.entries, b.batches, b.memos)
+    assert rows.columns == ledger.ENTRY_COLUMNS
+    same = {"TIPLCT": 1, "ORILCT": "CTB", "SITLCT": 1, "VLRLCT": Decimal("100.00")}
+    paid = {"CODHPD": 1, "DESHPD": "PAGAMENTO"}
+    batch = {"NUMLOT": 10, "DESLOT": "PROVISÃO", "SITLOT": 2}
+    assert sorted(map(_filled, rows.collect()), key=lambda r: r["DATLCT"]) == [
+        same | paid | batch | {"CODEMP": 1, "CODFIL": 1, "NUMLCT": 100, "DATLCT": "2023-12-31", "HORENT": "01:30:00", "TEMRAT": True},
+        same | batch | {"CODEMP": 1, "CODFIL": 2, "NUMLCT": 101, "DATLCT": "2024-01-01", "HORENT": "23:59:00", "CODHPD": 9, "TEMRAT": False},
+        same | paid | {"CODEMP": 2, "CODFIL": 1, "NUMLCT": 100, "DATLCT": "2024-02-29", "NUMLOT": 11},
+    ]
+
+
+def test_enriched_allocations(spark):
+    b = golden_bronze(spark)
+    rows = ledger.allocations_enriched(b.allocations, b.cost_centers, b.accounts)
+    assert rows.columns[:3] == ["CODEMP", "NUMLCT", "CODCCU"] and len(rows.columns) == 24
+    D = Decimal
+    debit, credit = {"SITRAT": 2, "DEBCRE": "DÉBITO"}, {"FILRAT": 1, "PERRAT": D("100.0000"), "DEBCRE": "CRÉDITO"}
+    sales = {"CODEMP": 1, "NUMLCT": 100, "CODCCU": 10, "DESCCU": "VENDAS", "CTARED": D(500), "DESCTA": "CAIXA", "FILRAT": 1, "PERRAT": D("25.0000"), "VLRRAT": D("-25.00")}
+    expected = [
+        sales | debit,
+        sales | debit,
+        debit | {"CODEMP": 1, "NUMLCT": 100, "CODCCU": 9, "DESCCU": "OFICINA", "CTARED": D(501), "FILRAT": 2, "PERRAT": D("50.0000"), "VLRRAT": D("-50.00")},
+        credit | {"CODEMP": 2, "NUMLCT": 100, "CODCCU": 10, "CTARED": D(500), "DESCTA": "BANCOS", "VLRRAT": D("70.10"), "SITRAT": 2},
+        credit | {"CODEMP": 1, "NUMLCT": 999, "CODCCU": 1, "CTARED": D(400), "VLRRAT": D("5.00"), "SITRAT": 1},
+    ]
+    found = [sorted(_filled(r).items()) for r in rows.collect()]
+    assert sorted(found) == sorted(sorted(r.items()) for r in expected)
+
+
 def test_gold_counts_and_totals(spark):
     s = _star(spark)
     counts = {name: df.count() for name, df in s.dims.items()}

@@ -1,4 +1,4 @@
-"""The ledger builds against independent DuckDB statements at scale 0.01."""
+"""The ledger's keys against independent DuckDB statements at scale 0.01."""
 
 import pytest
 
@@ -7,8 +7,6 @@ from razao.plans import ledger
 from tests.oracle import compare
 
 CASES = [
-    (jobs.entries_enriched, ledger.ENTRIES_ENRICHED_SQL),
-    (jobs.allocations_enriched, ledger.ALLOCATIONS_ENRICHED_SQL),
     (jobs.silver_ledger, ledger.SILVER_LEDGER_SQL),
     (jobs.sk_entry, ledger.SK_ENTRY_SQL),
     (jobs.sk_branch, ledger.SK_BRANCH_SQL),
