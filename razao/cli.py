@@ -1,6 +1,7 @@
 """Command-line entry point: run one job and write its result.
 
     python -m razao warehouse_refresh /data/erp --root /lake/warehouse
+    python -m razao warehouse_refresh jdbc:postgresql://erp/db --connection erp.json --root /lake/warehouse
     python -m razao trial_balance /data/erp --output /lake/reports/trial_balance
 
 Under spark-submit, submit a script that calls ``razao.cli.main()`` and ship
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -37,7 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="razao", description="Run one warehouse job.")
     parser.add_argument("job", choices=sorted(registry))
-    parser.add_argument("folder", help="folder holding the landed tables as <name>.parquet")
+    parser.add_argument("folder", help="folder holding the landed tables as <name>.parquet; for the refresh also a database URL")
+    parser.add_argument("--connection", help="JSON file with the database's connection settings, such as user and password")
     parser.add_argument("--root", help="warehouse root for jobs that land or publish tables")
     parser.add_argument("--output", help="write the result here as Parquet (default: show it)")
     parser.add_argument("--strict", action="store_true", help="fail the refresh on any key violation")
@@ -51,6 +54,9 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["root"] = args.root
     if args.strict and "strict" in params:
         kwargs["strict"] = True
+    if args.connection and "connection" in params:
+        with open(args.connection) as settings:
+            kwargs["connection"] = json.load(settings)
     result = fn(spark, args.folder, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

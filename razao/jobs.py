@@ -18,6 +18,7 @@ from razao.plans import analytics, approx, audit, bank, checks, cost_centers, jo
 from razao.plans.warehouse import build_silver, build_star
 from razao.session import scratch_path
 from razao.sources import jdbc, layers, replication
+from razao.sources.erp import DERBY, DatabaseSource, Dialect
 from razao.sources.replication import parquet_source
 from razao.sources.schemas import SCHEMAS
 from razao.sources.tables import Bronze, stream_path, table_path
@@ -174,9 +175,20 @@ def _landing_root(spark: SparkSession) -> str:
     return scratch_path(spark, "warehouse")
 
 
-def warehouse_refresh(spark: SparkSession, folder: str, root: str | None = None, strict: bool = False) -> DataFrame:
-    """Nightly run into ``root`` (a fresh folder under the shared folder by default)."""
-    return refresh.warehouse_refresh(spark, parquet_source(spark, folder), root or _landing_root(spark), strict)
+def warehouse_refresh(
+    spark: SparkSession, folder: str, root: str | None = None, strict: bool = False, connection: dict[str, str] | None = None
+) -> DataFrame:
+    """Nightly run into ``root`` (a fresh folder under the shared folder by default).
+
+    ``folder`` holds the extracts, or is the URL (``jdbc:...``) of the ERP's database, which
+    ``connection`` has the settings for, such as user and password.
+    """
+    if folder.startswith("jdbc:"):
+        dialect = DERBY if folder.startswith("jdbc:derby:") else Dialect()
+        source = DatabaseSource(spark, folder, connection, dialect=dialect)
+    else:
+        source = parquet_source(spark, folder)
+    return refresh.warehouse_refresh(spark, source, root or _landing_root(spark), strict)
 
 
 def catalog_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

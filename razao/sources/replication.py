@@ -12,37 +12,37 @@ replication column, the row key and how a batch replaces target rows:
 * ``latest``: the key identifies a versioned row; per key the row with the
   greatest replication value wins, whatever order batches arrive in.
 
-Incremental runs read ``replication column >= bookmark - look-back`` (``>=``:
-rows added later on the bookmark's own day are not lost; the look-back covers
-most back-dated postings). The filter is a plain predicate, so Spark pushes it
-into the Parquet or JDBC scan. Rows that it leaves out but the target lacks,
-however old or undated, are found by counting the rows of each key on both
-sides, which reads the key columns only. A run with no bookmark is a full load,
-and so is each run of a table without row keys, whose changed rows could not be
-told from new ones.
-
-Every changed table is published as a new version (see ``razao.sources.layers``), which
-writes only the months that hold a changed row; a run without changes writes nothing,
-and its bookmark is advanced only after that write succeeded, so a run that
-stops half-way is simply repeated: replacing by key makes it idempotent.
+An incremental run reads the months of the replication column that differ from what the
+last run saw, however old they are. It knows them without moving rows: an unchanged list
+of files needs no reading at all, and otherwise each month's number of rows and sum of
+hashes are compared with those noted then (a database computes its own summaries, see
+``razao.sources.erp``). The months are plain date ranges, so Spark pushes them into the
+Parquet or JDBC scan. Tables without row keys get their changed months replaced as a whole.
+
+Every changed table is published as a new version (see ``razao.sources.layers``). Only stored
+folders whose range of keys meets the batch's are read for the merge, and only the months
+that hold a changed row are written; a run without changes writes no table. The bookmark,
+the greatest replication value landed, and the summaries are stored only after that write
+succeeded, so a run that stops half-way is simply repeated: replacing by key makes it idempotent.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import threading
 from concurrent.futures import ThreadPoolExecutor, wait
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from razao.operators.keys import join_null_safe, pin
 from razao.plans.bank import latest_versions
 from razao.sources.layers import (
     PART,
-    current_paths,
+    current_folders,
+    overlapping,
+    part_ranges,
     publish_parts,
     publish_table,
     publish_table_stats,
@@ -50,6 +50,7 @@ from razao.sources.layers import (
     read_layer_table_if_any,
 )
 from razao.sources.schemas import ROW_KEYS
+from razao.sources.tables import Bronze, read_table, table_path
 
 STATE_LAYER = "state"
 BOOKMARKS = "bookmarks"
@@ -65,23 +66,24 @@ class TableSpec:
     replication_key: str | None = None
     row_keys: tuple[str, ...] = ()
     replace: str = "row"  # "row", "group" or "latest"
-    lookback_days: int = 0
-    by_month: bool = False  # stored in one folder per month of the replication key
+    stored_by: str | None = None  # date column of which each month is stored in a folder of its own
+    range_key: str | None = None  # key column whose range is noted for each folder
 
     def __post_init__(self):
         if self.mode not in ("full", "incremental"):
             raise ValueError(f"{self.name}: unknown mode {self.mode!r}")
         if self.mode == "incremental" and not self.replication_key:
             raise ValueError(f"{self.name}: incremental needs a replication key")
+        if self.mode == "incremental" and not self.row_keys and self.stored_by != self.replication_key:
+            raise ValueError(f"{self.name}: without row keys it must be stored by its replication key")
         if self.replace not in ("row", "group", "latest"):
             raise ValueError(f"{self.name}: unknown replace strategy {self.replace!r}")
 
 
 # The ERP tables the ledger uses, plus the bank movements, with their landing modes.
-# Entries are mostly keyed in within four months of their posting date, hence the look-back.
 LEDGER_SPECS: tuple[TableSpec, ...] = (
-    TableSpec("e640lct", "incremental", "DATLCT", ROW_KEYS["e640lct"], "row", lookback_days=150, by_month=True),
-    TableSpec("e640rat", "incremental", "DATLCT", ROW_KEYS["e640rat"], "group", lookback_days=150, by_month=True),
+    TableSpec("e640lct", "incremental", "DATLCT", ROW_KEYS["e640lct"], "row", "DATLCT", "NUMLCT"),
+    TableSpec("e640rat", "incremental", "DATLCT", ROW_KEYS["e640rat"], "group", "DATLCT", "NUMLCT"),
     TableSpec("e640lot", "full"),
     TableSpec("e046hpd", "full"),
     TableSpec("e044ccu", "incremental", "DATALT", ROW_KEYS["e044ccu"], "row"),
@@ -89,7 +91,7 @@ LEDGER_SPECS: tuple[TableSpec, ...] = (
     TableSpec("e070fil", "full"),
     TableSpec("e070emp", "full"),
 )
-MOVEMENT_SPEC = TableSpec("e600mcc", "incremental", "DATGER", ROW_KEYS["e600mcc"], "latest", by_month=True)
+MOVEMENT_SPEC = TableSpec("e600mcc", "incremental", "DATGER", ROW_KEYS["e600mcc"], "latest", "DATMOV", "DATMOV")
 CATALOG_SPECS: tuple[TableSpec, ...] = LEDGER_SPECS + (MOVEMENT_SPEC,)
 
 SPECS_BY_NAME = {s.name: s for s in CATALOG_SPECS}
@@ -99,43 +101,84 @@ SPECS_BY_NAME = {s.name: s for s in CATALOG_SPECS}
 
 
 def read_bookmarks(spark: SparkSession, root: str) -> DataFrame:
-    """The state table: one row per incremental table (TABELA, COLUNA, MARCA)."""
+    """One row per landed incremental table: TABELA, COLUNA (its replication column) and MARCA."""
     state = read_layer_table_if_any(spark, root, STATE_LAYER, BOOKMARKS)
-    return spark.createDataFrame([], BOOKMARK_SCHEMA) if state is None else state
+    state = spark.createDataFrame([], STATE_SCHEMA) if state is None else state
+    return state.where("COLUNA is not null and MARCA is not null").select("TABELA", "COLUNA", "MARCA")
 
 
-BOOKMARK_SCHEMA = "TABELA string, COLUNA string, MARCA timestamp_ntz"
+# ARQUIVOS and MESES tell what the source held: its list of files and each month's rows.
+STATE_SCHEMA = "TABELA string, COLUNA string, MARCA timestamp_ntz, ARQUIVOS string, MESES map<string, string>"
 
 
-def _marks(spark: SparkSession, root: str) -> dict[str, tuple[str, object]]:
-    """All bookmarks as {table: (column, mark)}; the state holds one row per incremental table."""
-    return {r["TABELA"]: (r["COLUNA"], r["MARCA"]) for r in read_bookmarks(spark, root).collect()}
-
-
-def bookmark_of(spark: SparkSession, root: str, table: str):
-    return _marks(spark, root).get(table, (None, None))[1]
+def _states(spark: SparkSession, root: str) -> dict[str, dict]:
+    """What is noted of each landed table; as many rows as there are tables."""
+    state = read_layer_table_if_any(spark, root, STATE_LAYER, BOOKMARKS)
+    return {} if state is None else {r["TABELA"]: r.asDict() for r in state.collect()}
 
 
 _STATE_LOCK = threading.Lock()
 
 
-def advance_bookmark(spark: SparkSession, root: str, table: str, column: str, mark, anew: bool = False) -> None:
-    """Store max(old, new) as the table's mark; it decreases only if set ``anew``.
+def _note(spark: SparkSession, root: str, table: str, column: str | None, mark, files: str | None, months: dict, anew: bool) -> None:
+    """Note what was landed of a table. The mark decreases only if set ``anew``.
 
     The state is read, changed and published as a new version under a lock,
     so tables landing concurrently in this application never lose each
     other's marks.
     """
-    if mark is None and not anew:
-        return
     with _STATE_LOCK:
-        marks = _marks(spark, root)
-        old = marks.get(table, (None, None))[1]
-        if old == mark or (old is not None and not anew and old >= mark):
-            return
-        marks[table] = (column, mark)
-        rows = [(t, c, m) for t, (c, m) in sorted(marks.items())]
-        publish_table(spark.createDataFrame(rows, BOOKMARK_SCHEMA).coalesce(1), root, STATE_LAYER, BOOKMARKS)
+        states = _states(spark, root)
+        old = states.get(table)
+        if old and not anew:
+            mark = max((m for m in (old["MARCA"], mark) if m is not None), default=None)
+            months = (old["MESES"] or {}) | months
+        states[table] = {"TABELA": table, "COLUNA": column, "MARCA": mark, "ARQUIVOS": files, "MESES": months}
+        if states[table] != old:
+            rows = [tuple(r.values()) for _, r in sorted(states.items())]
+            publish_table(spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1), root, STATE_LAYER, BOOKMARKS)
+
+
+# ------------------------------------------------------------------ finding changes
+
+
+def month_of(column: str) -> Column:
+    """The month of a date as text, such as m2024-10; m- without a date."""
+    return F.concat(F.lit("m"), F.coalesce(F.substring(F.col(column).cast("string"), 1, 7), F.lit("-")))
+
+
+def _content(rows: DataFrame) -> list[Column]:
+    """Aggregates that differ if the rows do: their number and the sums of two hashes."""
+    columns = sorted(rows.columns)
+    # Hashes pass over NULLs, so which columns are NULL is hashed as well.
+    values = [*columns, F.array(*[F.col(c).isNull() for c in columns])]
+    return [F.count(F.lit(1)), *[F.sum(h(*values).cast("decimal(28,0)")) for h in (F.xxhash64, F.hash)]]
+
+
+def month_summaries(rows: DataFrame, column: str) -> dict[str, str]:
+    """For each month of a date column a summary of its rows, which only partial sums are shuffled for."""
+    summary = F.concat_ws(" ", *[c.cast("string") for c in _content(rows)])
+    return {r[0]: r[1] for r in rows.groupBy(month_of(column)).agg(summary).collect()}
+
+
+def in_months(column: str, months: Iterable[str]) -> Column:
+    """Rows of these months, as few plain date ranges that a source can apply itself."""
+    months, found = set(months), F.lit(False)
+    if "m-" in months:
+        found = F.col(column).isNull()
+
+    def next_month(month: str) -> str:
+        year, number = int(month[1:5]), int(month[6:8])
+        return f"m{year + number // 12:04d}-{number % 12 + 1:02d}"
+
+    follows = {next_month(m) for m in months - {"m-"}}
+    for start in sorted(months - follows - {"m-"}):
+        end = next_month(start)
+        while end in months:
+            end = next_month(end)
+        low, high = (F.lit(f"{m[1:]}-01").cast("timestamp_ntz") for m in (start, end))
+        found |= (F.col(column) >= low) & (F.col(column) < high)
+    return found
 
 
 # ------------------------------------------------------------------ replacing rows
@@ -167,11 +210,7 @@ def _changed_keys(fresh: DataFrame, target: DataFrame, keys: list[str]) -> DataF
     """Keys whose rows differ, by the number of rows and the sum of two hashes of each."""
 
     def summed(rows: DataFrame, name: str) -> DataFrame:
-        columns = sorted(rows.columns)
-        # Hashes pass over NULLs, so which columns are NULL is hashed as well.
-        values = [*columns, F.array(*[F.col(c).isNull() for c in columns])]
-        sums = [F.sum(h(*values).cast("decimal(28,0)")) for h in (F.xxhash64, F.hash)]
-        return rows.groupBy(*keys).agg(F.struct(F.count(F.lit(1)), *sums).alias(name))
+        return rows.groupBy(*keys).agg(F.struct(*_content(rows)).alias(name))
 
     both = join_null_safe(summed(fresh, "_fresh"), summed(target, "_stored"), keys, "left")
     return both.where(~F.col("_fresh").eqNullSafe(F.col("_stored"))).select(*keys)
@@ -182,51 +221,47 @@ def merge_batch(
 ) -> tuple[DataFrame, object]:
     """Bring bronze up to date with a batch; return the table and the greatest replication value written.
 
-    Only the parts of the table that hold a changed row are written, and nothing is
-    written if there is none. With ``anew`` the batch is the whole table.
+    Only the parts of the table whose keys the batch can hold are read, only those with a
+    changed row are written, and nothing is written if there is none. With ``anew`` the
+    batch is the whole table. Without row keys it holds all rows of its months.
     """
-    keys, column = list(spec.row_keys), F.col(spec.replication_key)
-    month = F.concat(F.lit("m"), F.coalesce(F.substring(column.cast("string"), 1, 7), F.lit("-")))
-    part = month if spec.by_month else F.lit("all")
-    observe = {"mark": F.max(column)}
-    folders = [] if anew else current_paths(spark, root, BRONZE, spec.name)
+    keys, observe = list(spec.row_keys), {"mark": F.max(spec.replication_key)}
+    part = month_of(spec.stored_by) if spec.stored_by else F.lit("all")
+    folders = {} if anew else current_folders(spark, root, BRONZE, spec.name)
     if not folders:
-        rows, kept = _as_landed(None, batch, source, spec), []
+        rows, kept = _as_landed(None, batch, source, spec), {}
         if batch.isEmpty():
             landed, metrics = publish_table_stats(rows, root, BRONZE, spec.name, observe=observe)
             return landed, metrics["mark"]
     else:
-        target = spark.read.schema(source.schema).parquet(*folders)
-        fresh = _as_landed(target, batch, source, spec)
         # Written once, since the source may change between two readings.
-        fresh = pin(join_null_safe(fresh, _changed_keys(fresh, target, keys), keys, "left_semi"), "changed")
-        if fresh.isEmpty():
-            return target, None
-        changed = fresh.select(*keys).distinct()
-        replaced = join_null_safe(target, changed, keys, "left_semi")
-        # As many values as there are months at most.
-        touched = {f"{PART}={r[0]}" for r in fresh.select(part).union(replaced.select(part)).distinct().collect()}
-        kept = [f for f in folders if (last := f.rsplit("/", 1)[1]).startswith(f"{PART}=") and last not in touched]
+        batch = pin(batch, "batch")
+        ranges = part_ranges(batch, part, spec.range_key)
+        if keys:
+            near = overlapping(folders, ranges.values())
+            target = spark.read.schema(source.schema).parquet(*near) if near else spark.createDataFrame([], source.schema)
+            fresh = _as_landed(target, batch, source, spec)
+            fresh = pin(join_null_safe(fresh, _changed_keys(fresh, target, keys), keys, "left_semi"), "changed")
+            replaced = join_null_safe(target, fresh.select(*keys).distinct(), keys, "left_semi")
+            # As many values as there are months at most.
+            touched = {r[0] for r in fresh.select(part).union(replaced.select(part)).distinct().collect()}
+        else:
+            fresh, touched = batch, set(ranges)
+        if not touched:
+            return spark.read.schema(source.schema).parquet(*folders), None
+
+        def stays(folder: str) -> bool:
+            name, _, value = folder.rsplit("/", 1)[1].partition("=")
+            return name == PART and value not in touched
+
+        kept = {f: r for f, r in folders.items() if stays(f)}
         reread, rows = [f for f in folders if f not in kept], fresh
-        if reread:
+        if keys and reread:
             rows = delete_insert(spark.read.schema(source.schema).parquet(*reread), fresh, keys)
-    landed, metrics = publish_parts(rows, part, root, BRONZE, spec.name, kept, observe)
+    landed, metrics = publish_parts(rows, part, root, BRONZE, spec.name, kept, observe, spec.range_key)
     return landed, metrics["mark"]
 
 
-def missed_keys(source: DataFrame, target: DataFrame, spec: TableSpec) -> DataFrame:
-    """Keys of which the source holds more or fewer rows than the target, or the target none."""
-    keys = list(spec.row_keys)
-
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-    both = join_null_safe(counted(source, "_source"), counted(target, "_target"), keys, "left")
-    # Only groups keep repeated rows, so only there does the number of rows tell more.
-    differs = F.col("_target").isNull() | (F.lit(spec.replace == "group") & (F.col("_source") != F.col("_target")))
-    return both.where(differs).select(*keys)
-
-
 # ------------------------------------------------------------------ landing
 
 
@@ -257,25 +292,26 @@ def land_table_stats(
     deleted at the source disappear, and the bookmark is set anew, even if lower.
     """
     src = source(spec.name)
+    known = {} if reload else _states(spark, root).get(spec.name, {})
+    files = source.files(spec.name) if hasattr(source, "files") else None
+    landed = None if reload else read_layer_table_if_any(spark, root, BRONZE, spec.name)
+    if landed is not None and files and files == known.get("ARQUIVOS"):
+        return landed, landed.count()
     if spec.mode == "full":
         landed, metrics = publish_table_stats(src, root, BRONZE, spec.name)
+        if files:
+            _note(spark, root, spec.name, None, None, files, {}, anew=True)
         return landed, metrics["rows"]
 
-    mark = bookmark_of(spark, root, spec.name)
-    folders = current_paths(spark, root, BRONZE, spec.name)
-    anew = reload or mark is None or not folders or not spec.row_keys
-    batch = src
-    if not anew:
-        since = mark - dt.timedelta(days=spec.lookback_days)
-        target = spark.read.schema(src.schema).parquet(*folders)
-        # As text the mark has no time zone that a session could shift it by.
-        recent = F.col(spec.replication_key) >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
-        missed = join_null_safe(src, missed_keys(src, target, spec), list(spec.row_keys), "left_semi")
-        batch = src.where(recent).unionByName(missed.where(~F.coalesce(recent, F.lit(False))))
-    # The new mark is the greatest landed value, observed during the write and
-    # stored only after it.
-    landed, written = merge_batch(spark, batch, src, root, spec, anew)
-    advance_bookmark(spark, root, spec.name, spec.replication_key, written, anew=reload)
+    # Summaries come before the rows: what changes in between is found by the next run.
+    column = spec.replication_key
+    months = source.months(spec) if hasattr(source, "months") else month_summaries(src, column)
+    anew = landed is None or known.get("MARCA") is None
+    changed = {m for m, summary in months.items() if (known.get("MESES") or {}).get(m) != summary}
+    mark = None
+    if anew or changed:
+        landed, mark = merge_batch(spark, src if anew else src.where(in_months(column, changed)), src, root, spec, anew)
+    _note(spark, root, spec.name, column, mark, files, months, anew=reload)
     return landed, landed.count()
 
 
@@ -293,10 +329,24 @@ def reload_tables(
     return spark.createDataFrame(report, "TABELA string, ANTES bigint, DEPOIS bigint, REMOVIDAS bigint")
 
 
-def parquet_source(spark: SparkSession, folder: str) -> Callable[[str], DataFrame]:
-    from razao.sources.tables import read_table
+class ParquetSource:
+    """The extracts of one folder as a source, by table name."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def __call__(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.folder, name)
 
-    return lambda name: read_table(spark, folder, name)
+    def files(self, name: str) -> str:
+        """A summary of the table's files, by path, size and time; their content is not read."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(self.folder, name))
+        hashes = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+        return listed.agg(F.concat_ws(" ", F.count("path").cast("string"), hashes.cast("string"))).first()[0]
+
+
+def parquet_source(spark: SparkSession, folder: str) -> ParquetSource:
+    return ParquetSource(spark, folder)
 
 
 def catalog_ingest(
@@ -331,8 +381,6 @@ def landed_bronze(spark: SparkSession, root: str):
     Resolving once pins the view to the versions current when each table is
     first read, so every build step of one run sees the same landed data.
     """
-    from razao.sources.tables import Bronze
-
     resolved: dict[str, DataFrame] = {}
 
     def resolve(name: str) -> DataFrame:
