@@ -66,6 +66,21 @@ def test_blank_lines_around_repeated_passages(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "new\nend\n", 3: "", 4: "a\n\n", 5: None}
 
 
+def test_equal_passages_are_cut_alike(spark):
+    """Most chunks of a long passage are the same whatever stands before it, and none has a single line."""
+    passage = [f"line {i * 7919 % 1009}" for i in range(90)]
+    rows = [(i, "\n".join([f"new {j}" for j in range(i)] + passage)) for i in range(4)]
+    found = linededup.line_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("chunk").collect()
+    chunks = [{r["hash"] for r in found if r["id"]["doc"] == i} for i in range(4)]
+    assert min(r["n"] for r in found) >= 2 and len(set.intersection(*chunks)) > 0.8 * len(chunks[0]) > 15
+
+
+def test_different_texts_with_one_id(spark):
+    rows = [(1, "a\nb\nc"), (2, "x\na\nb"), (2, "q\nr\ns"), (2, "q\nr\ns")]
+    got = linededup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in got) == ["a\nb\nc", "q\nr\ns", "q\nr\ns", "x"]
+
+
 def test_fingerprint_groups(spark, docs):
     got = {r["doc_id"]: r for r in simhash.simhash_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     prints = np.array([int(got[i]["fingerprint"], 16) for i, _ in docs], np.uint64)
