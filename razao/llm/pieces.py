@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -20,6 +21,8 @@ from sentencepiece import SentencePieceProcessor
 from razao.llm.text import runs, text_column
 
 MARK = "▁"
+#: Bytes of text, or ids, that a task works on at a time.
+BLOCK = 4_000_000
 #: The space that begins a marked word; further spaces in a row belong to the word.
 WORD_START = re.compile("(?<=[^ ]) ")
 
@@ -37,11 +40,19 @@ def piece_model(path: str) -> SentencePieceProcessor:
     return _models[path]
 
 
+def marked_words(text: str) -> list[str]:
+    """The text's words without the mark that each begins with; the model puts one before the text."""
+    text = text.replace(MARK, " ")
+    if "  " in text or text.startswith(" "):
+        return WORD_START.split(text)
+    return text.split(" ") if text else []
+
+
 def segment(texts: list[str], model: SentencePieceProcessor) -> pa.ListArray:
     """The ids of each text, from one segmentation of each different marked word."""
-    parts = [WORD_START.split(t.replace(MARK, " ")) if t else [] for t in texts]
+    parts = list(map(marked_words, texts))
     words = pa.array([w for p in parts for w in p], pa.string()).dictionary_encode()
-    # The model puts a mark before every text but an empty one.
+    # The model puts no mark before an empty text, but the last word may be a mark alone.
     table = [ids or [model.piece_to_id(MARK)] for ids in model.encode(words.dictionary.to_pylist(), num_threads=1)]
     joined = pa.array(table, pa.list_(pa.int32())).take(words.indices)
     ends = joined.offsets.to_numpy()
@@ -51,6 +62,28 @@ def segment(texts: list[str], model: SentencePieceProcessor) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends[at]), joined.values)
 
 
+def piece_texts(model: SentencePieceProcessor) -> pa.StringArray:
+    """What each id stands for by itself; NULL for parts of characters, control pieces and the unknown piece."""
+
+    def text(i: int) -> str | None:
+        piece = model.id_to_piece(i)
+        if model.is_byte(i):  # such as <0x0A>
+            byte = int(piece[1:-1], 16)
+            return chr(byte) if byte < 0x80 else None
+        return None if model.is_control(i) or model.is_unknown(i) else piece.replace(MARK, " ")
+
+    return pa.array(map(text, range(model.get_piece_size())), pa.string())
+
+
+def decode(ids: pa.ListArray, model: SentencePieceProcessor, texts: pa.StringArray) -> pa.StringArray:
+    """The text of each list of ids, joined from ``texts``; the model itself decodes lists for which these don't suffice."""
+    ids = ids.fill_null([])
+    joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, texts.take(ids.values)), "")
+    plain = pc.replace_substring_regex(joined, r"\A ", "", max_replacements=1)
+    others = joined.is_null()
+    return pc.replace_with_mask(plain, others, pa.array(model.decode(ids.filter(others).to_pylist()), pa.string()))
+
+
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` (array<int>) for every row, without begin and end ids.
 
@@ -62,7 +95,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
         model = piece_model(model_path)
         for batch in batches:
             texts = text_column(batch)
-            for run in runs(texts, 8_000_000):
+            for run in runs(texts, BLOCK):
                 ids = segment([t.decode("utf-8", "replace") for t in texts[run]], model)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[run], ids], ["doc_id", "ids"])
 
@@ -72,10 +105,14 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` with the ``text`` that the ids stand for; NULL ids give an empty text."""
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_path)
+        texts = piece_texts(model)
         for batch in batches:
-            texts = model.decode([ids or [] for ids in batch.column("ids").to_pylist()], num_threads=1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            lengths = batch.column("ids").value_lengths().fill_null(0).to_pylist()
+            for run in runs([range(n) for n in lengths], BLOCK // 4):
+                # Copied, since the offsets of a slice don't begin at 0.
+                part = pa.concat_arrays([batch.column("ids")[run]])
+                yield pa.RecordBatch.from_arrays([*batch[run].columns, decode(part, model, texts)], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(decode_all, "doc_id long, ids array<int>, text string")
