@@ -9,7 +9,7 @@ import pytest
 from razao.llm import decontamination, linededup, packing, simhash, substrings
 from razao.llm.components import spanning_links
 from razao.llm.fmindex import FMIndex
-from razao.llm.sharding import balanced_cuts, minimax_cuts
+from razao.llm.sharding import balanced_shards, minimax_cuts
 from razao.llm.tokens import CachedEncoder
 
 
@@ -160,14 +160,23 @@ def test_smallest_capacity():
     assert minimax_cuts([], 3) == []
 
 
-def test_one_large_group_leaves_the_other_shards_equal():
-    for at in (0, 270, 400, 599):
-        sizes = [1] * 600
-        sizes.insert(at, 300)
-        ends = balanced_cuts(sizes, 8)
-        rest = sorted(sum(sizes[a:b]) for a, b in zip([0, *ends], ends))
-        assert len(rest) == 8 and rest.pop() == 300 and rest[-1] <= 100 and rest[0] >= 1
-    assert balanced_cuts([7, 2, 5, 10, 8], 2) == [3, 5] and balanced_cuts([], 3) == []
+def test_large_groups_leave_the_other_shards_equal():
+    for large in ([1], [8], [12], [14], [20], [30], [8, 8], [12, 13], [30, 20], [30, 1], [11] * 9):
+        for at in (0, 270, 2500, 4000):
+            small = 5000 * (100 - sum(large)) // 100
+            sizes = [10] * small
+            sizes[at:at] = [500 * share for share in large]
+            shards = balanced_shards(sizes, 8)
+            totals = [sum(s for s, i in zip(sizes, shards) if i == shard) for shard in range(8)]
+            held = {shard: max([s for s, i in zip(sizes, shards) if i == shard], default=0) for shard in range(8)}
+            rest = [t for shard, t in enumerate(totals) if held[shard] <= sum(sizes) / 8 and sum(large) < 99]
+            assert sum(totals) == sum(sizes) and (not rest or max(rest) <= 1.05 * min(rest)), (large, at, totals)
+            assert min(totals) > 0
+
+
+def test_shards_of_few_or_no_atoms():
+    assert balanced_shards([], 3) == [] and sorted(balanced_shards([5, 5, 5], 3)) == [0, 1, 2]
+    assert len(set(balanced_shards([5, 5], 8))) == 2 and max(balanced_shards([1, 2, 3, 4], 2)) == 1
 
 
 def test_spanning_links_connect_groups():
