@@ -27,6 +27,8 @@ from razao.llm.text import text_column, words
 
 #: Lengths in bytes of the word beginnings that count as terms.
 PREFIXES = (4, 5, 6)
+#: A term whose texts have label 1 this often decides it alone.
+DECIDED = 0.95
 
 
 @dataclass(frozen=True)
@@ -54,20 +56,59 @@ def _terms(text: bytes) -> np.ndarray:
     return np.unique(hashes)
 
 
+def _deviations(row: np.ndarray, column: np.ndarray, labels: np.ndarray, terms: int) -> np.ndarray:
+    """How far each term's share of label 1 among these occurrences' texts is from the texts' average, in standard deviations."""
+    texts = np.unique(row)
+    share = (labels[texts].sum() + 0.5) / (len(texts) + 1)
+    seen = np.bincount(column, minlength=terms)
+    hits = np.bincount(column, weights=labels[row], minlength=terms)
+    return np.abs(hits - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
+
+
+def _useful_terms(row: np.ndarray, column: np.ndarray, labels: np.ndarray, terms: int, significance: float, partners: int) -> np.ndarray:
+    """Terms linked to the label by themselves, and the partners that decide what these mean.
+
+    A word may say nothing alone, but make another one toxic. It is found within the texts
+    that hold the other one, if that speaks for label 1 but leaves it open.
+    """
+    alone = np.flatnonzero(_deviations(row, column, labels, terms) >= significance)
+    found = set(alone.tolist())
+    starts = np.searchsorted(row, np.arange(len(labels) + 1))
+    seen = np.isin(column, alone)
+    holding = {t: [] for t in alone.tolist()}
+    for text, term in zip(row[seen].tolist(), column[seen].tolist()):
+        holding[term].append(text)
+    average = labels.mean() if len(labels) else 0.0
+    for texts in holding.values():
+        if average < labels[texts].mean() < DECIDED:
+            inside = np.concatenate([column[starts[t] : starts[t + 1]] for t in texts])
+            of_text = np.repeat(texts, starts[np.array(texts) + 1] - starts[texts])
+            different, at = np.unique(inside, return_inverse=True)
+            linked = _deviations(of_text, at, labels, len(different))
+            strongest = np.argsort(-linked, kind="stable")[:partners]
+            found.update(different[strongest[linked[strongest] >= significance]].tolist())
+    return np.array(sorted(found), int)
+
+
 def fit_machine(
-    texts: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: int = 200, significance: float = 5.0, seed: int = 0
+    texts: list[np.ndarray],
+    labels: np.ndarray,
+    factors: int = 4,
+    epochs: int = 200,
+    significance: float = 5.0,
+    partners: int = 8,
+    seed: int = 0,
 ) -> FactorizationMachine:
     """Fit to the term hashes of labelled texts by gradient descent with Adam.
 
-    Only terms whose share of label 1 differs from the average by ``significance``
-    standard deviations take part. With one label only, every text scores that label's share.
+    Only terms take part whose share of label 1 differs from the average by ``significance``
+    standard deviations, and for each of these up to ``partners`` terms of which the same is
+    true within the texts that hold it. With one label only, every text scores that label's share.
     """
     n, share = len(labels), (labels.sum() + 0.5) / (len(labels) + 1)
     row = np.repeat(np.arange(n), [len(t) for t in texts])
     terms, column = np.unique(np.concatenate([*texts, np.zeros(0, np.uint32)]), return_inverse=True)
-    seen = np.bincount(column, minlength=len(terms))
-    hits = np.bincount(column, weights=labels[row], minlength=len(terms))
-    used = np.flatnonzero(np.abs(hits - seen * share) / np.sqrt(seen * share * (1 - share) + 1) >= significance)
+    used = _useful_terms(row, column, labels, len(terms), significance, partners)
     place = np.full(len(terms), -1)
     place[used] = np.arange(len(used))
     row, column = row[place[column] >= 0], place[column][place[column] >= 0]
