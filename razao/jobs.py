@@ -322,7 +322,16 @@ def bronze_validation(spark: SparkSession, folder: str, root: str | None = None)
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, NULLs, distinct values and range of every column of the landed tables."""
-    return profile.column_profile({name: spark.read.parquet(table_path(folder, name)) for name in [*SCHEMAS, "rateio_integrado"]})
+    return profile.column_profile(_every_table(spark, folder))
+
+
+def column_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the landed tables share values, and how many."""
+    return profile.column_relationships(_every_table(spark, folder))
+
+
+def _every_table(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(table_path(folder, name)) for name in [*SCHEMAS, "rateio_integrado"]}
 
 
 def orphan_allocations(spark: SparkSession, folder: str) -> DataFrame:
