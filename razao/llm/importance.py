@@ -223,7 +223,8 @@ def keep_important(docs: DataFrame, labels: DataFrame, keep: int | None = None,
     @F.pandas_udf("double")
     def noisy_weight(ids: pd.Series, texts: pd.Series) -> pd.Series:
         values = [t.encode() if t else b"" for t in texts]
-        return pd.Series(_scores(ids.fillna(-1).astype("int64").to_numpy(), values, model)[1])
+        return pd.Series(_scores(ids.to_numpy(), values, model)[1])
 
-    weight: Column = noisy_weight(docs["doc_id"].cast("long"), docs["text"])
+    # Without NULLs the ids reach pandas as whole numbers, which keeps all of their digits.
+    weight: Column = noisy_weight(F.coalesce(docs["doc_id"].cast("long"), F.lit(-1)), docs["text"])
     return docs.where(weight >= F.lit(cut))
