@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from razao.plans import analytics, masters, profile
+from razao.plans import analytics, audit, masters, profile
 from razao.plans.warehouse import build_silver, build_star
 from razao.sources.layers import current_paths
 from tests.golden import ALLOCATION_ROWS, ENTRY_ROWS, golden_bronze
@@ -62,3 +62,13 @@ def test_columns_that_share_values(spark):
         ("a.V", "b.T", 2, 4, 1), ("a.T", "b.T", 2, 4, 1), ("b.D", "b.T", 1, 4, 1),
     }
     assert profile.column_relationships({"a": a.where(F.lit(False))}).isEmpty()
+
+
+def test_planted_anomalies_score_highest(spark):
+    entries = spark.createDataFrame([(1, n) for n in range(400)], "CODEMP int, NUMLCT bigint")
+    rows = [(1, n, Decimal(500 + n % 2), "10" if n % 2 else "11", dt.datetime(2024, 1, 1), Decimal(90 + n % 20), "D") for n in range(398)]
+    rows += [(1, 398, Decimal(500), "11", None, Decimal(900_000), "D"), (1, 399, Decimal(501), "77", None, Decimal(95), "D"), (1, 999, Decimal(501), "78", None, Decimal(1), "D")]
+    schema = "CODEMP int, NUMLCT bigint, CTARED decimal(18,0), CODCCU string, DATLCT timestamp_ntz, VLRRAT decimal(18,2), DEBCRE string"
+    scored = audit.allocation_anomaly_score(entries, spark.createDataFrame(rows, schema)).orderBy(F.desc("SCORE")).collect()
+    assert len(scored) == 400 and {r.NUMLCT for r in scored[:2]} == {398, 399}
+    assert scored[0].Z_VALOR > 10 and scored[1].RARIDADE > 0.99 and scored[2].SCORE < 3
