@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from razao.functions.text import repair_mojibake
-from razao.plans import analytics, approx, audit, bank, checks, cost_centers, journal, ledger, profile, quality, refresh, star
+from razao.operators.keys import pin
+from razao.plans import analytics, approx, audit, bank, bookkeeping, checks, cost_centers, journal, ledger, profile, quality, refresh, star
 from razao.plans.warehouse import build_silver, build_star
 from razao.session import scratch_path
 from razao.sources import jdbc, layers, replication
@@ -252,6 +253,17 @@ def partitioned_fact_export(spark: SparkSession, folder: str, root: str | None =
     return layers.publish_table(out, root or _landing_root(spark), "export", "fato_lancamentos", ["ANO", "MES"])
 
 
+def digital_journal_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Each company's yearly journal as one text file for digital bookkeeping; the lines written.
+
+    The files go to a new folder for each run, under ``root``.
+    """
+    b = Bronze(spark, folder)
+    lines = pin(bookkeeping.journal_lines(b.entries, b.allocations), "journal-lines")
+    bookkeeping.write_journals(lines, f"{root.rstrip('/')}/{uuid.uuid4().hex}" if root else scratch_path(spark, "journals"))
+    return lines
+
+
 def jdbc_sink(spark: SparkSession, folder: str, url: str | None = None, table: str = "FATO_LANCAMENTOS") -> DataFrame:
     """Write the fact to a database table in batches and read it back.
 
