@@ -1,12 +1,13 @@
 """Find benchmark texts inside training documents with a positional inverted index.
 
 The index is stored in segments of a few million words. A segment holds, for each
-word of the benchmark's vocabulary, the ascending places where it stands in the
-segment's documents. A phrase is looked up by its rarest word: the places of each
+word of the benchmark's vocabulary that occurs in its documents, the ascending places
+where it stands. A phrase is looked up by its rarest word: the places of each
 next word, moved by its distance in the phrase, are intersected with what is left.
 Most phrases fall away after one or two short lists.
 
-Documents stay where they are; each segment is searched for all benchmark texts.
+Documents stay where they are. A segment is searched only for the benchmark texts
+whose rarest words it holds, so texts that are nowhere near it cost it nothing.
 Large benchmarks are searched in blocks against the same stored index. All blocks
 share one vocabulary, which holds at most 5,000,000 different words; a benchmark
 with more raises an error and has to be searched in parts.
@@ -19,13 +20,14 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from razao.llm.text import runs, text_column, words
 from razao.operators.keys import pin
 
-INDEX = "segment string, doc_ids array<long>, sizes array<int>, counts binary, places binary"
+INDEX = "segment string, doc_ids array<long>, sizes array<int>, terms binary, counts binary, places binary"
 MATCHES = (
     "segment string, row int, doc_id long, n_words long, spans array<struct<first: int, last: int>>,"
     " items array<string>, near array<string>"
@@ -66,12 +68,12 @@ def positional_index(docs: DataFrame, terms: dict[bytes, int], gap: int, segment
                 place = np.flatnonzero(number >= 0).astype(np.int32)
                 number = number[place]
                 place = place[np.argsort(number, kind="stable")]
-                counts = np.bincount(number, minlength=len(terms)).astype(np.int32)
-                columns = [[ids[run]], [sizes], [counts.tobytes()], [place.tobytes()]]
-                types = [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
+                present, counts = np.unique(number, return_counts=True)
+                columns = [[ids[run]], [sizes], *([x.astype(np.int32).tobytes()] for x in (present, counts, place))]
+                types = [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    names = ["doc_ids", "sizes", "counts", "places"]
+    names = ["doc_ids", "sizes", "terms", "counts", "places"]
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     stored = source.mapInArrow(index, INDEX.partition(", ")[2])
     # The name is fixed when the table is written, so later reads agree on it.
@@ -79,12 +81,19 @@ def positional_index(docs: DataFrame, terms: dict[bytes, int], gap: int, segment
 
 
 class Segment:
-    """The stored places of one segment."""
+    """The stored places of one segment. Its methods take terms by their numbers in the segment."""
 
-    def __init__(self, counts: bytes, places: bytes):
-        self.counts, self.places = np.frombuffer(counts, np.int32), np.frombuffer(places, np.int32)
+    def __init__(self, terms: bytes, counts: bytes, places: bytes):
+        self.terms, self.places = np.frombuffer(terms, np.int32), np.frombuffer(places, np.int32)
+        # All terms that don't occur share the last number.
+        self.counts = np.append(np.frombuffer(counts, np.int32), np.int32(0))
         self.ends = np.cumsum(self.counts, dtype=np.int64)
 
+    def numbers(self, terms: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.terms, terms)
+        known = np.append(self.terms, np.int32(-1))[at] == terms
+        return np.where(known, at, len(self.terms))
+
     def of(self, term: int) -> np.ndarray:
         return self.places[self.ends[term] - self.counts[term] : self.ends[term]]
 
@@ -136,13 +145,13 @@ def total_counts(index: DataFrame, n_terms: int) -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n_terms, np.int64)
         for batch in batches:
-            for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_py(), np.int32)
+            for terms, counts in zip(batch.column("terms"), batch.column("counts")):
+                total[np.frombuffer(terms.as_py(), np.int32)] += np.frombuffer(counts.as_py(), np.int32)
         term = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(term, pa.int64()), pa.array(total[term], pa.int64())], ["term", "n"])
 
     # At most one row for each word of the benchmark, which the driver holds anyway.
-    found = index.select("counts").mapInArrow(add, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    found = index.select("terms", "counts").mapInArrow(add, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     totals = np.zeros(n_terms, np.int64)
     totals[found["term"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
     return totals
@@ -157,8 +166,33 @@ def _rarest(totals: np.ndarray, terms: np.ndarray, n: int) -> tuple[list[tuple[i
     return [(int(i), int(terms[i])) for i in chosen], need
 
 
+class Directory:
+    """Which items to look up in a segment, by the terms that occur there.
+
+    An item is listed under the rarest term of each of its windows, without which the
+    window can't occur, and under those of its rarest terms of which a proximity match
+    needs one. Items are (id, terms, rarest terms, how many of these are needed).
+    """
+
+    def __init__(self, items: list[tuple], totals: np.ndarray, width: int):
+        listed = [np.zeros((2, 0), np.int64)]
+        for number, (_, terms, rare, need) in enumerate(items):
+            windows = sliding_window_view(terms, min(width, len(terms)))
+            rarest = windows[np.arange(len(windows)), np.argmin(totals[windows], axis=1)]
+            keys = np.union1d(rarest[totals[rarest] > 0], [term for _, term in rare[: max(len(rare) - need + 1, 0)]])
+            listed.append(np.stack([keys.astype(np.int64), np.full(len(keys), number)]))
+        terms, numbers = np.concatenate(listed, axis=1)
+        order = np.argsort(terms, kind="stable")
+        self.terms, self.items = terms[order].astype(np.int32), numbers[order].astype(np.int32)
+
+    def of(self, terms: np.ndarray) -> list[int]:
+        first, last = (np.searchsorted(self.terms, terms, side) for side in ("left", "right"))
+        n = last - first
+        return np.unique(self.items[np.repeat(last - np.cumsum(n), n) + np.arange(n.sum())]).tolist()
+
+
 def search(index: DataFrame, items: list[tuple[str | None, np.ndarray]], n_terms: int, width: int, near_words: int, slack: int) -> DataFrame:
-    """Look up benchmark texts, given as (id, term numbers), in every segment.
+    """Look up benchmark texts, given as (id, term numbers), in all segments.
 
     One row for each document with the word spans that any of their windows of
     ``width`` words cover, the ids of the items with such a window, and the ids of
@@ -168,19 +202,21 @@ def search(index: DataFrame, items: list[tuple[str | None, np.ndarray]], n_terms
     """
     totals = total_counts(index, n_terms)
     items = [(item, terms, *_rarest(totals, terms, near_words)) for item, terms in items]
+    directory = Directory(items, totals, width)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                segment, sizes = Segment(row["counts"], row["places"]), np.array(row["sizes"], np.int64)
+                segment, sizes = Segment(row["terms"], row["counts"], row["places"]), np.array(row["sizes"], np.int64)
                 starts = np.cumsum(sizes + gap) - sizes - gap
                 spans, exact, near = ([set() for _ in sizes] for _ in range(3))
-                for item, terms, rare, need in items:
-                    for length, begins in segment.windows(terms, width):
+                for item, terms, rare, need in map(items.__getitem__, directory.of(segment.terms)):
+                    for length, begins in segment.windows(segment.numbers(terms), width):
                         for doc, begin in zip(np.searchsorted(starts, begins, "right") - 1, begins):
                             first = int(begin - starts[doc])
                             spans[doc].add((first, first + length - 1))
                             exact[doc].add(item)
+                    rare = [(place, int(segment.numbers(term))) for place, term in rare]
                     for doc in segment.near(rare, need, slack, starts, starts + sizes - 1):
                         near[doc].add(item)
                 columns = [[row["segment"]] * len(sizes), range(len(sizes)), row["doc_ids"], sizes]

@@ -190,3 +190,14 @@ def test_tokens_equal_the_tokenizers_library(tokenizer):
     plain, cached = Tokenizer.from_file(tokenizer), CachedEncoder(tokenizer)
     for text in ("", "  ", "it's a test, don't.", "a \n b\n  c   d", "x  ", "Émile 日本 12ab <|endoftext|> y", "<|endoftext|><|endoftext|>a <|endoftext", "　z \x1c q\x85"):
         assert np.frombuffer(cached.encode(text), np.uint32).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_segments_look_up_only_benchmark_texts_that_they_may_hold():
+    terms = [np.arange(20 * i, 20 * i + 15) for i in range(4)]
+    totals = np.ones(80, np.int64)
+    totals[:5] = 0
+    items = [(str(i), t, *decontamination._rarest(totals, t, 5)) for i, t in enumerate(terms)]
+    directory = decontamination.Directory(items, totals, 10)
+    assert directory.of(np.arange(15, 20, dtype=np.int32)) == []
+    assert directory.of(np.arange(20, 55, dtype=np.int32)) == [1, 2]
+    assert directory.of(np.zeros(0, np.int32)) == []
