@@ -9,16 +9,14 @@ Scale notes
 -----------
 * Every key map is computed from a narrow projection (two to four columns),
   never from the wide ledger, and pinned once (see ``razao.operators.keys``).
-* The wide data flows through the joins once: read entries, attach batch and
-  memo, attach entry-side keys, join allocations, attach allocation-side keys.
-* The entry-to-allocation left join is written as an inner join against the
-  allocations plus one placeholder row per entry without allocations (found on
-  the narrow keys). A closing entry with thousands of allocations is then a
-  skewed key of an inner join, which adaptive execution splits across tasks; a
-  left outer join could only split the entry side.
-* Masters are joined with plain joins: Spark broadcasts them when their
-  measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and falls back
-  to a shuffle join otherwise. Only the fixed 167-row memo table is hinted.
+* Wide rows are shuffled twice: entries by batch, which brings the batch's text
+  and key together, and then by entry. The entry key and the allocations are
+  joined on that same distribution.
+* Allocations are shuffled as they are landed. Cost-center and account texts and
+  the remaining keys are attached to the joined rows, where they stay.
+* Masters and key maps of up to ``SMALL_TABLE_ROWS`` rows are broadcast whatever
+  Spark's size threshold is, since a shuffle join would move every ledger row
+  once for each of them. Larger ones are left to Spark.
 """
 
 from __future__ import annotations
@@ -40,7 +38,7 @@ from razao.functions.columns import (
     to_date,
     upper_text,
 )
-from razao.operators.keys import attach_key, key_map, key_maps, pin
+from razao.operators.keys import attach_key, broadcast_small, join_null_safe, key_map, key_maps
 
 ENTRY_COLUMNS = [
     "CODEMP", "CODFIL", "NUMLCT", "DATLCT", "DATENT", "HORENT", "TIPLCT", "ORILCT", "DESLOT", "SITLOT",
@@ -79,15 +77,25 @@ def _batch_text(entries: DataFrame, batches: DataFrame) -> DataFrame:
     return entries.join(lot, ["CODEMP", "NUMLOT"], "left")
 
 
-def entries_enriched(entries: DataFrame, batches: DataFrame, memos: DataFrame) -> DataFrame:
+def _keyed_batch_text(entries: DataFrame, batches: DataFrame, batch_keys: DataFrame) -> DataFrame:
+    """Like ``_batch_text``, with SK_LOT, which is looked up once for each batch in use."""
+    used = _batch_text(entries.select("CODEMP", "NUMLOT").distinct(), batches)
+    keyed = attach_key(used.withColumn("_text", upper_text("DESLOT")), batch_keys.withColumnRenamed("DESLOT", "_text"), ["NUMLOT", "_text", "SITLOT"])
+    return join_null_safe(entries, keyed.drop("_text"), ["CODEMP", "NUMLOT"])
+
+
+def entries_enriched(
+    entries: DataFrame, batches: DataFrame, memos: DataFrame, batch_keys: DataFrame | None = None
+) -> DataFrame:
     """Typed journal entries with batch and standard-memo text (30 columns).
 
     One row per entry row and matching batch/memo row; NULL keys never match.
     Dates lose their time, HORENT becomes 'HH:MM:SS', TEMRAT/TEMAUX become
-    nullable booleans and the texts are upper-cased.
+    nullable booleans and the texts are upper-cased. With ``batch_keys``, SK_LOT follows.
     """
     hpd = memos.select("CODHPD", "DESHPD")
-    joined = _batch_text(entries, batches).join(hpd, "CODHPD", "left")
+    with_batch = _batch_text(entries, batches) if batch_keys is None else _keyed_batch_text(entries, batches, batch_keys)
+    joined = with_batch.join(hpd, "CODHPD", "left")
     return joined.select(
         "CODEMP", "CODFIL", "NUMLCT",
         to_date("DATLCT").alias("DATLCT"),
@@ -105,16 +113,19 @@ def entries_enriched(entries: DataFrame, batches: DataFrame, memos: DataFrame) -
         "CTADEB", "CTACRE", "VLRLCT",
         to_date("DATEXT").alias("DATEXT"),
         "IDEGED",
+        *([] if batch_keys is None else ["SK_LOT"]),
     )
 
 
-def allocations_enriched(allocations: DataFrame, cost_centers: DataFrame, accounts: DataFrame) -> DataFrame:
+def allocations_enriched(
+    allocations: DataFrame, cost_centers: DataFrame, accounts: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """Signed allocations with cost-center and account attributes (24 columns).
 
     Cost centers match on the raw code text (case, spaces and leading zeros
     matter); accounts match on company and code both read as numbers. Several
     matches multiply the row. The code columns are then typed: CODCCU to
-    integer, CTARED to ``decimal(38,0)``.
+    integer, CTARED to ``decimal(38,0)``. Columns named in ``keep`` follow unchanged.
     """
     ccu = cost_centers.select(
         F.col("CODEMP").alias("_ccu_emp"), F.col("CODCCU").alias("_ccu_code"),
@@ -127,9 +138,9 @@ def allocations_enriched(allocations: DataFrame, cost_centers: DataFrame, accoun
     )
     a = allocations
     joined = (
-        a.join(ccu, (a["CODEMP"] == F.col("_ccu_emp")) & (a["CODCCU"] == F.col("_ccu_code")), "left")
+        a.join(broadcast_small(ccu), (a["CODEMP"] == F.col("_ccu_emp")) & (a["CODCCU"] == F.col("_ccu_code")), "left")
         .join(
-            pla,
+            broadcast_small(pla),
             (a["CODEMP"].cast("int") == F.col("_pla_emp")) & (cast_numeric_key(a["CTARED"]) == F.col("_pla_code")),
             "left",
         )
@@ -151,6 +162,7 @@ def allocations_enriched(allocations: DataFrame, cost_centers: DataFrame, accoun
         a["SITRAT"],
         debit_credit_label(a["DEBCRE"]).alias("DEBCRE"),
         a["CTAFIN"], a["NUMFTC"],
+        *[a[c] for c in keep],
     )
 
 
@@ -188,29 +200,20 @@ def batch_key_map(entries: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def allocation_tuples(entries: DataFrame, allocations: DataFrame) -> DataFrame:
-    """Distinct (CODEMP, CODCCU, CTARED, FILRAT, SITRAT, TEMRAT) over ledger rows.
+    """(CODEMP, CODCCU, CTARED, FILRAT, SITRAT, TEMRAT) of the ledger rows, repeats included.
 
     Allocations with an entry contribute their typed codes with the entry's
-    flag; entries without allocations contribute NULL codes. Computed on narrow
-    columns and pre-aggregated before every shuffle.
+    flag; entries without allocations contribute NULL codes. Only these narrow
+    columns are shuffled, once.
     """
     alloc = allocations.select(
         "CODEMP", "NUMLCT",
         cast_integer_key("CODCCU").alias("CODCCU"),
         cast_numeric_key("CTARED").alias("CTARED"),
         "FILRAT", "SITRAT",
-    ).distinct()
-    flags = entries.select("CODEMP", "NUMLCT", flag_to_boolean("TEMRAT").alias("TEMRAT")).distinct()
-    matched = alloc.join(flags, ["CODEMP", "NUMLCT"], "inner").drop("NUMLCT")
-    lonely = flags.join(alloc.select("CODEMP", "NUMLCT"), ["CODEMP", "NUMLCT"], "left_anti").select(
-        "CODEMP",
-        F.lit(None).cast("int").alias("CODCCU"),
-        F.lit(None).cast("decimal(38,0)").alias("CTARED"),
-        F.lit(None).cast("int").alias("FILRAT"),
-        F.lit(None).cast("int").alias("SITRAT"),
-        "TEMRAT",
     )
-    return matched.unionByName(lonely)
+    flags = entries.select("CODEMP", "NUMLCT", flag_to_boolean("TEMRAT").alias("TEMRAT"))
+    return flags.join(alloc, ["CODEMP", "NUMLCT"], "left").drop("NUMLCT")
 
 
 def cost_center_key_map(tuples: DataFrame) -> DataFrame:
@@ -293,28 +296,15 @@ def silver_ledger(
     extracts; the joins on it are plain equi-joins.
     """
     keys = keys or ledger_keys(entries, allocations, batches)
-    # The keyed entries are written once. Spark splits a hot entry of the join below
-    # only if both of its sides are shuffled for that join alone.
-    e = entries_enriched(entries, batches, memos)
-    e = attach_key(e, keys.branch, BRANCH_KEY)
-    e = attach_key(e, keys.batch, BATCH_KEY)
-    e = pin(attach_entry_key(e, keys.entry), "keyed-entries")
-
-    a = allocations_enriched(allocations, cost_centers, accounts).drop("DATLCT", "NUMFTC")
-    # Every entry without allocations gets one placeholder allocation row with
-    # NULL columns, built from the narrow entry keys only. The ledger is then a
-    # single inner join: the entries are read and shuffled once, and a closing
-    # entry with many allocations is a skewed key that adaptive execution can
-    # split on both sides.
-    key = ["CODEMP", "NUMLCT"]
-    missing = entries.select(*key).distinct().join(allocations.select(*key).distinct(), key, "left_anti")
-    placeholders = missing.select(
-        *key, *[F.lit(None).cast(a.schema[c].dataType).alias(c) for c in a.columns if c not in key]
-    )
-    a = attach_key(a.unionByName(placeholders), keys.cost_center, COST_CENTER_KEY)
-    a = attach_key(a, keys.account, ACCOUNT_KEY)
-    ledger = e.join(a, key, "inner")
-    ledger = attach_key(ledger, keys.allocation, ALLOCATION_KEY)
+    e = entries_enriched(entries, batches, memos, keys.batch)
+    e = attach_entry_key(e, keys.entry)
+    a = allocations.select("CODEMP", "NUMLCT", "CODCCU", "CTARED", "FILRAT", "PERRAT", "VLRRAT", "SITRAT", "DEBCRE", "CTAFIN")
+    rows = e.join(a, ["CODEMP", "NUMLCT"], "left")
+    ledger = allocations_enriched(rows, cost_centers, accounts, [c for c in e.columns if c not in ALLOCATION_COLUMNS])
+    for key, columns in (
+        (keys.branch, BRANCH_KEY), (keys.cost_center, COST_CENTER_KEY), (keys.account, ACCOUNT_KEY), (keys.allocation, ALLOCATION_KEY),
+    ):
+        ledger = attach_key(ledger, broadcast_small(key), columns)
     ledger = ledger.withColumn("SMEFIL", same_branch_flag("CODFIL", "FILRAT"))
     return ledger.select(*LEDGER_COLUMNS)
 

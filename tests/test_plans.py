@@ -1,5 +1,7 @@
 """Plan properties: no Python UDF, no cartesian product, no single-partition step over ledger rows."""
 
+import re
+
 from razao import jobs
 from razao.plans import ledger
 from razao.sources.tables import Bronze
@@ -24,6 +26,19 @@ def test_silver_and_key_maps_are_distributed(spark, sf0001):
     _assert_distributed(_plan(keys.entry))
 
 
+def test_masters_above_the_size_threshold_do_not_shuffle_the_ledger(spark, sf0001):
+    b = Bronze(spark, sf0001)
+    keys = ledger.ledger_keys(b.entries, b.allocations, b.batches)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(ledger.silver_ledger(b.entries, b.allocations, b.batches, b.memos, b.cost_centers, b.accounts, keys))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(" in plan
+    assert not re.search(r"hashpartitioning\([^\n]*(CODCCU|CTARED|FILRAT)", plan)
+
+
 def test_fact_reports_are_distributed(spark, sf0001):
     for job in (jobs.fact_ledger, jobs.star_report, jobs.trial_balance, jobs.account_running_balance):
         _assert_distributed(_plan(job(spark, sf0001)))
