@@ -42,3 +42,8 @@ def test_masters_above_the_size_threshold_do_not_shuffle_the_ledger(spark, sf000
 def test_fact_reports_are_distributed(spark, sf0001):
     for job in (jobs.fact_ledger, jobs.star_report, jobs.trial_balance, jobs.account_running_balance):
         _assert_distributed(_plan(job(spark, sf0001)))
+
+
+def test_queries_that_read_the_fact_several_times_build_it_once(spark, sf0001):
+    for job in (jobs.check_foreign_key,):
+        assert "PERRAT" not in _plan(job(spark, sf0001))  # which only removing repeated facts reads
