@@ -45,5 +45,5 @@ def test_fact_reports_are_distributed(spark, sf0001):
 
 
 def test_queries_that_read_the_fact_several_times_build_it_once(spark, sf0001):
-    for job in (jobs.check_foreign_key,):
+    for job in (jobs.check_foreign_key, jobs.cost_center_year_over_year):
         assert "PERRAT" not in _plan(job(spark, sf0001))  # which only removing repeated facts reads
