@@ -54,6 +54,17 @@ def test_products_from_subset_sums():
         assert (hardnegatives.inner_products(a, hardnegatives.bit_planes(x)) == a @ x.T).all()
 
 
+def test_pairs_that_reach_a_score_are_found_by_the_highest_planes():
+    rng = np.random.default_rng(5)
+    for size, largest in ((1, 1), (13, 300), (64, 150), (64, 2**25)):
+        a, x = (rng.integers(-largest, largest + 1, (n, size)) for n in (5, 1500))
+        scores = a @ x.T
+        for share in (0, 0.5, 0.99, 1):  # all pairs, many, few, and each anchor's best
+            least = np.quantile(scores, share, axis=1, method="lower").astype(np.int64)
+            i, at, found = hardnegatives.Candidates(x).reaching(a, least)
+            assert sorted(zip(i, at)) == sorted(zip(*np.nonzero(scores >= least[:, None]))) and (found == scores[i, at]).all()
+
+
 def test_hard_negatives(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(8, 12))[rng.integers(0, 8, 300)] + 0.4 * rng.normal(size=(300, 12))
@@ -71,6 +82,7 @@ def test_hard_negatives(spark):
             near = [j for j in order if labels[j] != labels[i] and 50 * scores[p] <= 100 * scores[j] <= 95 * scores[p]]
             expected += [(ids[i], ids[p], k, ids[j], scores[p], scores[j]) for k, j in enumerate(near[:3], 1)]
     assert len(expected) > 100 and sorted(map(tuple, got)) == sorted(expected)
+    assert sorted(hardnegatives.mine_hard_negatives(frame, F.col("vec_id") % 10 == 0).collect()) == sorted(got)
     assert hardnegatives.mine_hard_negatives(frame.limit(0), F.col("vec_id") == 0).count() == 0
 
 
