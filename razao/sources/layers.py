@@ -30,7 +30,7 @@ import json
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor, wait
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -222,15 +222,19 @@ def publish_parts(
     kept: Mapping[str, list[float] | None] | None = None,
     observe: Mapping[str, Column] | None = None,
     key: str | None = None,
+    copies_by: Sequence[str] = (),
 ) -> tuple[DataFrame, dict]:
     """Publish a table in one folder per value of ``part``, a text column.
 
     ``df`` holds the rows of the parts to write; the folders ``kept`` stay part of the
     table as they are. With ``key`` the range of that column is noted for each folder.
+    With ``copies_by``, the row key, copies of a row are left out.
     Returns the table and the metrics of the write.
     """
     spark = df.sparkSession
-    rows = df.withColumn(PART, part).hint("rebalance", PART)
+    rows = df.withColumn(PART, part)
+    # Copies meet where their part is put together, so leaving them out moves no row a second time.
+    rows = rows.repartitionByRange(PART, *copies_by).distinct() if copies_by else rows.hint("rebalance", PART)
     version, paths, metrics = stage_tables({name: rows}, root, layer, {name: [PART]}, {name: observe or {}})
     folders = dict(kept or {})
     if metrics[name]["rows"]:

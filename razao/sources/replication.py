@@ -199,7 +199,8 @@ def _as_landed(target: DataFrame | None, batch: DataFrame, source: DataFrame, sp
         return batch
     batch_keys = batch.select(*keys).distinct()
     if spec.replace == "group":
-        return join_null_safe(source, batch_keys, keys, "left_semi")
+        # A batch of the whole source holds every group already.
+        return batch if batch is source else join_null_safe(source, batch_keys, keys, "left_semi")
     if spec.replace == "latest":
         stored = batch if target is None else batch.unionByName(join_null_safe(target, batch_keys, keys, "left_semi"))
         return latest_versions(stored, keys, spec.replication_key)
@@ -228,11 +229,14 @@ def merge_batch(
     keys, observe = list(spec.row_keys), {"mark": F.max(spec.replication_key)}
     part = month_of(spec.stored_by) if spec.stored_by else F.lit("all")
     folders = {} if anew else current_folders(spark, root, BRONZE, spec.name)
+    copies_by: list[str] = []
     if not folders:
         rows, kept = _as_landed(None, batch, source, spec), {}
         if batch.isEmpty():
             landed, metrics = publish_table_stats(rows, root, BRONZE, spec.name, observe=observe)
             return landed, metrics["mark"]
+        if keys and spec.replace == "row":
+            rows, copies_by = batch, keys  # copies are left out as the months are put together
     else:
         # Written once, since the source may change between two readings.
         batch = pin(batch, "batch")
@@ -258,7 +262,7 @@ def merge_batch(
         reread, rows = [f for f in folders if f not in kept], fresh
         if keys and reread:
             rows = delete_insert(spark.read.schema(source.schema).parquet(*reread), fresh, keys)
-    landed, metrics = publish_parts(rows, part, root, BRONZE, spec.name, kept, observe, spec.range_key)
+    landed, metrics = publish_parts(rows, part, root, BRONZE, spec.name, kept, observe, spec.range_key, copies_by)
     return landed, metrics["mark"]
 
 

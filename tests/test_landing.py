@@ -162,3 +162,20 @@ def test_months_become_few_date_ranges(spark):
     condition = replication.in_months("D", ["m2023-12", "m2024-01", "m2024-03", "m-"])
     assert {r.D for r in frame.where(condition).collect()} == set(days[1:])
     assert frame.where(replication.in_months("D", [])).count() == 0
+
+
+def test_first_load_moves_each_row_once(spark, sf0001, monkeypatch):
+    plans, stage = {}, layers.stage_tables
+
+    def noting_plans(tables, *args, **kwargs):
+        plans.update({name: df._jdf.queryExecution().executedPlan().toString() for name, df in tables.items()})
+        return stage(tables, *args, **kwargs)
+
+    monkeypatch.setattr(layers, "stage_tables", noting_plans)
+    for name in ("e640lct", "e640rat"):
+        rows = read_table(spark, sf0001, name)
+        twice = rows.unionByName(rows)
+        landed = land_table(spark, _source({name: twice}), _root(), replication.SPECS_BY_NAME[name])
+        expected = rows.distinct() if name == "e640lct" else twice  # allocations may repeat, entries may not
+        assert plans[name].count("Exchange ") == 1
+        assert landed.count() == expected.count() and landed.exceptAll(expected).isEmpty()
