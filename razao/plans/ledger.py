@@ -9,11 +9,12 @@ Scale notes
 -----------
 * Every key map is computed from a narrow projection (two to four columns),
   never from the wide ledger, and pinned once (see ``razao.operators.keys``).
-* Wide rows are shuffled twice: entries by batch, which brings the batch's text
-  and key together, and then by entry. The entry key and the allocations are
-  joined on that same distribution.
+* Wide rows are shuffled once, by entry. The batch's text and key, the entry key
+  and the allocations are joined on that same distribution.
 * Allocations are shuffled as they are landed. Cost-center and account texts and
   the remaining keys are attached to the joined rows, where they stay.
+* Texts of masters are upper-cased before they are joined, once for each master
+  row instead of once for each ledger row.
 * Masters and key maps of up to ``SMALL_TABLE_ROWS`` rows are broadcast whatever
   Spark's size threshold is, since a shuffle join would move every ledger row
   once for each of them. Larger ones are left to Spark.
@@ -24,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from razao.functions.columns import (
@@ -72,16 +73,31 @@ ALLOCATION_KEY = ["FILRAT", "SITRAT", "TEMRAT"]
 
 
 def _batch_text(entries: DataFrame, batches: DataFrame) -> DataFrame:
-    """Entries left-joined to batches on (CODEMP, NUMLOT); repeated batch rows multiply."""
-    lot = batches.select("CODEMP", "NUMLOT", "DESLOT", "SITLOT")
+    """Entries left-joined to batches on (CODEMP, NUMLOT), DESLOT in upper case; repeated batch rows multiply."""
+    lot = batches.select("CODEMP", "NUMLOT", upper_text("DESLOT").alias("DESLOT"), "SITLOT")
     return entries.join(lot, ["CODEMP", "NUMLOT"], "left")
 
 
+def _same(a: str, b: str) -> Column:
+    """Equal or both NULL, as a condition on the pairs that a join's other columns match.
+
+    Written as a CASE so that Spark doesn't turn it into another hash key.
+    """
+    return F.when(F.col(a).isNull(), F.col(b).isNull()).otherwise(F.col(a) == F.col(b))
+
+
 def _keyed_batch_text(entries: DataFrame, batches: DataFrame, batch_keys: DataFrame) -> DataFrame:
-    """Like ``_batch_text``, with SK_LOT, which is looked up once for each batch in use."""
+    """Like ``_batch_text``, with SK_LOT, which is looked up once for each batch in use.
+
+    Only the entries' keys are brought to their batch and back, never their other columns.
+    """
     used = _batch_text(entries.select("CODEMP", "NUMLOT").distinct(), batches)
-    keyed = attach_key(used.withColumn("_text", upper_text("DESLOT")), batch_keys.withColumnRenamed("DESLOT", "_text"), ["NUMLOT", "_text", "SITLOT"])
-    return join_null_safe(entries, keyed.drop("_text"), ["CODEMP", "NUMLOT"])
+    keyed = attach_key(used, batch_keys, BATCH_KEY)
+    # An entry stored twice must find its batch once.
+    links = join_null_safe(entries.select("CODEMP", "NUMLCT", "NUMLOT").distinct(), keyed, ["CODEMP", "NUMLOT"])
+    links = links.withColumnsRenamed({"CODEMP": "_b_emp", "NUMLCT": "_b_num", "NUMLOT": "_b_lot"})
+    cond = (F.col("CODEMP") == F.col("_b_emp")) & (F.col("NUMLCT") == F.col("_b_num")) & _same("NUMLOT", "_b_lot")
+    return entries.join(links, cond, "inner").drop("_b_emp", "_b_num", "_b_lot")
 
 
 def entries_enriched(
@@ -93,18 +109,16 @@ def entries_enriched(
     Dates lose their time, HORENT becomes 'HH:MM:SS', TEMRAT/TEMAUX become
     nullable booleans and the texts are upper-cased. With ``batch_keys``, SK_LOT follows.
     """
-    hpd = memos.select("CODHPD", "DESHPD")
+    hpd = memos.select("CODHPD", upper_text("DESHPD").alias("DESHPD"))
     with_batch = _batch_text(entries, batches) if batch_keys is None else _keyed_batch_text(entries, batches, batch_keys)
-    joined = with_batch.join(hpd, "CODHPD", "left")
+    joined = with_batch.join(broadcast_small(hpd), "CODHPD", "left")
     return joined.select(
         "CODEMP", "CODFIL", "NUMLCT",
         to_date("DATLCT").alias("DATLCT"),
         to_date("DATENT").alias("DATENT"),
         minutes_to_time("HORENT").alias("HORENT"),
         "TIPLCT", "ORILCT",
-        upper_text("DESLOT").alias("DESLOT"),
-        "SITLOT", "CODHPD",
-        upper_text("DESHPD").alias("DESHPD"),
+        "DESLOT", "SITLOT", "CODHPD", "DESHPD",
         upper_text("CPLLCT").alias("CPLLCT"),
         "NUMLOT",
         flag_to_boolean("TEMRAT").alias("TEMRAT"),
@@ -129,12 +143,13 @@ def allocations_enriched(
     """
     ccu = cost_centers.select(
         F.col("CODEMP").alias("_ccu_emp"), F.col("CODCCU").alias("_ccu_code"),
-        "DESCCU", "ABRCCU", "TIPCCU", "MSKCCU", "CCUPAI", "GRUCCU", "NIVCCU", "POSCCU", "ANASIN",
+        upper_text("DESCCU").alias("DESCCU"), upper_text("ABRCCU").alias("ABRCCU"),
+        "TIPCCU", "MSKCCU", "CCUPAI", "GRUCCU", "NIVCCU", "POSCCU", "ANASIN",
     )
     pla = accounts.select(
         cast_integer_key("CODEMP").alias("_pla_emp"),
         cast_numeric_key("CTARED").alias("_pla_code"),
-        "DESCTA", "ABRCTA", "CLACTA",
+        upper_text("DESCTA").alias("DESCTA"), upper_text("ABRCTA").alias("ABRCTA"), "CLACTA",
     )
     a = allocations
     joined = (
@@ -149,13 +164,9 @@ def allocations_enriched(
         a["CODEMP"].cast("int").alias("CODEMP"),
         a["NUMLCT"],
         cast_integer_key(a["CODCCU"]).alias("CODCCU"),
-        upper_text("DESCCU").alias("DESCCU"),
-        upper_text("ABRCCU").alias("ABRCCU"),
-        "TIPCCU", "MSKCCU", "CCUPAI", "GRUCCU", "NIVCCU", "POSCCU", "ANASIN",
+        "DESCCU", "ABRCCU", "TIPCCU", "MSKCCU", "CCUPAI", "GRUCCU", "NIVCCU", "POSCCU", "ANASIN",
         cast_numeric_key(a["CTARED"]).alias("CTARED"),
-        upper_text("DESCTA").alias("DESCTA"),
-        upper_text("ABRCTA").alias("ABRCTA"),
-        "CLACTA",
+        "DESCTA", "ABRCTA", "CLACTA",
         to_date(a["DATLCT"]).alias("DATLCT"),
         a["FILRAT"], a["PERRAT"],
         signed_amount(a["DEBCRE"], a["VLRRAT"]).alias("VLRRAT"),
@@ -195,8 +206,7 @@ def batch_key_map(entries: DataFrame, batches: DataFrame) -> DataFrame:
     join is as small as the batch table. Company is not part of the key.
     """
     used = entries.select("CODEMP", "NUMLOT").distinct()
-    tuples = _batch_text(used, batches).select("NUMLOT", upper_text("DESLOT").alias("DESLOT"), "SITLOT")
-    return key_map(tuples, BATCH_KEY, "SK_LOT")
+    return key_map(_batch_text(used, batches), BATCH_KEY, "SK_LOT")
 
 
 def allocation_tuples(entries: DataFrame, allocations: DataFrame) -> DataFrame:
@@ -231,9 +241,7 @@ def allocation_key_map(tuples: DataFrame) -> DataFrame:
 def ledger_keys(entries: DataFrame, allocations: DataFrame, batches: DataFrame) -> LedgerKeys:
     """All six key maps from the raw entries, allocations and batches, in one pass."""
     tuples = allocation_tuples(entries, allocations)
-    used_batches = _batch_text(entries.select("CODEMP", "NUMLOT").distinct(), batches).select(
-        "NUMLOT", upper_text("DESLOT").alias("DESLOT"), "SITLOT"
-    )
+    used_batches = _batch_text(entries.select("CODEMP", "NUMLOT").distinct(), batches)
     entry_tuples = entries.select("CODEMP", "CODFIL", "NUMLCT", to_date("DATLCT").alias("DATLCT"))
     maps = key_maps(
         {
@@ -266,14 +274,9 @@ def attach_entry_key(entries: DataFrame, entry_keys: DataFrame) -> DataFrame:
         F.col("CODFIL").alias("_k_fil"), F.col("DATLCT").alias("_k_dat"), "SK_LCT",
     )
 
-    def same(a: str, b: str):
-        # Written as a CASE so Spark keeps it a condition on matched pairs
-        # instead of turning it into another hash key.
-        return F.when(F.col(a).isNull(), F.col(b).isNull()).otherwise(F.col(a) == F.col(b))
-
     cond = (
         (F.col("CODEMP") == F.col("_k_emp")) & (F.col("NUMLCT") == F.col("_k_num"))
-        & same("CODFIL", "_k_fil") & same("DATLCT", "_k_dat")
+        & _same("CODFIL", "_k_fil") & _same("DATLCT", "_k_dat")
     )
     return entries.join(k, cond, "inner").drop("_k_emp", "_k_num", "_k_fil", "_k_dat")
 

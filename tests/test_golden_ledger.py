@@ -33,6 +33,13 @@ def test_silver_rows(spark):
     assert s.silver.silver.columns == ledger.LEDGER_COLUMNS
 
 
+def test_repeated_entries_find_their_batch_once(spark):
+    """Entries that come twice, with and without a batch, double their ledger rows and no more."""
+    b = golden_bronze(spark, entries=[*ENTRY_ROWS.values()] * 2)
+    got = [tuple(r) for r in build_silver(b).silver.select(*COLS).collect()]
+    assert sorted(got, key=str) == sorted(EXPECTED_SILVER * 2, key=str)
+
+
 def _filled(row):
     """The columns of a row that hold a value, dates as text."""
     return {c: str(v) if isinstance(v, dt.date) else v for c, v in row.asDict().items() if v is not None}

@@ -39,6 +39,22 @@ def test_masters_above_the_size_threshold_do_not_shuffle_the_ledger(spark, sf000
     assert not re.search(r"hashpartitioning\([^\n]*(CODCCU|CTARED|FILRAT)", plan)
 
 
+def test_texts_of_entries_are_shuffled_once(spark, sf0001, capsys):
+    b = Bronze(spark, sf0001)
+    keys = ledger.ledger_keys(b.entries, b.allocations, b.batches)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "100"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        ledger.silver_ledger(b.entries, b.allocations, b.batches, b.memos, b.cost_centers, b.accounts, keys).explain("formatted")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    shuffled = re.findall(r"\) Exchange *\nInput [^\n]*", capsys.readouterr().out)
+    assert sum("CPLLCT#" in columns for columns in shuffled) == 1
+
+
 def test_fact_reports_are_distributed(spark, sf0001):
     for job in (jobs.fact_ledger, jobs.star_report, jobs.trial_balance, jobs.account_running_balance):
         _assert_distributed(_plan(job(spark, sf0001)))
