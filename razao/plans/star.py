@@ -8,6 +8,8 @@ before they are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,9 +109,14 @@ def dim_branch(silver: DataFrame, branches: DataFrame, companies: DataFrame) ->
     return fil.join(emp, "CODEMP", "left").join(used, ["CODEMP", "CODFIL"], "inner").select(*BRANCH_COLUMNS).distinct()
 
 
-def fact_ledger(silver: DataFrame) -> DataFrame:
-    """Six keys, date, memo code, percent and signed amount; identical rows collapse."""
-    return silver.select(*FACT_COLUMNS).distinct()
+def fact_ledger(silver: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Six keys, date, memo code, percent and signed amount; identical rows collapse.
+
+    With ``order``, each task holds one range of these columns. Identical rows meet
+    there, so that a fact to be stored by them is moved only once.
+    """
+    rows = silver.select(*FACT_COLUMNS)
+    return (rows.repartitionByRange(*order) if order else rows).distinct()
 
 
 def star_report(fact: DataFrame, cost_center_keys: DataFrame) -> DataFrame:

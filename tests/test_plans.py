@@ -3,7 +3,8 @@
 import re
 
 from razao import jobs
-from razao.plans import ledger
+from razao.plans import ledger, star
+from razao.plans.warehouse import build_silver
 from razao.sources.tables import Bronze
 
 
@@ -55,6 +56,14 @@ def test_texts_of_entries_are_shuffled_once(spark, sf0001, capsys):
     assert sum("CPLLCT#" in columns for columns in shuffled) == 1
 
 
+def test_fact_in_order_is_moved_once(spark, sf0001):
+    silver = build_silver(Bronze(spark, sf0001)).silver
+    fact = star.fact_ledger(silver, ["DATLCT", "SK_LCT"])
+    plan = _plan(fact)
+    assert "rangepartitioning(DATLCT" in plan and "hashpartitioning(" not in plan
+    assert fact.exceptAll(star.fact_ledger(silver)).isEmpty() and fact.count() == star.fact_ledger(silver).count()
+
+
 def test_fact_reports_are_distributed(spark, sf0001):
     for job in (jobs.fact_ledger, jobs.star_report, jobs.trial_balance, jobs.account_running_balance):
         _assert_distributed(_plan(job(spark, sf0001)))
